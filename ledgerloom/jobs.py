@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import exploration as ex
+from ledgerloom.plans import stars as st
 from ledgerloom.sources.tables import Sources
 
 
@@ -68,3 +69,75 @@ def actor_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_renters_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.approx_renters_per_month(Sources(spark, source_dir).rental)
+
+
+# Star schemas.
+
+def _star_dims(spark: SparkSession, source_dir: str):
+    from ledgerloom.plans.star_load import star_dims_from_sources
+
+    return star_dims_from_sources(Sources(spark, source_dir))
+
+
+def star_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_date(Sources(spark, source_dir).payment)
+
+
+def star_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return st.star_dim_store(s.staff, s.address)
+
+
+def star_dim_store_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return st.star_dim_store_rentals(s.staff, s.address)
+
+
+def star_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_customer(Sources(spark, source_dir).renter)
+
+
+def star_dim_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_film(Sources(spark, source_dir).film)
+
+
+def star_dim_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_inventory(Sources(spark, source_dir).inventory)
+
+
+def star_dim_actor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_actor(Sources(spark, source_dir).film_actor)
+
+
+def star_dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_category(Sources(spark, source_dir).film)
+
+
+def star_dim_film_actor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.star_dim_film_actor(Sources(spark, source_dir).film)
+
+
+def fact_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return st.fact_store_revenue(st.store_revenue_resolved(s.payment, s.staff, _star_dims(spark, source_dir)))
+
+
+def fact_film_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    resolved = st.film_rentals_resolved(s.payment, s.rental, s.inventory, _star_dims(spark, source_dir))
+    return st.fact_film_rentals(resolved)
+
+
+def fact_actor_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return st.fact_actor_category(s.film, s.film_actor, _star_dims(spark, source_dir))
+
+
+def build_star_schema(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild all twelve star tables under ``target``; rows per table."""
+    from ledgerloom.plans.star_load import build_star_schema as build
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    store = TableStore(spark, target or work_path(spark, "stars"))
+    return build(spark, Sources(spark, source_dir), store).counts
