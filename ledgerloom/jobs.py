@@ -141,3 +141,103 @@ def build_star_schema(spark: SparkSession, source_dir: str, target: str | None =
 
     store = TableStore(spark, target or work_path(spark, "stars"))
     return build(spark, Sources(spark, source_dir), store).counts
+
+
+# Merged warehouse: each load, derived in memory as a first load numbers it.
+
+def _wh(spark: SparkSession, source_dir: str):
+    from ledgerloom.plans.warehouse_load import BuiltWarehouse
+
+    return BuiltWarehouse(Sources(spark, source_dir))
+
+
+def dim_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_address
+
+
+def dim_store_dept(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_store_dept
+
+
+def dim_employee_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_employee_staff
+
+
+def dim_product_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_product_film
+
+
+def dim_customer_renter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_customer_renter
+
+
+def fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_rental
+
+
+def dim_category_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_category_trade
+
+
+def dim_supplier_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_supplier_trade
+
+
+def dim_product_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_product_trade
+
+
+def dim_employee_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_employee_trade
+
+
+def dim_customer_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_customer_trade
+
+
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_sales
+
+
+def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_department
+
+
+def dim_employee_hr(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_employee_hr
+
+
+def fact_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_salary
+
+
+def fact_employee_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_employee_titles
+
+
+def fact_dept_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_dept_assignment
+
+
+def fact_dept_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_dept_manager
+
+
+def dim_date_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_date
+
+
+def normalize_hr_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans.warehouse import normalize_hr_dates as normalize
+
+    return normalize(Sources(spark, source_dir).hr_employee)
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load all three sources into the warehouse at ``target``; rows per table and source."""
+    from ledgerloom.plans.warehouse_load import load_warehouse as load
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    store = TableStore(spark, target or work_path(spark, "warehouse"))
+    return load(spark, Sources(spark, source_dir), store).counts
