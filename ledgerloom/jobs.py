@@ -241,3 +241,180 @@ def load_warehouse(spark: SparkSession, source_dir: str, target: str | None = No
 
     store = TableStore(spark, target or work_path(spark, "warehouse"))
     return load(spark, Sources(spark, source_dir), store).counts
+
+
+# Marts.
+
+def _warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    w = _wh(spark, source_dir)
+    return {
+        "DimCustomer": w.dim_customer,
+        "DimAddress": w.dim_address,
+        "DimProduct": w.dim_product,
+        "DimSupplier": w.dim_supplier_trade,
+        "DimCategory": w.dim_category_trade,
+        "DimEmployee": w.dim_employee,
+        "DimDate": w.dim_date,
+        "FactSales": w.fact_sales,
+        "FactSalary": w.fact_salary,
+        "FactRental": w.fact_rental,
+    }
+
+
+def _sales_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
+    from ledgerloom.plans import marts
+
+    w = _wh(spark, source_dir)
+    return marts.sales_monthly(w.fact_sales, w.dim_date, w.dim_product, mode)
+
+
+def _finance_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
+    from ledgerloom.plans import marts
+
+    w = _wh(spark, source_dir)
+    return marts.finance_monthly(w.fact_sales, w.fact_salary, w.dim_date, mode)
+
+
+def sales_monthly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales_mart(spark, source_dir, "rate")
+
+
+def sales_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales_mart(spark, source_dir, "amount")
+
+
+def sales_monthly_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _sales_mart(spark, source_dir, "gross")
+
+
+def finance_monthly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _finance_mart(spark, source_dir, "rate")
+
+
+def finance_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _finance_mart(spark, source_dir, "amount")
+
+
+def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans import marts
+
+    w = _wh(spark, source_dir)
+    return marts.finance_calendar(w.fact_sales, w.fact_salary, w.dim_date)
+
+
+def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans import marts
+
+    w = _wh(spark, source_dir)
+    sales = marts.sales_monthly(w.fact_sales, w.dim_date, w.dim_product, "amount")
+    finance = marts.finance_monthly(w.fact_sales, w.fact_salary, w.dim_date, "amount")
+    return marts.mart_row_counts(sales, finance)
+
+
+def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans import marts
+
+    return marts.mart_preview(sales_monthly_rate(spark, source_dir))
+
+
+# Quality rules and governance.
+
+def _rule(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from ledgerloom.plans import quality
+
+    quality.register_views(_warehouse_tables(spark, source_dir))
+    return quality.rule_result(spark, quality.rule_by_name(name))
+
+
+def rule_customer_address_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Customer_Address_Exists")
+
+
+def rule_product_supplier_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Product_Supplier_Exists")
+
+
+def rule_product_category_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Product_Category_Exists")
+
+
+def rule_factsales_dimension_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "FactSales_Dimension_Integrity")
+
+
+def rule_factsales_positive_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "FactSales_Positive_Values")
+
+
+def rule_factsalary_valid_daterange(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "FactSalary_Valid_DateRange")
+
+
+def rule_employee_address_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Employee_Address_Exists")
+
+
+def rule_customer_email_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Customer_Email_Format")
+
+
+def rule_employeekey_no_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "EmployeeKey_No_Duplicates")
+
+
+def rule_customer_sourcesystem_valid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Customer_SourceSystem_Valid")
+
+
+def rule_product_supplier_source_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "Product_Supplier_Source_Match")
+
+
+def rule_factrental_valid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rule(spark, source_dir, "FactRental_Valid_Dates")
+
+
+def run_quality_rules(spark: SparkSession, source_dir: str, run_id: int = 1, target: str | None = None) -> DataFrame:
+    """Run all active rules for run ``run_id``; append and return the results."""
+    from ledgerloom.plans import quality
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    store = TableStore(spark, target or work_path(spark, "quality"))
+    quality.register_views(_warehouse_tables(spark, source_dir))
+    results = quality.run_rules(spark, quality.rule_catalogue(spark), run_id)
+    store.append(results, "Validation_Results")
+    return store.read("Validation_Results", quality.RESULTS_SCHEMA).filter(f"Run_ID = {int(run_id)}")
+
+
+def summarize_rule_results(spark: SparkSession, source_dir: str, run_id: int = 1) -> DataFrame:
+    from ledgerloom.plans import quality
+
+    catalogue = quality.rule_catalogue(spark)
+    return quality.summarize_results(run_quality_rules(spark, source_dir, run_id), catalogue)
+
+
+def governed_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse at ``target``, then run one governed mart refresh."""
+    from ledgerloom.plans.governance import governed_refresh
+    from ledgerloom.plans.warehouse_load import Warehouse
+    from ledgerloom.plans.warehouse_load import load_warehouse as load
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    store = TableStore(spark, target or work_path(spark, "governed"))
+    warehouse = load(spark, Sources(spark, source_dir), store).warehouse
+    names = ("DimCustomer", "DimAddress", "DimProduct", "DimSupplier", "DimCategory", "DimEmployee", "DimDate",
+             "FactSales", "FactSalary", "FactRental")
+    return governed_refresh(spark, {n: warehouse.table(n) for n in names}, store)
+
+
+def etl_run_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The run ledger after a governed refresh: one row per run."""
+    from ledgerloom.plans.governance import RunLedger
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    store = TableStore(spark, target or work_path(spark, "runs"))
+    governed_mart_refresh(spark, source_dir, target=store.root)
+    return RunLedger(store).history()
