@@ -418,3 +418,89 @@ def etl_run_history(spark: SparkSession, source_dir: str, target: str | None = N
     store = TableStore(spark, target or work_path(spark, "runs"))
     governed_mart_refresh(spark, source_dir, target=store.root)
     return RunLedger(store).history()
+
+
+# Staging and source-level jobs.
+
+def stage_collections(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Copy every raw table into a JSON-lines collection under ``target``."""
+    from ledgerloom.plans.staging import stage_report
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.documents import replicate
+
+    return stage_report(spark, replicate(spark, source_dir, target or work_path(spark, "collections")))
+
+
+def quarantine_incomplete_rentals(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stage the rental collection, read it back with the declared schema,
+    quarantine incomplete rows (with the missing field) and return the rest."""
+    from ledgerloom.plans.staging import split_incomplete
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.documents import replicate, scan_documents
+    from ledgerloom.sources.storage import TableStore
+    from ledgerloom.sources.tables import RENTAL
+
+    root = target or work_path(spark, "rental-quarantine")
+    replicate(spark, source_dir, f"{root}/collections", tables=["rental"])
+    docs = scan_documents(spark, f"{root}/collections/rental", RENTAL)
+    complete, quarantined = split_incomplete(docs)
+    TableStore(spark, root).replace(quarantined, "rental_quarantine")
+    return complete
+
+
+def latest_renter_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans.staging import latest_renter_version as latest
+
+    return latest(Sources(spark, source_dir).renter)
+
+
+def renter_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans.staging import renter_surrogate_keys as keys
+
+    return keys(Sources(spark, source_dir).renter)
+
+
+def continue_renter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans.staging import continue_renter_keys as keys
+
+    return keys(Sources(spark, source_dir).renter)
+
+
+def renter_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans.staging import renter_constraint_violations as violations
+
+    s = Sources(spark, source_dir)
+    return violations(s.renter, s.address)
+
+
+def capped_hr_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerloom.plans.staging import capped_extract
+
+    return capped_extract(Sources(spark, source_dir).hr_employee, "emp_no", 1000)
+
+
+def ensure_date_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Extend the date dimension at ``target`` with every source event date."""
+    from ledgerloom.plans.staging import ensure_date_dimension as ensure
+    from ledgerloom.plans.warehouse import source_event_dates
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    s = Sources(spark, source_dir)
+    store = TableStore(spark, target or work_path(spark, "dates"))
+    return ensure(store, source_event_dates(s.rental, s.payment, s.order_line, s.hr_history))
+
+
+def replace_source_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the customer dimension from both sources, then replace the rental
+    source's rows with a fresh load; the trade rows are untouched."""
+    from ledgerloom.plans.staging import replace_source_rows as replace
+    from ledgerloom.plans.warehouse import NORTHWIND, SAKILA
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+
+    w = _wh(spark, source_dir)
+    store = TableStore(spark, target or work_path(spark, "customers"))
+    store.replace(w.dim_customer_renter, "DimCustomer", SAKILA)
+    store.replace(w.dim_customer_trade, "DimCustomer", NORTHWIND)
+    return replace(store, "DimCustomer", SAKILA, w.dim_customer_renter)

@@ -195,3 +195,63 @@ def rule_by_name(name: str) -> Rule:
 def rule_result(spark: SparkSession, rule: Rule) -> DataFrame:
     """One rule as a query: a one-row ``failed_count`` DataFrame."""
     return spark.sql(as_query(rule.logic)).select(F.col("failed_count").cast("long").alias("failed_count"))
+
+
+# Plain-SQL statements of each rule over the raw tables (DuckDB), for the tests.
+
+def _over_warehouse(rule_sql: str) -> str:
+    from ledgerloom.plans import warehouse as wh
+
+    def union(*parts: str) -> str:
+        return " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+
+    return f"""
+WITH DimAddress AS ({wh.DIM_ADDRESS_SQL}),
+     DimCustomer AS ({union(wh.DIM_CUSTOMER_RENTER_SQL, wh.DIM_CUSTOMER_TRADE_SQL)}),
+     DimProduct AS ({union(wh.DIM_PRODUCT_FILM_SQL, wh.DIM_PRODUCT_TRADE_SQL)}),
+     DimSupplier AS ({wh.DIM_SUPPLIER_TRADE_SQL}),
+     DimCategory AS ({wh.DIM_CATEGORY_TRADE_SQL}),
+     DimEmployee AS ({union(wh.DIM_EMPLOYEE_STAFF_SQL, wh.DIM_EMPLOYEE_TRADE_SQL, wh.DIM_EMPLOYEE_HR_SQL)}),
+     DimDate AS ({wh.DIM_DATE_WAREHOUSE_SQL}),
+     FactSales AS ({wh.FACT_SALES_SQL}),
+     FactSalary AS ({wh.FACT_SALARY_SQL}),
+     FactRental AS ({wh.FACT_RENTAL_SQL})
+SELECT * FROM ({rule_sql})
+"""
+
+
+RULE_CUSTOMER_ADDRESS_EXISTS_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimCustomer c "
+    "WHERE NOT EXISTS (SELECT 1 FROM DimAddress a WHERE a.AddressKey = c.AddressKey)")
+RULE_PRODUCT_SUPPLIER_EXISTS_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimProduct p "
+    "WHERE NOT EXISTS (SELECT 1 FROM DimSupplier s WHERE s.SupplierKey = p.SupplierKey)")
+RULE_PRODUCT_CATEGORY_EXISTS_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimProduct p "
+    "WHERE NOT EXISTS (SELECT 1 FROM DimCategory c WHERE c.CategoryKey = p.CategoryKey)")
+RULE_FACTSALES_DIMENSION_INTEGRITY_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM FactSales f WHERE "
+    "NOT EXISTS (SELECT 1 FROM DimProduct p WHERE p.ProductKey = f.ProductKey) OR "
+    "NOT EXISTS (SELECT 1 FROM DimCustomer c WHERE c.CustomerKey = f.CustomerKey) OR "
+    "NOT EXISTS (SELECT 1 FROM DimEmployee e WHERE e.EmployeeKey = f.EmployeeKey) OR "
+    "NOT EXISTS (SELECT 1 FROM DimDate d WHERE d.DateKey = f.OrderDateKey)")
+RULE_FACTSALES_POSITIVE_VALUES_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM FactSales WHERE Quantity < 0 OR UnitPrice < 0 OR Discount < 0")
+RULE_FACTSALARY_VALID_DATERANGE_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM FactSalary WHERE ValidFromDateKey > ValidToDateKey")
+RULE_EMPLOYEE_ADDRESS_EXISTS_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimEmployee e "
+    "WHERE NOT EXISTS (SELECT 1 FROM DimAddress a WHERE a.AddressKey = e.AddressKey)")
+RULE_CUSTOMER_EMAIL_FORMAT_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimCustomer WHERE Email IS NOT NULL AND lower(Email) NOT LIKE '%@%.%'")
+RULE_EMPLOYEEKEY_NO_DUPLICATES_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM (SELECT EmployeeKey FROM DimEmployee WHERE EmployeeKey IS NOT NULL "
+    "GROUP BY EmployeeKey HAVING count(*) > 1)")
+RULE_CUSTOMER_SOURCESYSTEM_VALID_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimCustomer WHERE SourceSystem IS NOT NULL "
+    "AND upper(SourceSystem) NOT IN ('SAKILA', 'NORTHWIND', 'EMPLOYEES')")
+RULE_PRODUCT_SUPPLIER_SOURCE_MATCH_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM DimProduct p JOIN DimSupplier s ON p.SupplierKey = s.SupplierKey "
+    "WHERE upper(p.SourceSystem) <> upper(s.SourceSystem)")
+RULE_FACTRENTAL_VALID_DATES_SQL = _over_warehouse(
+    "SELECT count(*) AS failed_count FROM FactRental WHERE RentalDateKey > ReturnDateKey")

@@ -839,3 +839,5 @@ UNION SELECT {_KEY_DATE.format(k='ValidToDateKey')} FROM ({FACT_DEPT_ASSIGNMENT_
 UNION SELECT {_KEY_DATE.format(k='ValidFromDateKey')} FROM ({FACT_DEPT_MANAGER_SQL})
 UNION SELECT {_KEY_DATE.format(k='ValidToDateKey')} FROM ({FACT_DEPT_MANAGER_SQL})
 """)
+
+REPLACE_SOURCE_ROWS_SQL = f"SELECT * FROM ({DIM_CUSTOMER_RENTER_SQL}) UNION ALL SELECT * FROM ({DIM_CUSTOMER_TRADE_SQL})"

@@ -20,6 +20,13 @@ from pyspark.sql.types import BinaryType, DateType, DecimalType, StructType
 
 from ledgerloom.sources.tables import SOURCE_SCHEMAS, scan_table
 
+# Timestamps keep full microsecond precision in documents.
+JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
+}
+
 
 def to_documents(df: DataFrame, midnight_dates: bool = False) -> DataFrame:
     """Coerce a table's columns to document-friendly types."""
@@ -45,13 +52,13 @@ def write_documents(df: DataFrame, path: str) -> int:
     """
     obs = Observation("documents")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    observed.write.mode("overwrite").options(**JSON_OPTIONS).option("ignoreNullFields", False).json(path)
     return int(obs.get["rows"])
 
 
 def scan_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a collection with a declared schema; absent fields are NULL."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", "PERMISSIVE").json(path)
 
 
 @dataclass
