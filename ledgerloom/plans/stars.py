@@ -375,3 +375,15 @@ SELECT row_number() OVER (ORDER BY FilmKey, CategoryKey, ActorKey) AS ActorCateg
        ActorKey, CategoryKey, FilmKey, 20050101 AS DateKey
 FROM pairs
 """
+
+BUILD_STAR_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("star_dim_date", STAR_DIM_DATE_SQL), ("star_dim_store", STAR_DIM_STORE_SQL),
+        ("star_dim_store_rentals", STAR_DIM_STORE_RENTALS_SQL), ("star_dim_customer", STAR_DIM_CUSTOMER_SQL),
+        ("star_dim_film", STAR_DIM_FILM_SQL), ("star_dim_inventory", STAR_DIM_INVENTORY_SQL),
+        ("star_dim_actor", STAR_DIM_ACTOR_SQL), ("star_dim_category", STAR_DIM_CATEGORY_SQL),
+        ("star_dim_film_actor", STAR_DIM_FILM_ACTOR_SQL), ("fact_store_revenue", FACT_STORE_REVENUE_SQL),
+        ("fact_film_rentals", FACT_FILM_RENTALS_SQL), ("fact_actor_category", FACT_ACTOR_CATEGORY_SQL),
+    ]
+)

@@ -841,3 +841,21 @@ UNION SELECT {_KEY_DATE.format(k='ValidToDateKey')} FROM ({FACT_DEPT_MANAGER_SQL
 """)
 
 REPLACE_SOURCE_ROWS_SQL = f"SELECT * FROM ({DIM_CUSTOMER_RENTER_SQL}) UNION ALL SELECT * FROM ({DIM_CUSTOMER_TRADE_SQL})"
+
+LOAD_WAREHOUSE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{source}' AS source_system, count(*) AS row_count FROM ({sql})"
+    for name, source, sql in [
+        ("dim_address", SAKILA, DIM_ADDRESS_SQL), ("dim_store_dept", SAKILA, DIM_STORE_DEPT_SQL),
+        ("dim_employee_staff", SAKILA, DIM_EMPLOYEE_STAFF_SQL), ("dim_product_film", SAKILA, DIM_PRODUCT_FILM_SQL),
+        ("dim_customer_renter", SAKILA, DIM_CUSTOMER_RENTER_SQL), ("fact_rental", SAKILA, FACT_RENTAL_SQL),
+        ("dim_category_trade", NORTHWIND, DIM_CATEGORY_TRADE_SQL),
+        ("dim_supplier_trade", NORTHWIND, DIM_SUPPLIER_TRADE_SQL),
+        ("dim_product_trade", NORTHWIND, DIM_PRODUCT_TRADE_SQL),
+        ("dim_employee_trade", NORTHWIND, DIM_EMPLOYEE_TRADE_SQL),
+        ("dim_customer_trade", NORTHWIND, DIM_CUSTOMER_TRADE_SQL), ("fact_sales", NORTHWIND, FACT_SALES_SQL),
+        ("dim_department", EMPLOYEES, DIM_DEPARTMENT_SQL), ("dim_employee_hr", EMPLOYEES, DIM_EMPLOYEE_HR_SQL),
+        ("fact_salary", EMPLOYEES, FACT_SALARY_SQL), ("fact_employee_titles", EMPLOYEES, FACT_EMPLOYEE_TITLES_SQL),
+        ("fact_dept_assignment", EMPLOYEES, FACT_DEPT_ASSIGNMENT_SQL),
+        ("fact_dept_manager", EMPLOYEES, FACT_DEPT_MANAGER_SQL), ("dim_date", "ALL", DIM_DATE_WAREHOUSE_SQL),
+    ]
+)
