@@ -3,11 +3,13 @@
 Jobs that must cut lineage (surrogate keys) or write intermediate tables use
 the folder the cluster names in ``spark.checkpoint.dir``.  That folder must be
 on shared storage (HDFS, object store) so that lost executors can be replaced
-without losing materialised data.  The library never invents a local folder.
+without losing materialised data; only a single-machine session may fall back
+to a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or a directory already given to
-    ``SparkContext.setCheckpointDir``) and fails clearly when none is set.
+    ``SparkContext.setCheckpointDir``).  On a cluster an unset folder is an
+    error; only a ``local[...]`` session falls back to a scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,10 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path) before running jobs"
+            )
+        # A single-machine session has no shared storage to name; it gets a
+        # fresh scratch folder of its own.
+        configured = tempfile.mkdtemp(prefix="ledgerloom-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

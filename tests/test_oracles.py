@@ -1,0 +1,108 @@
+"""Every query with a plain-SQL statement matches it (DuckDB over the same tables)."""
+
+import duckdb
+import pytest
+
+from ledgerloom import jobs
+from ledgerloom.plans import exploration as ex
+from ledgerloom.plans import marts, quality, staging, stars
+from ledgerloom.plans import warehouse as wh
+
+from .conftest import TABLES, rows, sql_rows
+
+CASES = {
+    "total_customers": ex.TOTAL_CUSTOMERS_SQL,
+    "total_films": ex.TOTAL_FILMS_SQL,
+    "films_per_actor": ex.FILMS_PER_ACTOR_SQL,
+    "customers_per_country": ex.CUSTOMERS_PER_COUNTRY_SQL,
+    "store_locations": ex.STORE_LOCATIONS_SQL,
+    "sales_per_store": ex.SALES_PER_STORE_SQL,
+    "rental_period": ex.RENTAL_PERIOD_SQL,
+    "rentals_per_month": ex.RENTALS_PER_MONTH_SQL,
+    "total_revenue": ex.TOTAL_REVENUE_SQL,
+    "revenue_per_category": ex.REVENUE_PER_CATEGORY_SQL,
+    "actor_category_counts": ex.ACTOR_CATEGORY_COUNTS_SQL,
+    "latest_renter_version": staging.LATEST_RENTER_VERSION_SQL,
+    "renter_surrogate_keys": staging.RENTER_SURROGATE_KEYS_SQL,
+    "continue_renter_keys": staging.CONTINUE_RENTER_KEYS_SQL,
+    "renter_constraint_violations": staging.RENTER_CONSTRAINT_VIOLATIONS_SQL,
+    "capped_hr_extract": staging.CAPPED_HR_EXTRACT_SQL,
+    "quarantine_incomplete_rentals": staging.QUARANTINE_INCOMPLETE_RENTALS_SQL,
+    "normalize_hr_dates": wh.NORMALIZE_HR_DATES_SQL,
+    "ensure_date_dimension": wh.ENSURE_DATE_DIMENSION_SQL,
+    "replace_source_rows": wh.REPLACE_SOURCE_ROWS_SQL,
+    "star_dim_date": stars.STAR_DIM_DATE_SQL,
+    "star_dim_store": stars.STAR_DIM_STORE_SQL,
+    "star_dim_store_rentals": stars.STAR_DIM_STORE_RENTALS_SQL,
+    "star_dim_customer": stars.STAR_DIM_CUSTOMER_SQL,
+    "star_dim_film": stars.STAR_DIM_FILM_SQL,
+    "star_dim_inventory": stars.STAR_DIM_INVENTORY_SQL,
+    "star_dim_actor": stars.STAR_DIM_ACTOR_SQL,
+    "star_dim_category": stars.STAR_DIM_CATEGORY_SQL,
+    "star_dim_film_actor": stars.STAR_DIM_FILM_ACTOR_SQL,
+    "fact_store_revenue": stars.FACT_STORE_REVENUE_SQL,
+    "fact_film_rentals": stars.FACT_FILM_RENTALS_SQL,
+    "fact_actor_category": stars.FACT_ACTOR_CATEGORY_SQL,
+    "build_star_schema": stars.BUILD_STAR_SCHEMA_SQL,
+    "dim_address": wh.DIM_ADDRESS_SQL,
+    "dim_store_dept": wh.DIM_STORE_DEPT_SQL,
+    "dim_employee_staff": wh.DIM_EMPLOYEE_STAFF_SQL,
+    "dim_product_film": wh.DIM_PRODUCT_FILM_SQL,
+    "dim_customer_renter": wh.DIM_CUSTOMER_RENTER_SQL,
+    "fact_rental": wh.FACT_RENTAL_SQL,
+    "dim_category_trade": wh.DIM_CATEGORY_TRADE_SQL,
+    "dim_supplier_trade": wh.DIM_SUPPLIER_TRADE_SQL,
+    "dim_product_trade": wh.DIM_PRODUCT_TRADE_SQL,
+    "dim_employee_trade": wh.DIM_EMPLOYEE_TRADE_SQL,
+    "dim_customer_trade": wh.DIM_CUSTOMER_TRADE_SQL,
+    "fact_sales": wh.FACT_SALES_SQL,
+    "dim_department": wh.DIM_DEPARTMENT_SQL,
+    "dim_employee_hr": wh.DIM_EMPLOYEE_HR_SQL,
+    "fact_salary": wh.FACT_SALARY_SQL,
+    "fact_employee_titles": wh.FACT_EMPLOYEE_TITLES_SQL,
+    "fact_dept_assignment": wh.FACT_DEPT_ASSIGNMENT_SQL,
+    "fact_dept_manager": wh.FACT_DEPT_MANAGER_SQL,
+    "load_warehouse": wh.LOAD_WAREHOUSE_SQL,
+    "dim_date_warehouse": wh.DIM_DATE_WAREHOUSE_SQL,
+    "sales_monthly_rate": marts.SALES_MONTHLY_RATE_SQL,
+    "sales_monthly_amount": marts.SALES_MONTHLY_AMOUNT_SQL,
+    "sales_monthly_gross": marts.SALES_MONTHLY_GROSS_SQL,
+    "finance_monthly_rate": marts.FINANCE_MONTHLY_RATE_SQL,
+    "finance_monthly_amount": marts.FINANCE_MONTHLY_AMOUNT_SQL,
+    "finance_calendar": marts.FINANCE_CALENDAR_SQL,
+    "mart_row_counts": marts.MART_ROW_COUNTS_SQL,
+    "mart_preview": marts.MART_PREVIEW_SQL,
+    "rule_customer_address_exists": quality.RULE_CUSTOMER_ADDRESS_EXISTS_SQL,
+    "rule_product_supplier_exists": quality.RULE_PRODUCT_SUPPLIER_EXISTS_SQL,
+    "rule_product_category_exists": quality.RULE_PRODUCT_CATEGORY_EXISTS_SQL,
+    "rule_factsales_dimension_integrity": quality.RULE_FACTSALES_DIMENSION_INTEGRITY_SQL,
+    "rule_factsales_positive_values": quality.RULE_FACTSALES_POSITIVE_VALUES_SQL,
+    "rule_factsalary_valid_daterange": quality.RULE_FACTSALARY_VALID_DATERANGE_SQL,
+    "rule_employee_address_exists": quality.RULE_EMPLOYEE_ADDRESS_EXISTS_SQL,
+    "rule_customer_email_format": quality.RULE_CUSTOMER_EMAIL_FORMAT_SQL,
+    "rule_employeekey_no_duplicates": quality.RULE_EMPLOYEEKEY_NO_DUPLICATES_SQL,
+    "rule_customer_sourcesystem_valid": quality.RULE_CUSTOMER_SOURCESYSTEM_VALID_SQL,
+    "rule_product_supplier_source_match": quality.RULE_PRODUCT_SUPPLIER_SOURCE_MATCH_SQL,
+    "rule_factrental_valid_dates": quality.RULE_FACTRENTAL_VALID_DATES_SQL,
+}
+
+
+@pytest.fixture(scope="module")
+def small_duck(sf0001):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf0001}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, sf0001, small_duck, name):
+    got = rows(getattr(jobs, name)(spark, sf0001))
+    assert got == sql_rows(small_duck, CASES[name])
+
+
+def test_approx_renters_within_five_percent(spark, sf001, duck):
+    est = {(r["year"], r["month"]): r["renters"] for r in jobs.approx_renters_per_month(spark, sf001).collect()}
+    exact = {(y, m): n for y, m, n in duck.execute(ex.EXACT_RENTERS_PER_MONTH_SQL).fetchall()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
