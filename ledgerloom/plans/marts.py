@@ -21,7 +21,6 @@ from ledgerloom.functions.text import MONEY
 from ledgerloom.operators.keys import assign_keys
 
 MODES = ("rate", "amount", "gross")
-ZERO = F.lit(0).cast(MONEY)
 
 
 def _revenue_terms(mode: str) -> tuple[Column, Column]:
