@@ -9,6 +9,8 @@ folder under the session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import exploration as ex
@@ -245,22 +247,28 @@ def load_warehouse(spark: SparkSession, source_dir: str, target: str | None = No
 
 # Marts.
 
-def _warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _warehouse_views(spark: SparkSession, source_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the warehouse tables the rules read, by warehouse name."""
     w = _wh(spark, source_dir)
     return {
-        "DimCustomer": w.dim_customer,
-        "DimAddress": w.dim_address,
-        "DimProduct": w.dim_product,
-        "DimSupplier": w.dim_supplier_trade,
-        "DimCategory": w.dim_category_trade,
-        "DimEmployee": w.dim_employee,
-        "DimDate": w.dim_date,
-        "FactSales": w.fact_sales,
-        "FactSalary": w.fact_salary,
-        "FactRental": w.fact_rental,
+        "DimCustomer": lambda: w.dim_customer,
+        "DimAddress": lambda: w.dim_address,
+        "DimProduct": lambda: w.dim_product,
+        "DimSupplier": lambda: w.dim_supplier_trade,
+        "DimCategory": lambda: w.dim_category_trade,
+        "DimEmployee": lambda: w.dim_employee,
+        "DimDate": lambda: w.dim_date,
+        "FactSales": lambda: w.fact_sales,
+        "FactSalary": lambda: w.fact_salary,
+        "FactRental": lambda: w.fact_rental,
     }
 
 
+def _warehouse_tables(spark: SparkSession, source_dir: str, names: set[str] | None = None) -> dict[str, DataFrame]:
+    views = _warehouse_views(spark, source_dir)
+    return {n: build() for n, build in views.items() if names is None or n in names}
+
+
 def _sales_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
     from ledgerloom.plans import marts
 
@@ -322,8 +330,9 @@ def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 def _rule(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     from ledgerloom.plans import quality
 
-    quality.register_views(_warehouse_tables(spark, source_dir))
-    return quality.rule_result(spark, quality.rule_by_name(name))
+    rule = quality.rule_by_name(name)
+    quality.register_views(_warehouse_tables(spark, source_dir, quality.views_read_by(rule.logic)))
+    return quality.rule_result(spark, rule)
 
 
 def rule_customer_address_exists(spark: SparkSession, source_dir: str) -> DataFrame:

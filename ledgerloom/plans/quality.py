@@ -16,6 +16,7 @@ because it matches nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,12 @@ def active_rules(catalogue: DataFrame) -> DataFrame:
     return catalogue.filter(F.col("Is_Active").isNull() | (F.col("Is_Active") == 1))
 
 
+def views_read_by(rule_sql: str) -> set[str]:
+    """The warehouse views a rule's text names."""
+    words = set(re.findall(r"[A-Za-z_][A-Za-z0-9_]*", rule_sql))
+    return {v for v in RULE_VIEWS if v in words}
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Expose warehouse tables to rule SQL under their warehouse names."""
     for name, df in tables.items():

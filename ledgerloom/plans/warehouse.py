@@ -263,13 +263,21 @@ def fact_rental(
     dim_employee: DataFrame,
     dim_store_dept: DataFrame,
     dim_product: DataFrame,
+    literal_keys: bool = False,
 ) -> DataFrame:
-    """One row per distinct rental; nothing is dropped, misses give NULL keys."""
+    """One row per distinct rental; nothing is dropped, misses give NULL keys.
+
+    The store and film come from the rented copy.  ``literal_keys=True``
+    instead looks the product up by the inventory id and the store by the
+    rental's own (optional) store column, as the original loader did.
+    """
     r = distinct_by(rental, "rental_id")
     amounts = payments_per_rental(payment)
     r = r.join(amounts, "rental_id", "left")
     copies = distinct_by(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
     r = r.join(copies.withColumnRenamed("store_id", "copy_store_id"), "inventory_id", "left")
+    if literal_keys:
+        r = r.withColumn("copy_store_id", F.col("store_id")).withColumn("film_id", F.col("inventory_id"))
     r = lookup_key(r.withColumn("_c", label("CUST:", "customer_id")),
                    _source_keys(dim_customer, SAKILA, "SourceCustomerId", "CustomerKey"),
                    "_c", "SourceCustomerId", "CustomerKey")
@@ -548,6 +556,34 @@ def written_dates(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def written_dates_from_sources(rental: DataFrame, order_line: DataFrame, hr_employee: DataFrame,
+                               hr_history: DataFrame) -> DataFrame:
+    """The dates the warehouse loads write, derived without resolving keys.
+
+    Row selection mirrors the loads: every rental; order lines whose header
+    exists; HR hire dates; and the periods of HR records whose employee is
+    known - salaries with an amount, titles, and department periods naming a
+    department.  Equal to ``written_dates`` over the loaded tables.
+    """
+    known = hr_employee.select("emp_no").distinct()
+    periods = hr_history.join(known, "emp_no", "left_semi").filter(
+        ((F.col("record_type") == "salary") & F.col("amount").isNotNull())
+        | (F.col("record_type") == "title")
+        | (F.col("record_type").isin("dept", "manager") & F.col("dept_no").isNotNull())
+    )
+    orders = order_line.filter(
+        F.col("order_date").isNotNull() | F.col("customer_id").isNotNull() | F.col("employee_id").isNotNull()
+    )
+    return distinct_dates([
+        (rental, "rental_date"),
+        (rental, "return_date"),
+        (orders, "order_date"),
+        (normalize_hr_dates(hr_employee), "hire_date"),
+        (periods, "from_date"),
+        (periods, "to_date"),
+    ])
+
+
 def source_event_dates(rental: DataFrame, payment: DataFrame, order_line: DataFrame, hr_history: DataFrame) -> DataFrame:
     """Distinct dates of the sources' event and validity columns."""
     return distinct_dates([

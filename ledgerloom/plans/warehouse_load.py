@@ -27,12 +27,8 @@ from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
 
 
-def _max_key(*dims: DataFrame, key: str) -> int:
-    top = 0
-    for d in dims:
-        m = d.agg(F.max(key).alias("m")).first()["m"]
-        top = max(top, int(m or 0))
-    return top
+def _distinct(df: DataFrame, col: str) -> int:
+    return df.select(col).distinct().count()
 
 
 class BuiltWarehouse:
@@ -41,6 +37,24 @@ class BuiltWarehouse:
     def __init__(self, src: Sources):
         self.src = src
 
+    # On a first load each source's keys follow the rows of the sources
+    # loaded before it, so the offsets are distinct counts of their ids.
+    @cached_property
+    def film_count(self) -> int:
+        return _distinct(self.src.film, "film_id")
+
+    @cached_property
+    def staff_count(self) -> int:
+        return _distinct(self.src.staff, "staff_id")
+
+    @cached_property
+    def renter_count(self) -> int:
+        return _distinct(self.src.renter, "customer_id")
+
+    @cached_property
+    def trade_employee_count(self) -> int:
+        return wh.trade_employees(self.src.order_line).count()
+
     # Rental source.
     @cached_property
     def dim_address(self) -> DataFrame:
@@ -83,17 +97,17 @@ class BuiltWarehouse:
     @cached_property
     def dim_product_trade(self) -> DataFrame:
         rows = wh.trade_products(self.src.product, self.dim_category_trade, self.dim_supplier_trade)
-        return wh.key_rows(rows, "DimProduct", start=_max_key(self.dim_product_film, key="ProductKey"))
+        return wh.key_rows(rows, "DimProduct", start=self.film_count)
 
     @cached_property
     def dim_employee_trade(self) -> DataFrame:
         rows = wh.trade_employees(self.src.order_line)
-        return wh.key_rows(rows, "DimEmployee", start=_max_key(self.dim_employee_staff, key="EmployeeKey"))
+        return wh.key_rows(rows, "DimEmployee", start=self.staff_count)
 
     @cached_property
     def dim_customer_trade(self) -> DataFrame:
         rows = wh.trade_customers(self.src.order_line)
-        return wh.key_rows(rows, "DimCustomer", start=_max_key(self.dim_customer_renter, key="CustomerKey"))
+        return wh.key_rows(rows, "DimCustomer", start=self.renter_count)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -107,7 +121,7 @@ class BuiltWarehouse:
 
     @cached_property
     def dim_employee_hr(self) -> DataFrame:
-        start = _max_key(self.dim_employee_staff, self.dim_employee_trade, key="EmployeeKey")
+        start = self.staff_count + self.trade_employee_count
         return wh.key_rows(wh.hr_employees(self.src.hr_employee), "DimEmployee", start=start)
 
     @cached_property
@@ -149,15 +163,8 @@ class BuiltWarehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        dates = wh.written_dates({
-            "FactRental": self.fact_rental,
-            "FactSales": self.fact_sales,
-            "DimEmployee": self.dim_employee_hr,
-            "FactSalary": self.fact_salary,
-            "FactEmployeeTitles": self.fact_employee_titles,
-            "FactDeptAssignment": self.fact_dept_assignment,
-            "FactDeptManager": self.fact_dept_manager,
-        })
+        dates = wh.written_dates_from_sources(self.src.rental, self.src.order_line, self.src.hr_employee,
+                                              self.src.hr_history)
         return wh.date_dimension(dates)
 
 

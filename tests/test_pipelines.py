@@ -109,3 +109,16 @@ def test_normalized_dates_on_odd_rows(spark):
     )
     got = [tuple(r) for r in wh.normalize_hr_dates(odd).orderBy("emp_no").collect()]
     assert got == [(1, "A", "B", "F", dt.date(1983, 8, 27), dt.date(2020, 1, 2)), (2, "C", "D", None, None, None)]
+
+
+def test_literal_keys_reproduce_original_lookups(spark, sf0001):
+    from ledgerloom.plans.warehouse_load import BuiltWarehouse
+
+    w = BuiltWarehouse(Sources(spark, sf0001))
+    args = (w.src.rental, w.src.payment, w.src.inventory, w.dim_customer_renter, w.dim_employee_staff,
+            w.dim_store_dept, w.dim_product_film)
+    plain = wh.fact_rental(*args)
+    literal = wh.fact_rental(*args, literal_keys=True)
+    assert plain.count() == literal.count()
+    # A rental's own store column is often empty, so fewer store keys resolve.
+    assert literal.filter("StoreDeptKey IS NULL").count() > plain.filter("StoreDeptKey IS NULL").count()
