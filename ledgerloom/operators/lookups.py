@@ -2,10 +2,17 @@
 
 Three miss policies: keep the row with a NULL key (``lookup_key``), drop it
 (``lookup_or_drop``) or fail the load (``require_found``).  Every lookup is a
-single equi-join; the optimiser picks broadcast or sort-merge from the
-dimension's measured size (AQE converts to broadcast only under
-``spark.sql.adaptive.autoBroadcastJoinThreshold``), and AQE splits a fact
-partition that a hot key makes skewed.
+single equi-join against a two-column (natural key, surrogate key) side.
+
+The side is broadcast only after a size check: a bounded count
+(``limit(n + 1).count()``) proves it holds at most
+``ledgerloom.lookup.broadcastMaxRows`` rows (default 1,000,000, roughly
+50 MB of hashed keys).  Then the fact is never shuffled for the lookup, and a
+hot key (one customer holding a tenth of all rentals) costs nothing extra.
+A larger side falls back to a shuffle join, where AQE splits partitions that
+a hot key makes skewed.  Catalyst's own estimate cannot make this call for
+derived dimensions: without column statistics it multiplies join input
+sizes, so it would shuffle the fact even for a dimension of a few rows.
 """
 
 from __future__ import annotations
@@ -20,8 +27,25 @@ class LookupMissError(ValueError):
     """A strict lookup found rows with no dimension match."""
 
 
+BROADCAST_MAX_ROWS_CONF = "ledgerloom.lookup.broadcastMaxRows"
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when a bounded count proves it has at most
+    ``max_rows`` rows (session setting by default); ``df`` unchanged otherwise."""
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
+    if max_rows <= 0:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def _dim_side(dim: DataFrame, dim_key: str, surrogate: str, alias: str) -> DataFrame:
-    return dim.select(F.col(dim_key).alias(f"_ll_nk_{alias}"), F.col(surrogate).alias(alias))
+    side = dim.select(F.col(dim_key).alias(f"_ll_nk_{alias}"), F.col(surrogate).alias(alias))
+    return broadcast_if_bounded(side)
 
 
 def lookup_key(
