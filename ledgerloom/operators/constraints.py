@@ -67,3 +67,38 @@ def constraint_violations(df: DataFrame, constraints: TableConstraints, report_b
 def over_length(df: DataFrame, max_lengths: Mapping[str, int], report_by: Sequence[str]) -> DataFrame:
     """Rows holding a value longer than its declared length; values are kept."""
     return constraint_violations(df, TableConstraints(max_lengths=max_lengths), report_by)
+
+
+@dataclass
+class ConstraintSummary:
+    rows: int
+    duplicate_keys: int
+    null_rows: int
+    over_length_rows: int
+
+    @property
+    def ok(self) -> bool:
+        return self.duplicate_keys == 0 and self.null_rows == 0
+
+
+def summarize_constraints(df: DataFrame, constraints: TableConstraints) -> ConstraintSummary:
+    """Key, NOT NULL and length checks of a table about to be written, in one
+    aggregation pass (foreign keys need joins; use ``constraint_violations``).
+
+    ``duplicate_keys`` is rows minus distinct primary keys, so it also counts
+    exact repeats, which a keyed table cannot hold either.
+    """
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    if constraints.primary_key:
+        exprs.append(F.count_distinct(*[F.col(c) for c in constraints.primary_key]).alias("keys"))
+    null_cond = F.lit(False)
+    for c in constraints.not_null:
+        null_cond = null_cond | F.col(c).isNull()
+    exprs.append(F.count_if(null_cond).alias("nulls"))
+    long_cond = F.lit(False)
+    for c, n in constraints.max_lengths.items():
+        long_cond = long_cond | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
+    exprs.append(F.count_if(long_cond).alias("long"))
+    r = df.agg(*exprs).first()
+    keys = r["keys"] if constraints.primary_key else r["rows"]
+    return ConstraintSummary(int(r["rows"]), int(r["rows"] - keys), int(r["nulls"]), int(r["long"]))

@@ -15,19 +15,32 @@ natural keys, and every table is fully replaced.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.constraints import constraint_violations
+from ledgerloom.operators.constraints import summarize_constraints
 from ledgerloom.operators.lookups import LookupMissError
 from ledgerloom.plans import stars as st
-from ledgerloom.sources.storage import TableStore
+from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 4) -> dict[str, T]:
+    """Run independent driver-side steps (each submitting Spark jobs) in
+    parallel threads; the first failure is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        wait(futures.values())
+    return {name: f.result() for name, f in futures.items()}
 
 
 class ConstraintError(ValueError):
@@ -85,20 +98,16 @@ def star_dims_from_sources(src: Sources) -> BuiltStarDims:
     return BuiltStarDims(src)
 
 
-def check_before_write(df: DataFrame, table: str, report_by: list[str]) -> DataFrame:
+def check_before_write(df: DataFrame, table: str) -> DataFrame:
     """Fail on key / NOT NULL violations; report over-length values and keep them."""
-    cons = st.STAR_CONSTRAINTS[table]
-    hard = constraint_violations(
-        df, st.TableConstraints(primary_key=cons.primary_key, not_null=cons.not_null), report_by
-    )
-    bad = hard.limit(1).count()
-    if bad:
-        raise ConstraintError(f"{table}: key or NOT NULL constraint violated")
-    if cons.max_lengths:
-        over = constraint_violations(df, st.TableConstraints(max_lengths=cons.max_lengths), report_by)
-        n = over.count()
-        if n:
-            log.warning("%s: %d rows hold values longer than their declared lengths (kept)", table, n)
+    summary = summarize_constraints(df, st.STAR_CONSTRAINTS[table])
+    if not summary.ok:
+        raise ConstraintError(
+            f"{table}: {summary.duplicate_keys} duplicate keys, {summary.null_rows} rows with NULL in NOT NULL columns"
+        )
+    if summary.over_length_rows:
+        log.warning("%s: %d rows hold values longer than their declared lengths (kept)", table,
+                    summary.over_length_rows)
     return df
 
 
@@ -128,21 +137,25 @@ def build_star_schema(
             existing = store.read(table)
             store.clear(table, existing.schema)
 
-    # 2. Dimensions: build, check, write.
+    # 2. Dimensions: build, check, write.  They are independent, so their
+    # jobs are submitted concurrently and share the cluster.
     built = star_dims_from_sources(src)
-    dim_frames = {
-        "star_dim_date": (built.date, ["DateKey"]),
-        "star_dim_store": (built.store, ["StoreID"]),
-        "star_dim_store_rentals": (built.store_rentals, ["StoreID"]),
-        "star_dim_customer": (built.customer, ["CustomerID"]),
-        "star_dim_film": (built.film, ["FilmID"]),
-        "star_dim_inventory": (built.inventory, ["InventoryID"]),
-        "star_dim_actor": (built.actor, ["ActorID"]),
-        "star_dim_category": (built.category, ["CategoryName"]),
-        "star_dim_film_actor": (built.film_actor, ["FilmID"]),
+    dim_builders = {
+        "star_dim_date": lambda: built.date,
+        "star_dim_store": lambda: built.store,
+        "star_dim_store_rentals": lambda: built.store_rentals,
+        "star_dim_customer": lambda: built.customer,
+        "star_dim_film": lambda: built.film,
+        "star_dim_inventory": lambda: built.inventory,
+        "star_dim_actor": lambda: built.actor,
+        "star_dim_category": lambda: built.category,
+        "star_dim_film_actor": lambda: built.film_actor,
     }
-    for table, (df, ids) in dim_frames.items():
-        store.replace(check_before_write(df, table, ids), table)
+    versions = run_concurrently({
+        table: (lambda t=table, b=build: store.write_version(check_before_write(b(), t), t))
+        for table, build in dim_builders.items()
+    })
+    store.publish(ALL, replace=versions)
 
     # 3. Facts against the stored dimensions.
     stored = st.StarDims(
@@ -170,12 +183,15 @@ def build_star_schema(
         raise LookupMissError(f"fact_film_rentals: {unknown_store} payments name an unknown store")
 
     facts = {
-        "fact_store_revenue": (st.fact_store_revenue(revenue), ["StoreRevenueKey"]),
-        "fact_film_rentals": (st.fact_film_rentals(rentals), ["FilmRentalKey"]),
-        "fact_actor_category": (st.fact_actor_category(src.film, src.film_actor, stored), ["ActorCategoryKey"]),
+        "fact_store_revenue": lambda: st.fact_store_revenue(revenue),
+        "fact_film_rentals": lambda: st.fact_film_rentals(rentals),
+        "fact_actor_category": lambda: st.fact_actor_category(src.film, src.film_actor, stored),
     }
-    for table, (df, ids) in facts.items():
-        store.replace(check_before_write(df, table, ids), table)
+    versions = run_concurrently({
+        table: (lambda t=table, b=build: store.write_version(check_before_write(b(), t), t))
+        for table, build in facts.items()
+    })
+    store.publish(ALL, replace=versions)
     if n_missed:
         store.replace(missed, "rejects_store_revenue")
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.calendar import new_dates
 from ledgerloom.plans import warehouse as wh
+from ledgerloom.plans.star_load import run_concurrently
 from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
 
@@ -210,7 +211,11 @@ class Warehouse:
 
 
 def _load_source(source: str, src: Sources, store: TableStore) -> dict[str, str]:
-    """Build and write (unpublished) every table of one source; return versions."""
+    """Build and write (unpublished) every table of one source; return versions.
+
+    Tables are built in stages; the tables of one stage depend only on earlier
+    stages, so their jobs are submitted concurrently.
+    """
     spark = src.spark
     written: dict[str, str] = {}
     current = Warehouse(store)
@@ -222,48 +227,57 @@ def _load_source(source: str, src: Sources, store: TableStore) -> dict[str, str]
         # A table written earlier in this source's load, not yet published.
         return spark.read.schema(_schema_of(table)).parquet(written[table])
 
-    def write(table: str, df: DataFrame) -> None:
-        written[table] = store.write_version(df, table, source)
+    def dim(table: str, rows: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: wh.key_rows(rows(), table, stored=stored(table))
 
     if source == wh.SAKILA:
-        write("DimAddress", wh.key_rows(wh.rental_addresses(src.address), "DimAddress", stored=stored("DimAddress")))
-        write("DimStoreDept", wh.key_rows(wh.rental_stores(src.staff, staged("DimAddress")), "DimStoreDept",
-                                          stored=stored("DimStoreDept")))
-        write("DimEmployee", wh.key_rows(wh.rental_staff(src.staff, staged("DimAddress"), staged("DimStoreDept")),
-                                         "DimEmployee", stored=stored("DimEmployee")))
-        write("DimProduct", wh.key_rows(wh.rental_films(src.film), "DimProduct", stored=stored("DimProduct")))
-        write("DimCustomer", wh.key_rows(wh.rental_customers(src.renter, src.address, staged("DimAddress")),
-                                         "DimCustomer", stored=stored("DimCustomer")))
-        write("FactRental", wh.fact_rental(src.rental, src.payment, src.inventory, staged("DimCustomer"),
-                                           staged("DimEmployee"), staged("DimStoreDept"), staged("DimProduct")))
+        stages = [
+            {"DimAddress": dim("DimAddress", lambda: wh.rental_addresses(src.address)),
+             "DimProduct": dim("DimProduct", lambda: wh.rental_films(src.film))},
+            {"DimStoreDept": dim("DimStoreDept", lambda: wh.rental_stores(src.staff, staged("DimAddress"))),
+             "DimCustomer": dim("DimCustomer", lambda: wh.rental_customers(src.renter, src.address,
+                                                                          staged("DimAddress")))},
+            {"DimEmployee": dim("DimEmployee", lambda: wh.rental_staff(src.staff, staged("DimAddress"),
+                                                                      staged("DimStoreDept")))},
+            {"FactRental": lambda: wh.fact_rental(src.rental, src.payment, src.inventory, staged("DimCustomer"),
+                                                  staged("DimEmployee"), staged("DimStoreDept"),
+                                                  staged("DimProduct"))},
+        ]
     elif source == wh.NORTHWIND:
-        write("DimCategory", wh.key_rows(wh.trade_categories(src.product), "DimCategory",
-                                         stored=stored("DimCategory")))
-        write("DimSupplier", wh.key_rows(wh.trade_suppliers(src.product), "DimSupplier",
-                                         stored=stored("DimSupplier")))
-        write("DimProduct", wh.key_rows(wh.trade_products(src.product, staged("DimCategory"), staged("DimSupplier")),
-                                        "DimProduct", stored=stored("DimProduct")))
-        write("DimEmployee", wh.key_rows(wh.trade_employees(src.order_line), "DimEmployee",
-                                         stored=stored("DimEmployee")))
-        write("DimCustomer", wh.key_rows(wh.trade_customers(src.order_line), "DimCustomer",
-                                         stored=stored("DimCustomer")))
-        write("FactSales", wh.fact_sales(src.order_line, staged("DimCustomer"), staged("DimEmployee"),
-                                         staged("DimProduct")))
+        stages = [
+            {"DimCategory": dim("DimCategory", lambda: wh.trade_categories(src.product)),
+             "DimSupplier": dim("DimSupplier", lambda: wh.trade_suppliers(src.product)),
+             "DimEmployee": dim("DimEmployee", lambda: wh.trade_employees(src.order_line)),
+             "DimCustomer": dim("DimCustomer", lambda: wh.trade_customers(src.order_line))},
+            {"DimProduct": dim("DimProduct", lambda: wh.trade_products(src.product, staged("DimCategory"),
+                                                                      staged("DimSupplier")))},
+            {"FactSales": lambda: wh.fact_sales(src.order_line, staged("DimCustomer"), staged("DimEmployee"),
+                                                staged("DimProduct"))},
+        ]
     elif source == wh.EMPLOYEES:
-        write("DimDepartment", wh.key_rows(wh.hr_departments(src.hr_history), "DimDepartment",
-                                           stored=stored("DimDepartment")))
-        write("DimEmployee", wh.key_rows(wh.hr_employees(src.hr_employee), "DimEmployee",
-                                         stored=stored("DimEmployee")))
-        salary, rejected = wh.fact_salary(src.hr_history, staged("DimEmployee"))
-        write("FactSalary", salary)
-        written["RejectedSalary"] = store.write_version(rejected, "RejectedSalary", source)
-        write("FactEmployeeTitles", wh.fact_employee_titles(src.hr_history, staged("DimEmployee")))
-        write("FactDeptAssignment", wh.fact_dept_assignment(src.hr_history, staged("DimEmployee"),
-                                                            staged("DimDepartment")))
-        write("FactDeptManager", wh.fact_dept_manager(src.hr_history, staged("DimEmployee"),
-                                                      staged("DimDepartment")))
+        def salary() -> DataFrame:
+            loaded, rejected = wh.fact_salary(src.hr_history, staged("DimEmployee"))
+            written["RejectedSalary"] = store.write_version(rejected, "RejectedSalary", source)
+            return loaded
+
+        stages = [
+            {"DimDepartment": dim("DimDepartment", lambda: wh.hr_departments(src.hr_history)),
+             "DimEmployee": dim("DimEmployee", lambda: wh.hr_employees(src.hr_employee))},
+            {"FactSalary": salary,
+             "FactEmployeeTitles": lambda: wh.fact_employee_titles(src.hr_history, staged("DimEmployee")),
+             "FactDeptAssignment": lambda: wh.fact_dept_assignment(src.hr_history, staged("DimEmployee"),
+                                                                   staged("DimDepartment")),
+             "FactDeptManager": lambda: wh.fact_dept_manager(src.hr_history, staged("DimEmployee"),
+                                                             staged("DimDepartment"))},
+        ]
     else:
         raise ValueError(f"unknown source system {source!r}")
+
+    for stage in stages:
+        written.update(run_concurrently({
+            table: (lambda t=table, build=build: store.write_version(build(), t, source))
+            for table, build in stage.items()
+        }))
     return written
 
 

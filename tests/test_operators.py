@@ -84,3 +84,11 @@ def test_constraint_violations(spark):
     )
     got = sorted(tuple(r) for r in constraint_violations(rows, cons, ["customer_id"]).collect())
     assert got == [("foreign_key", 2), ("foreign_key", 3), ("length", 3), ("not_null", 2), ("primary_key", 1)]
+
+
+def test_summarize_constraints_one_pass(spark):
+    from ledgerloom.operators.constraints import summarize_constraints
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "x" * 60)], "k long, v string")
+    s = summarize_constraints(df, TableConstraints(primary_key=["k"], not_null=["v"], max_lengths={"v": 50}))
+    assert (s.rows, s.duplicate_keys, s.null_rows, s.over_length_rows, s.ok) == (4, 1, 1, 1, False)
