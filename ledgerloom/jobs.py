@@ -247,9 +247,26 @@ def load_warehouse(spark: SparkSession, source_dir: str, target: str | None = No
 
 # Marts.
 
-def _warehouse_views(spark: SparkSession, source_dir: str) -> dict[str, Callable[[], DataFrame]]:
+# Keyed dimensions each warehouse table needs, for concurrent prefetching.
+_NEEDS = {
+    "DimCustomer": ("dim_customer_renter", "dim_customer_trade"),
+    "DimAddress": ("dim_address",),
+    "DimProduct": ("dim_product_film", "dim_product_trade"),
+    "DimSupplier": ("dim_supplier_trade",),
+    "DimCategory": ("dim_category_trade",),
+    "DimEmployee": ("dim_employee_staff", "dim_employee_trade", "dim_employee_hr"),
+    "DimDate": (),
+    "FactSales": ("dim_customer_trade", "dim_employee_trade", "dim_product_trade"),
+    "FactSalary": ("dim_employee_hr",),
+    "FactRental": ("dim_customer_renter", "dim_employee_staff", "dim_store_dept", "dim_product_film"),
+}
+
+
+def _warehouse_views(spark: SparkSession, source_dir: str,
+                     names: set[str] | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Builders of the warehouse tables the rules read, by warehouse name."""
     w = _wh(spark, source_dir)
+    w.prefetch(*[d for n, deps in _NEEDS.items() if names is None or n in names for d in deps])
     return {
         "DimCustomer": lambda: w.dim_customer,
         "DimAddress": lambda: w.dim_address,
@@ -265,21 +282,21 @@ def _warehouse_views(spark: SparkSession, source_dir: str) -> dict[str, Callable
 
 
 def _warehouse_tables(spark: SparkSession, source_dir: str, names: set[str] | None = None) -> dict[str, DataFrame]:
-    views = _warehouse_views(spark, source_dir)
+    views = _warehouse_views(spark, source_dir, names)
     return {n: build() for n, build in views.items() if names is None or n in names}
 
 
 def _sales_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir)
+    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["DimProduct"])
     return marts.sales_monthly(w.fact_sales, w.dim_date, w.dim_product, mode)
 
 
 def _finance_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir)
+    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["FactSalary"])
     return marts.finance_monthly(w.fact_sales, w.fact_salary, w.dim_date, mode)
 
 
@@ -306,14 +323,14 @@ def finance_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir)
+    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["FactSalary"])
     return marts.finance_calendar(w.fact_sales, w.fact_salary, w.dim_date)
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir)
+    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["DimProduct"], *_NEEDS["FactSalary"])
     sales = marts.sales_monthly(w.fact_sales, w.dim_date, w.dim_product, "amount")
     finance = marts.finance_monthly(w.fact_sales, w.fact_salary, w.dim_date, "amount")
     return marts.mart_row_counts(sales, finance)

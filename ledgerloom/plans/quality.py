@@ -159,17 +159,23 @@ def rule_failures(spark: SparkSession, rule_sql: str) -> int:
     return int(row[0])
 
 
-def run_rules(spark: SparkSession, catalogue: DataFrame, run_id: int) -> DataFrame:
+def run_rules(spark: SparkSession, catalogue: DataFrame, run_id: int, max_parallel: int = 4) -> DataFrame:
     """Run every active rule; one result row per rule (errors give -1).
 
+    Rules are independent queries, so up to ``max_parallel`` run at once.
     Records_Checked and Records_Passed stay NULL.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     rules = active_rules(catalogue).select("Rule_ID", "Rule_Logic").orderBy("Rule_ID").collect()
-    rows = []
-    for r in rules:
+
+    def run(rule) -> tuple:
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        failed = rule_failures(spark, r["Rule_Logic"])
-        rows.append((int(run_id), int(r["Rule_ID"]), started, None, None, failed))
+        failed = rule_failures(spark, rule["Rule_Logic"])
+        return (int(run_id), int(rule["Rule_ID"]), started, None, None, failed)
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        rows = list(pool.map(run, rules))
     return spark.createDataFrame(rows, RESULTS_SCHEMA)
 
 

@@ -149,6 +149,24 @@ class BuiltWarehouse:
     def fact_dept_manager(self) -> DataFrame:
         return wh.fact_dept_manager(self.src.hr_history, self.dim_employee_hr, self.dim_department)
 
+    def prefetch(self, *names: str) -> BuiltWarehouse:
+        """Materialise the named tables, independent ones concurrently.
+
+        Names are taken in dependency stages so no table is computed twice.
+        """
+        order = [
+            {"dim_address", "dim_product_film", "dim_category_trade", "dim_supplier_trade", "dim_employee_trade",
+             "dim_customer_trade", "dim_department", "dim_employee_hr"},
+            {"dim_store_dept", "dim_customer_renter", "dim_product_trade"},
+            {"dim_employee_staff"},
+        ]
+        wanted = set(names)
+        for stage in order:
+            todo = {n: (lambda n=n: getattr(self, n)) for n in stage & wanted}
+            if todo:
+                run_concurrently(todo)
+        return self
+
     # Conformed views.
     @property
     def dim_customer(self) -> DataFrame:
