@@ -22,6 +22,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Independent tables of a load are built by concurrent jobs; FAIR
+    # scheduling lets them share executors instead of queueing.
+    "spark.scheduler.mode": "FAIR",
+    # Let AQE size post-shuffle partitions; start from many partitions on a
+    # cluster (spark.sql.shuffle.partitions) and it coalesces small ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
 }
 

@@ -147,6 +147,18 @@ class TableStore:
         """Publish an empty version (the table exists, with no rows)."""
         self.replace(self.spark.createDataFrame([], schema), table, partition)
 
+    def compact(self, table: str, partition: str = ALL, schema: StructType | None = None) -> None:
+        """Rewrite an appended table partition as one version and publish it.
+
+        Append-only tables (run ledgers, results, the date dimension) gain a
+        small version folder per run; compaction keeps reads to one listing.
+        """
+        paths = self.versions(table, partition)
+        if len(paths) <= 1:
+            return
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        self.replace(reader.parquet(*paths), table, partition)
+
     # Reading.
 
     def paths(self, table: str) -> list[str]:
