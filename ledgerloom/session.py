@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     # Let AQE size post-shuffle partitions; start from many partitions on a
     # cluster (spark.sql.shuffle.partitions) and it coalesces small ones.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Key assignment checkpoints its sorted input; let Spark remove those
+    # files once the checkpointed data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
