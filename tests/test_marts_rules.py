@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerloom.plans import marts, quality
 from ledgerloom.plans import warehouse as wh
@@ -164,4 +163,3 @@ def test_summary_fails_on_critical_failures(spark):
     s = quality.summarize_results(results, quality.rule_catalogue(spark)).first()
     assert (s["total_failed"], s["critical_failed"], s["status"]) == (9, 4, "Failed")
     assert s["notes"] == "ETL completed but 4 critical validation failures were detected."
-    assert F is not None
