@@ -423,7 +423,6 @@ def summarize_rule_results(spark: SparkSession, source_dir: str, run_id: int = 1
 def governed_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse at ``target``, then run one governed mart refresh."""
     from ledgerloom.plans.governance import governed_refresh
-    from ledgerloom.plans.warehouse_load import Warehouse
     from ledgerloom.plans.warehouse_load import load_warehouse as load
     from ledgerloom.session import work_path
     from ledgerloom.sources.storage import TableStore
