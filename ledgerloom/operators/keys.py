@@ -5,7 +5,9 @@ one task, and ``monotonically_increasing_id`` is neither dense nor stable.
 ``assign_keys`` instead
 
 1. range-partitions the rows on the ordering columns and sorts each partition
-   (a distributed sort: each task holds one key range),
+   (a distributed sort: each task holds one key range); the input is
+   persisted meanwhile, so the range sampler and the shuffle do not both
+   recompute its upstream joins,
 2. checkpoints that result to the shared checkpoint folder, so the partition
    boundaries and row order are fixed even if tasks are retried later,
 3. counts rows per partition - one small number per partition reaches the
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +46,11 @@ def assign_keys(df: DataFrame, key: str, order_by: str | Sequence[str], start: i
     """
     order = _as_list(order_by)
     checkpoint_dir(df.sparkSession)
-    frozen = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frozen = source.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     tagged = frozen.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MID))
     counts = dict(
         (r[_PART], r["n"]) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
