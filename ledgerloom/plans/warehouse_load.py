@@ -155,12 +155,21 @@ class BuiltWarehouse:
         Names are taken in dependency stages so no table is computed twice.
         """
         order = [
+            {"film_count", "staff_count", "renter_count", "trade_employee_count"},
             {"dim_address", "dim_product_film", "dim_category_trade", "dim_supplier_trade", "dim_employee_trade",
              "dim_customer_trade", "dim_department", "dim_employee_hr"},
             {"dim_store_dept", "dim_customer_renter", "dim_product_trade"},
             {"dim_employee_staff"},
         ]
         wanted = set(names)
+        counts_needed = {
+            "dim_product_trade": {"film_count"},
+            "dim_employee_trade": {"staff_count"},
+            "dim_customer_trade": {"renter_count"},
+            "dim_employee_hr": {"staff_count", "trade_employee_count"},
+        }
+        for n in list(wanted):
+            wanted |= counts_needed.get(n, set())
         for stage in order:
             todo = {n: (lambda n=n: getattr(self, n)) for n in stage & wanted}
             if todo:
