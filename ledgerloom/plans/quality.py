@@ -40,6 +40,17 @@ class Rule:
     severity: str
     logic: str
     is_active: int | None = 1
+    # For a rule that counts rows of one view matching a predicate, the view
+    # and predicate; rules sharing a view are then counted in one scan.
+    check_table: str | None = None
+    check_predicate: str | None = None
+
+
+def predicate_rule(rule_id: int, name: str, description: str, category: str, severity: str,
+                   table: str, predicate: str) -> Rule:
+    """A rule counting the rows of ``table`` where ``predicate`` holds."""
+    logic = f"SELECT count_if({predicate}) AS failed_count FROM {table}"
+    return Rule(rule_id, name, description, category, severity, logic, 1, table, predicate)
 
 
 RULES: list[Rule] = [
@@ -63,34 +74,30 @@ RULES: list[Rule] = [
          "LEFT JOIN (SELECT DISTINCT EmployeeKey AS k FROM DimEmployee) e ON f.EmployeeKey = e.k "
          "LEFT JOIN (SELECT DISTINCT DateKey AS k FROM DimDate) d ON f.OrderDateKey = d.k "
          "WHERE p.k IS NULL OR c.k IS NULL OR e.k IS NULL OR d.k IS NULL"),
-    Rule(5, "FactSales_Positive_Values", "Quantity, price and discount must not be negative",
-         "Business Logic", "Critical",
-         "SELECT count_if(Quantity < 0 OR UnitPrice < 0 OR Discount < 0) AS failed_count FROM FactSales"),
-    Rule(6, "FactSalary_Valid_DateRange", "A salary period must not start after it ends",
-         "Business Logic", "Critical",
-         "SELECT count_if(ValidFromDateKey > ValidToDateKey) AS failed_count FROM FactSalary"),
+    predicate_rule(5, "FactSales_Positive_Values", "Quantity, price and discount must not be negative",
+                   "Business Logic", "Critical", "FactSales", "Quantity < 0 OR UnitPrice < 0 OR Discount < 0"),
+    predicate_rule(6, "FactSalary_Valid_DateRange", "A salary period must not start after it ends",
+                   "Business Logic", "Critical", "FactSalary", "ValidFromDateKey > ValidToDateKey"),
     Rule(7, "Employee_Address_Exists", "Employees must reference an existing address",
          "Referential Integrity", "Critical",
          "SELECT count(*) AS failed_count FROM DimEmployee e "
          "LEFT ANTI JOIN DimAddress a ON e.AddressKey = a.AddressKey"),
-    Rule(8, "Customer_Email_Format", "Customer emails must look like an address",
-         "Format Validation", "Warning",
-         "SELECT count_if(Email IS NOT NULL AND NOT (lower(Email) LIKE '%@%.%')) AS failed_count FROM DimCustomer"),
+    predicate_rule(8, "Customer_Email_Format", "Customer emails must look like an address",
+                   "Format Validation", "Warning", "DimCustomer",
+                   "Email IS NOT NULL AND NOT (lower(Email) LIKE '%@%.%')"),
     Rule(9, "EmployeeKey_No_Duplicates", "Employee keys must be unique",
          "Uniqueness", "Critical",
          "SELECT count(*) AS failed_count FROM (SELECT EmployeeKey FROM DimEmployee "
          "WHERE EmployeeKey IS NOT NULL GROUP BY EmployeeKey HAVING count(*) > 1) d"),
-    Rule(10, "Customer_SourceSystem_Valid", "Customers must come from a known source system",
-         "Merger Logic", "Critical",
-         "SELECT count_if(SourceSystem IS NOT NULL AND upper(SourceSystem) NOT IN "
-         "('SAKILA', 'NORTHWIND', 'EMPLOYEES')) AS failed_count FROM DimCustomer"),
+    predicate_rule(10, "Customer_SourceSystem_Valid", "Customers must come from a known source system",
+                   "Merger Logic", "Critical", "DimCustomer",
+                   "SourceSystem IS NOT NULL AND upper(SourceSystem) NOT IN ('SAKILA', 'NORTHWIND', 'EMPLOYEES')"),
     Rule(11, "Product_Supplier_Source_Match", "A product and its supplier must come from the same source",
          "Merger Logic", "Warning",
          "SELECT count_if(upper(p.SourceSystem) <> upper(s.SourceSystem)) AS failed_count "
          "FROM DimProduct p JOIN DimSupplier s ON p.SupplierKey = s.SupplierKey"),
-    Rule(12, "FactRental_Valid_Dates", "A rental must not be dated after its return",
-         "Business Logic", "Warning",
-         "SELECT count_if(RentalDateKey > ReturnDateKey) AS failed_count FROM FactRental"),
+    predicate_rule(12, "FactRental_Valid_Dates", "A rental must not be dated after its return",
+                   "Business Logic", "Warning", "FactRental", "RentalDateKey > ReturnDateKey"),
 ]
 
 RULES_SCHEMA = StructType([
@@ -101,6 +108,8 @@ RULES_SCHEMA = StructType([
     StructField("Severity_Level", StringType()),
     StructField("Rule_Logic", StringType()),
     StructField("Is_Active", IntegerType()),
+    StructField("Check_Table", StringType()),
+    StructField("Check_Predicate", StringType()),
 ])
 
 RESULTS_SCHEMA = StructType([
@@ -120,8 +129,8 @@ RULE_VIEWS = (
 
 
 def rule_catalogue(spark: SparkSession, rules: list[Rule] | None = None) -> DataFrame:
-    rows = [(r.rule_id, r.name, r.description, r.category, r.severity, r.logic, r.is_active)
-            for r in (rules or RULES)]
+    rows = [(r.rule_id, r.name, r.description, r.category, r.severity, r.logic, r.is_active, r.check_table,
+             r.check_predicate) for r in (rules or RULES)]
     return spark.createDataFrame(rows, RULES_SCHEMA)
 
 
@@ -159,23 +168,54 @@ def rule_failures(spark: SparkSession, rule_sql: str) -> int:
     return int(row[0])
 
 
+def _fused_counts(spark: SparkSession, table: str, rules: list) -> dict[int, int]:
+    """Failure counts of several predicate rules over one view, one scan.
+
+    If the fused query fails (one predicate may name a missing column), each
+    rule runs alone so that only the faulty one records -1.
+    """
+    exprs = ", ".join(f"count_if({r['Check_Predicate']}) AS r{r['Rule_ID']}" for r in rules)
+    try:
+        row = spark.sql(as_query(f"SELECT {exprs} FROM {table}")).first()
+    except Exception:  # isolate the faulty rule
+        return {int(r["Rule_ID"]): rule_failures(spark, r["Rule_Logic"]) for r in rules}
+    return {int(r["Rule_ID"]): int(row[f"r{r['Rule_ID']}"] or 0) for r in rules}
+
+
 def run_rules(spark: SparkSession, catalogue: DataFrame, run_id: int, max_parallel: int = 4) -> DataFrame:
     """Run every active rule; one result row per rule (errors give -1).
 
-    Rules are independent queries, so up to ``max_parallel`` run at once.
-    Records_Checked and Records_Passed stay NULL.
+    Predicate rules over the same view are counted in one scan; the scans and
+    the other rules are independent queries, so up to ``max_parallel`` run at
+    once.  Records_Checked and Records_Passed stay NULL.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    rules = active_rules(catalogue).select("Rule_ID", "Rule_Logic").orderBy("Rule_ID").collect()
+    rules = active_rules(catalogue).orderBy("Rule_ID").collect()
+    by_table: dict[str, list] = {}
+    single = []
+    for r in rules:
+        if r["Check_Table"] and r["Check_Predicate"]:
+            by_table.setdefault(r["Check_Table"], []).append(r)
+        else:
+            single.append(r)
+
+    def now() -> dt.datetime:
+        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def run_single(rule) -> list[tuple]:
+        started = now()
+        return [(int(run_id), int(rule["Rule_ID"]), started, None, None, rule_failures(spark, rule["Rule_Logic"]))]
 
-    def run(rule) -> tuple:
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        failed = rule_failures(spark, rule["Rule_Logic"])
-        return (int(run_id), int(rule["Rule_ID"]), started, None, None, failed)
+    def run_group(table: str) -> list[tuple]:
+        started = now()
+        counts = _fused_counts(spark, table, by_table[table])
+        return [(int(run_id), rid, started, None, None, n) for rid, n in counts.items()]
 
+    tasks = [lambda r=r: run_single(r) for r in single] + [lambda t=t: run_group(t) for t in by_table]
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        rows = list(pool.map(run, rules))
+        rows = [row for batch in pool.map(lambda task: task(), tasks) for row in batch]
+    rows.sort(key=lambda row: row[1])
     return spark.createDataFrame(rows, RESULTS_SCHEMA)
 
 

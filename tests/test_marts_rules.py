@@ -163,3 +163,18 @@ def test_summary_fails_on_critical_failures(spark):
     s = quality.summarize_results(results, quality.rule_catalogue(spark)).first()
     assert (s["total_failed"], s["critical_failed"], s["status"]) == (9, 4, "Failed")
     assert s["notes"] == "ETL completed but 4 critical validation failures were detected."
+
+
+def test_predicate_rules_share_a_scan_and_isolate_errors(spark):
+    quality.register_views(_damaged_warehouse(spark))
+    rules = [
+        quality.predicate_rule(1, "email", "", "Format Validation", "Warning", "DimCustomer",
+                               "Email IS NOT NULL AND NOT (lower(Email) LIKE '%@%.%')"),
+        quality.predicate_rule(2, "source", "", "Merger Logic", "Critical", "DimCustomer",
+                               "SourceSystem IS NOT NULL AND upper(SourceSystem) NOT IN ('SAKILA')"),
+        quality.predicate_rule(3, "broken", "", "Merger Logic", "Critical", "DimCustomer", "NoSuchColumn > 0"),
+        quality.predicate_rule(4, "salary", "", "Business Logic", "Critical", "FactSalary",
+                               "ValidFromDateKey > ValidToDateKey"),
+    ]
+    results = quality.run_rules(spark, quality.rule_catalogue(spark, rules), run_id=3)
+    assert {r["Rule_ID"]: r["Records_Failed"] for r in results.collect()} == {1: 1, 2: 1, 3: -1, 4: 1}

@@ -132,3 +132,36 @@ def test_compaction_keeps_rows(spark, scratch):
     store.compact("Events")
     assert len(store.versions("Events", "ALL")) == 1
     assert rows(store.read("Events")) == [(0,), (1,), (2,)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookups_broadcast_small_dimensions(spark, sf0001):
+    plan = _plan(jobs.fact_rental(spark, sf0001))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_large_dimension_falls_back_to_shuffle_join(spark):
+    from ledgerloom.operators.lookups import BROADCAST_MAX_ROWS_CONF, lookup_key
+
+    fact = spark.range(200).select(F.col("id").alias("nk"))
+    dim = spark.range(100).select(F.col("id").alias("id"), (F.col("id") + 1000).alias("key"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "10")
+    try:
+        joined = lookup_key(fact, dim, "nk", "id", "key")
+        assert "BroadcastHashJoin" not in _plan(joined)
+        assert joined.filter("key IS NOT NULL").count() == 100
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_payments_cross_the_network_once(spark, sf0001):
+    from ledgerloom.plans.exploration import payments_per_rental
+
+    plan = _plan(payments_per_rental(Sources(spark, sf0001).payment))
+    assert plan.count("Exchange") == 1
