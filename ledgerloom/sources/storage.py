@@ -14,6 +14,10 @@ overwrites data in place:
   Creating a new file is atomic on HDFS and object stores alike, so a set of
   tables written together becomes visible together, or not at all.
 
+A ``TableStore`` instance reads each manifest once and keeps it until it
+publishes to that partition itself, so a job sees one consistent snapshot of
+the tables; open a new instance to see what other writers published since.
+
 Replacing one source's rows therefore rewrites only that source's data, an
 empty input still clears it, and a failed load leaves the previous manifest -
 and so the previous rows - in place.  Appends add a version folder to the
@@ -24,6 +28,7 @@ deletes only folders it created in the same run (an aborted write).
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -89,21 +94,33 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = _FS(spark)
+        self._manifests: dict[str, tuple[int, dict[str, list[str]]]] = {}
+        self._partitions: list[str] | None = None
+        self._lock = threading.Lock()
 
     # Manifests.
 
     def _manifest_dir(self, partition: str) -> str:
         return f"{self.root}/{MANIFESTS}/{partition}"
 
-    def _latest_manifest(self, partition: str) -> tuple[int, dict[str, list[str]]]:
+    def _read_latest_manifest(self, partition: str) -> tuple[int, dict[str, list[str]]]:
         names = sorted(n for n in self.fs.list_names(self._manifest_dir(partition)) if n.endswith(".json"))
         if not names:
             return 0, {}
         latest = names[-1]
         return int(latest.split(".")[0]), json.loads(self.fs.read_text(f"{self._manifest_dir(partition)}/{latest}"))
 
+    def _latest_manifest(self, partition: str) -> tuple[int, dict[str, list[str]]]:
+        with self._lock:
+            if partition not in self._manifests:
+                self._manifests[partition] = self._read_latest_manifest(partition)
+            return self._manifests[partition]
+
     def partitions(self) -> list[str]:
-        return sorted(self.fs.list_names(f"{self.root}/{MANIFESTS}"))
+        with self._lock:
+            if self._partitions is None:
+                self._partitions = sorted(self.fs.list_names(f"{self.root}/{MANIFESTS}"))
+            return list(self._partitions)
 
     def versions(self, table: str, partition: str) -> list[str]:
         return list(self._latest_manifest(partition)[1].get(table, []))
@@ -127,14 +144,24 @@ class TableStore:
         replace: Mapping[str, str] | None = None,
         append: Mapping[str, str] | None = None,
     ) -> None:
-        """Make written versions visible in one step for one partition."""
-        seq, manifest = self._latest_manifest(partition)
-        manifest = {k: list(v) for k, v in manifest.items()}
-        for table, path in (replace or {}).items():
-            manifest[table] = [path]
-        for table, path in (append or {}).items():
-            manifest.setdefault(table, []).append(path)
-        self.fs.create_text(f"{self._manifest_dir(partition)}/{seq + 1:012d}.json", json.dumps(manifest, indent=1))
+        """Make written versions visible in one step for one partition.
+
+        Builds on the partition's latest manifest on storage; if another
+        writer published in between, creating the same next manifest fails
+        instead of overwriting theirs.
+        """
+        with self._lock:
+            seq, manifest = self._read_latest_manifest(partition)
+            manifest = {k: list(v) for k, v in manifest.items()}
+            for table, path in (replace or {}).items():
+                manifest[table] = [path]
+            for table, path in (append or {}).items():
+                manifest.setdefault(table, []).append(path)
+            self.fs.create_text(f"{self._manifest_dir(partition)}/{seq + 1:012d}.json",
+                                json.dumps(manifest, indent=1))
+            self._manifests[partition] = (seq + 1, manifest)
+            if self._partitions is not None and partition not in self._partitions:
+                self._partitions = sorted([*self._partitions, partition])
 
     def replace(self, df: DataFrame, table: str, partition: str = ALL) -> None:
         """Replace the rows of one partition of ``table`` (all of it for ALL)."""
