@@ -167,6 +167,13 @@ class TableStore:
         """Replace the rows of one partition of ``table`` (all of it for ALL)."""
         self.publish(partition, replace={table: self.write_version(df, table, partition)})
 
+    def refresh(self, df: DataFrame, table: str, partition: str = ALL) -> tuple[int, int]:
+        """Replace a table partition and report its row counts (before, after)."""
+        versions = self.versions(table, partition)
+        before = self.spark.read.parquet(*versions).count() if versions else 0
+        self.replace(df, table, partition)
+        return before, self.spark.read.parquet(*self.versions(table, partition)).count()
+
     def append(self, df: DataFrame, table: str, partition: str = ALL) -> None:
         self.publish(partition, append={table: self.write_version(df, table, partition)})
 

@@ -165,3 +165,9 @@ def test_payments_cross_the_network_once(spark, sf0001):
 
     plan = _plan(payments_per_rental(Sources(spark, sf0001).payment))
     assert plan.count("Exchange") == 1
+
+
+def test_refresh_reports_counts(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert store.refresh(spark.range(5), "T") == (0, 5)
+    assert store.refresh(spark.range(2), "T") == (5, 2)
