@@ -1,4 +1,4 @@
-"""Every query with a plain-SQL statement matches it (DuckDB over the same tables)."""
+"""Every query with a plain-SQL statement of its result matches it (DuckDB over the same tables)."""
 
 import duckdb
 import pytest
@@ -96,7 +96,7 @@ def small_duck(sf0001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf0001, small_duck, name):
+def test_query_matches_its_sql_statement(spark, sf0001, small_duck, name):
     got = rows(getattr(jobs, name)(spark, sf0001))
     assert got == sql_rows(small_duck, CASES[name])
 
