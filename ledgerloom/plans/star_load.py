@@ -169,31 +169,46 @@ def build_star_schema(
         category=store.read("star_dim_category"),
         film_actor=store.read("star_dim_film_actor"),
     )
-    revenue = st.store_revenue_resolved(src.payment, src.staff, stored).checkpoint(eager=True)
-    missed = revenue.filter(
-        F.col("DateKey").isNull() | F.col("StoreKey").isNull() | F.col("CustomerKey").isNull()
-    )
-    n_missed = missed.count()
-    if n_missed and on_lookup_miss == "raise":
-        raise LookupMissError(f"fact_store_revenue: {n_missed} payments miss a store, customer or date")
-
-    rentals = st.film_rentals_resolved(src.payment, src.rental, src.inventory, stored).checkpoint(eager=True)
-    unknown_store = rentals.filter(F.col("StoreKey").isNull()).count()
-    if unknown_store:
-        raise LookupMissError(f"fact_film_rentals: {unknown_store} payments name an unknown store")
-
-    facts = {
-        "fact_store_revenue": lambda: st.fact_store_revenue(revenue),
-        "fact_film_rentals": lambda: st.fact_film_rentals(rentals),
-        "fact_actor_category": lambda: st.fact_actor_category(src.film, src.film_actor, stored),
-    }
+    # Each fact resolves its keys, checks its strict lookups, numbers and
+    # checks its rows and writes an unpublished version; the three run
+    # concurrently and are published together, and a failed check publishes
+    # none of them.
+    missed_count: dict[str, int] = {}
+
+    def store_revenue() -> str:
+        revenue = st.store_revenue_resolved(src.payment, src.staff, stored).checkpoint(eager=True)
+        missed = revenue.filter(
+            F.col("DateKey").isNull() | F.col("StoreKey").isNull() | F.col("CustomerKey").isNull()
+        )
+        n_missed = missed.count()
+        missed_count["fact_store_revenue"] = n_missed
+        if n_missed and on_lookup_miss == "raise":
+            raise LookupMissError(f"fact_store_revenue: {n_missed} payments miss a store, customer or date")
+        if n_missed:
+            rejects["rejects_store_revenue"] = store.write_version(missed, "rejects_store_revenue")
+        fact = st.fact_store_revenue(revenue)
+        return store.write_version(check_before_write(fact, "fact_store_revenue"), "fact_store_revenue")
+
+    def film_rentals() -> str:
+        rentals = st.film_rentals_resolved(src.payment, src.rental, src.inventory, stored).checkpoint(eager=True)
+        unknown_store = rentals.filter(F.col("StoreKey").isNull()).count()
+        if unknown_store:
+            raise LookupMissError(f"fact_film_rentals: {unknown_store} payments name an unknown store")
+        fact = st.fact_film_rentals(rentals)
+        return store.write_version(check_before_write(fact, "fact_film_rentals"), "fact_film_rentals")
+
+    def actor_category() -> str:
+        fact = st.fact_actor_category(src.film, src.film_actor, stored)
+        return store.write_version(check_before_write(fact, "fact_actor_category"), "fact_actor_category")
+
+    rejects: dict[str, str] = {}
     versions = run_concurrently({
-        table: (lambda t=table, b=build: store.write_version(check_before_write(b(), t), t))
-        for table, build in facts.items()
+        "fact_store_revenue": store_revenue,
+        "fact_film_rentals": film_rentals,
+        "fact_actor_category": actor_category,
     })
-    store.publish(ALL, replace=versions)
-    if n_missed:
-        store.replace(missed, "rejects_store_revenue")
+    store.publish(ALL, replace={**versions, **rejects})
+    n_missed = missed_count.get("fact_store_revenue", 0)
 
     # 4. Rows per table, from the stored tables.
     counts = None
