@@ -4,8 +4,8 @@ Three miss policies: keep the row with a NULL key (``lookup_key``), drop it
 (``lookup_or_drop``) or fail the load (``require_found``).  Every lookup is a
 single equi-join against a two-column (natural key, surrogate key) side.
 
-The side is broadcast only after a size check: a bounded count
-(``limit(n + 1).count()``) proves it holds at most
+The side is broadcast only after a size check: its row count (one partial
+count per partition, so nothing large moves) proves it holds at most
 ``ledgerloom.lookup.broadcastMaxRows`` rows (default 1,000,000, roughly
 50 MB of hashed keys).  Then the fact is never shuffled for the lookup, and a
 hot key (one customer holding a tenth of all rentals) costs nothing extra.
@@ -32,13 +32,13 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when a bounded count proves it has at most
-    ``max_rows`` rows (session setting by default); ``df`` unchanged otherwise."""
+    """``broadcast(df)`` when its row count proves it has at most ``max_rows``
+    rows (session setting by default); ``df`` unchanged otherwise."""
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
     if max_rows <= 0:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
