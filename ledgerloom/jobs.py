@@ -21,55 +21,67 @@ from ledgerloom.sources.tables import Sources
 # Exploratory queries.
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct rental customers."""
     return ex.total_customers(Sources(spark, source_dir).renter)
 
 
 def total_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct films in the catalogue."""
     return ex.total_films(Sources(spark, source_dir).film)
 
 
 def films_per_actor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct films credited to each actor, highest first."""
     return ex.films_per_actor(Sources(spark, source_dir).film_actor)
 
 
 def customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rental customers per country of their address, highest first."""
     s = Sources(spark, source_dir)
     return ex.customers_per_country(s.renter, s.address)
 
 
 def store_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store with its address, district, city and country."""
     s = Sources(spark, source_dir)
     return ex.store_locations(s.staff, s.address)
 
 
 def sales_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments per store that owns the rented copy, highest first."""
     s = Sources(spark, source_dir)
     return ex.sales_per_store(s.payment, s.rental, s.inventory, s.staff)
 
 
 def rental_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last rental times."""
     return ex.rental_period(Sources(spark, source_dir).rental)
 
 
 def rentals_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct rentals per calendar month, in date order."""
     return ex.rentals_per_month(Sources(spark, source_dir).rental)
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact sum of all distinct payments."""
     return ex.total_revenue(Sources(spark, source_dir).payment)
 
 
 def revenue_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments per film category (a film in two categories counts in both)."""
     s = Sources(spark, source_dir)
     return ex.revenue_per_category(s.payment, s.rental, s.inventory, s.film)
 
 
 def actor_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films per actor name and category; namesakes merge."""
     s = Sources(spark, source_dir)
     return ex.actor_category_counts(s.film_actor, s.film)
 
 
 def approx_renters_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct renters per rental month (HyperLogLog++, 1% RSD)."""
     return ex.approx_renters_per_month(Sources(spark, source_dir).rental)
 
 
@@ -82,55 +94,67 @@ def _star_dims(spark: SparkSession, source_dir: str):
 
 
 def star_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star date dimension: payment dates plus the bridge date."""
     return st.star_dim_date(Sources(spark, source_dir).payment)
 
 
 def star_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star store dimension with address, city and country."""
     s = Sources(spark, source_dir)
     return st.star_dim_store(s.staff, s.address)
 
 
 def star_dim_store_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Second store dimension (city and country) for the film-rental fact."""
     s = Sources(spark, source_dir)
     return st.star_dim_store_rentals(s.staff, s.address)
 
 
 def star_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star customer dimension from each renter's latest version."""
     return st.star_dim_customer(Sources(spark, source_dir).renter)
 
 
 def star_dim_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star film dimension with title, year and rating."""
     return st.star_dim_film(Sources(spark, source_dir).film)
 
 
 def star_dim_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory dimension keeping each copy's film and store ids."""
     return st.star_dim_inventory(Sources(spark, source_dir).inventory)
 
 
 def star_dim_actor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actor dimension from film credits."""
     return st.star_dim_actor(Sources(spark, source_dir).film_actor)
 
 
 def star_dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category dimension from the category names films list."""
     return st.star_dim_category(Sources(spark, source_dir).film)
 
 
 def star_dim_film_actor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Second film dimension (no rating) for the actor-category fact."""
     return st.star_dim_film_actor(Sources(spark, source_dir).film)
 
 
 def fact_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store revenue fact: payments whose store, customer and date resolve."""
     s = Sources(spark, source_dir)
     return st.fact_store_revenue(st.store_revenue_resolved(s.payment, s.staff, _star_dims(spark, source_dir)))
 
 
 def fact_film_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Film rentals fact: one row per payment reaching a rental, copy and film."""
     s = Sources(spark, source_dir)
     resolved = st.film_rentals_resolved(s.payment, s.rental, s.inventory, _star_dims(spark, source_dir))
     return st.fact_film_rentals(resolved)
 
 
 def fact_actor_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Factless actor-category bridge: every category and actor pair per film."""
     s = Sources(spark, source_dir)
     return st.fact_actor_category(s.film, s.film_actor, _star_dims(spark, source_dir))
 
@@ -154,82 +178,102 @@ def _wh(spark: SparkSession, source_dir: str):
 
 
 def dim_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse address rows loaded from the rental source."""
     return _wh(spark, source_dir).dim_address
 
 
 def dim_store_dept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rental stores as organisation units."""
     return _wh(spark, source_dir).dim_store_dept
 
 
 def dim_employee_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rental staff rows of the conformed employee dimension."""
     return _wh(spark, source_dir).dim_employee_staff
 
 
 def dim_product_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films as products of type FILM."""
     return _wh(spark, source_dir).dim_product_film
 
 
 def dim_customer_renter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renters as private (B2C) customers."""
     return _wh(spark, source_dir).dim_customer_renter
 
 
 def fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One warehouse row per rental with its payments' total."""
     return _wh(spark, source_dir).fact_rental
 
 
 def dim_category_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade product categories."""
     return _wh(spark, source_dir).dim_category_trade
 
 
 def dim_supplier_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade suppliers with their inline address and phone."""
     return _wh(spark, source_dir).dim_supplier_trade
 
 
 def dim_product_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade products with category and supplier keys, price and flag."""
     return _wh(spark, source_dir).dim_product_trade
 
 
 def dim_employee_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade employees of the conformed employee dimension."""
     return _wh(spark, source_dir).dim_employee_trade
 
 
 def dim_customer_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade customers as business (B2B) customers."""
     return _wh(spark, source_dir).dim_customer_trade
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One sales fact row per distinct trade order line with a header."""
     return _wh(spark, source_dir).fact_sales
 
 
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR departments."""
     return _wh(spark, source_dir).dim_department
 
 
 def dim_employee_hr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR employees, valid from their hire date."""
     return _wh(spark, source_dir).dim_employee_hr
 
 
 def fact_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR salary periods of known employees with an amount."""
     return _wh(spark, source_dir).fact_salary
 
 
 def fact_employee_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR title periods of known employees."""
     return _wh(spark, source_dir).fact_employee_titles
 
 
 def fact_dept_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR department assignments of known employees and departments."""
     return _wh(spark, source_dir).fact_dept_assignment
 
 
 def fact_dept_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR department manager periods of known employees and departments."""
     return _wh(spark, source_dir).fact_dept_manager
 
 
 def dim_date_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse date dimension of every date key the loads write."""
     return _wh(spark, source_dir).dim_date
 
 
 def normalize_hr_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR employees with text birth and hire dates read as dates."""
     from ledgerloom.plans.warehouse import normalize_hr_dates as normalize
 
     return normalize(Sources(spark, source_dir).hr_employee)
@@ -301,26 +345,32 @@ def _finance_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
 
 
 def sales_monthly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales mart, revenue net of fractional discounts."""
     return _sales_mart(spark, source_dir, "rate")
 
 
 def sales_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales mart, discount taken as an amount per line."""
     return _sales_mart(spark, source_dir, "amount")
 
 
 def sales_monthly_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales mart, gross revenue."""
     return _sales_mart(spark, source_dir, "gross")
 
 
 def finance_monthly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, payroll and profit (fractional discounts)."""
     return _finance_mart(spark, source_dir, "rate")
 
 
 def finance_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, payroll and profit (amount discounts)."""
     return _finance_mart(spark, source_dir, "amount")
 
 
 def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zero-filled monthly gross revenue and payroll over the date dimension."""
     from ledgerloom.plans import marts
 
     w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["FactSalary"])
@@ -328,6 +378,7 @@ def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the two governed marts and their total."""
     from ledgerloom.plans import marts
 
     w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["DimProduct"], *_NEEDS["FactSalary"])
@@ -337,6 +388,7 @@ def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First ten rows of the monthly sales mart."""
     from ledgerloom.plans import marts
 
     return marts.mart_preview(sales_monthly_rate(spark, source_dir))
@@ -353,50 +405,62 @@ def _rule(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def rule_customer_address_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Customer_Address_Exists")
 
 
 def rule_product_supplier_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Product_Supplier_Exists")
 
 
 def rule_product_category_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Product_Category_Exists")
 
 
 def rule_factsales_dimension_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "FactSales_Dimension_Integrity")
 
 
 def rule_factsales_positive_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "FactSales_Positive_Values")
 
 
 def rule_factsalary_valid_daterange(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "FactSalary_Valid_DateRange")
 
 
 def rule_employee_address_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Employee_Address_Exists")
 
 
 def rule_customer_email_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Customer_Email_Format")
 
 
 def rule_employeekey_no_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "EmployeeKey_No_Duplicates")
 
 
 def rule_customer_sourcesystem_valid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Customer_SourceSystem_Valid")
 
 
 def rule_product_supplier_source_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "Product_Supplier_Source_Match")
 
 
 def rule_factrental_valid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of one quality rule over the warehouse."""
     return _rule(spark, source_dir, "FactRental_Valid_Dates")
 
 
@@ -414,6 +478,7 @@ def run_quality_rules(spark: SparkSession, source_dir: str, run_id: int = 1, tar
 
 
 def summarize_rule_results(spark: SparkSession, source_dir: str, run_id: int = 1) -> DataFrame:
+    """Totals, status and note of one run's rule results."""
     from ledgerloom.plans import quality
 
     catalogue = quality.rule_catalogue(spark)
@@ -474,24 +539,28 @@ def quarantine_incomplete_rentals(spark: SparkSession, source_dir: str, target:
 
 
 def latest_renter_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each renter's most recently updated row."""
     from ledgerloom.plans.staging import latest_renter_version as latest
 
     return latest(Sources(spark, source_dir).renter)
 
 
 def renter_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense surrogate keys for renter ids on a first load."""
     from ledgerloom.plans.staging import renter_surrogate_keys as keys
 
     return keys(Sources(spark, source_dir).renter)
 
 
 def continue_renter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renter keys on a reload: stored keys kept, new ids numbered after them."""
     from ledgerloom.plans.staging import continue_renter_keys as keys
 
     return keys(Sources(spark, source_dir).renter)
 
 
 def renter_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key, NOT NULL, length and foreign-key violation of renters."""
     from ledgerloom.plans.staging import renter_constraint_violations as violations
 
     s = Sources(spark, source_dir)
@@ -499,6 +568,7 @@ def renter_constraint_violations(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def capped_hr_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """At most 1,000 HR employees, lowest employee numbers first."""
     from ledgerloom.plans.staging import capped_extract
 
     return capped_extract(Sources(spark, source_dir).hr_employee, "emp_no", 1000)
