@@ -24,14 +24,14 @@ WAREHOUSE_DATE_COLUMNS = [
 def distinct_dates(frames: Iterable[tuple[DataFrame, str | Column]]) -> DataFrame:
     """Distinct non-NULL calendar dates (as ``FullDate``) of several columns.
 
-    Each input is projected to one date column and de-duplicated map-side
-    before the union is de-duplicated, so only distinct dates per task cross
-    the shuffle.
+    Each input is projected to one date column and the union is de-duplicated
+    once: the partial aggregate runs inside every partition of every input,
+    so only each task's distinct dates cross the single shuffle.
     """
     out = None
     for df, c in frames:
         col = F.col(c) if isinstance(c, str) else c
-        d = df.select(F.to_date(col).alias("FullDate")).filter(F.col("FullDate").isNotNull()).distinct()
+        d = df.select(F.to_date(col).alias("FullDate")).filter(F.col("FullDate").isNotNull())
         out = d if out is None else out.unionByName(d)
     if out is None:
         raise ValueError("no date columns given")
