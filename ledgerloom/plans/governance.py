@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerloom.parallel import run_concurrently
 from ledgerloom.plans import marts, quality
-from ledgerloom.sources.storage import TableStore
+from ledgerloom.sources.storage import ALL, TableStore
 
 JOB_NAME = "DataMart_ETL_With_Governance"
 
@@ -96,10 +97,16 @@ def governed_refresh(
     ledger = RunLedger(store)
     run_id, started = ledger.open()
     try:
-        sales = marts.sales_monthly(tables["FactSales"], tables["DimDate"], tables["DimProduct"], mode)
-        finance = marts.finance_monthly(tables["FactSales"], tables["FactSalary"], tables["DimDate"], mode)
-        store.replace(sales, "FactSalesMonthly")
-        store.replace(finance, "FactFinanceMonthly")
+        # The two marts are independent: built concurrently, published together.
+        versions = run_concurrently({
+            "FactSalesMonthly": lambda: store.write_version(
+                marts.sales_monthly(tables["FactSales"], tables["DimDate"], tables["DimProduct"], mode),
+                "FactSalesMonthly"),
+            "FactFinanceMonthly": lambda: store.write_version(
+                marts.finance_monthly(tables["FactSales"], tables["FactSalary"], tables["DimDate"], mode),
+                "FactFinanceMonthly"),
+        })
+        store.publish(ALL, replace=versions)
         counts = marts.mart_row_counts(store.read("FactSalesMonthly"), store.read("FactFinanceMonthly"))
         processed = int(counts.filter(F.col("mart") == "total").first()["row_count"])
 

@@ -15,32 +15,20 @@ natural keys, and every table is fully replaced.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import cached_property
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import summarize_constraints
 from ledgerloom.operators.lookups import LookupMissError
+from ledgerloom.parallel import run_concurrently
 from ledgerloom.plans import stars as st
 from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
 
 log = logging.getLogger(__name__)
-T = TypeVar("T")
-
-
-def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 4) -> dict[str, T]:
-    """Run independent driver-side steps (each submitting Spark jobs) in
-    parallel threads; the first failure is raised after all have finished."""
-    with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        wait(futures.values())
-    return {name: f.result() for name, f in futures.items()}
 
 
 class ConstraintError(ValueError):

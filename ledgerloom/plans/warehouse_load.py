@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.calendar import new_dates
+from ledgerloom.parallel import run_concurrently
 from ledgerloom.plans import warehouse as wh
-from ledgerloom.plans.star_load import run_concurrently
 from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
 

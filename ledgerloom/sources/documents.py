@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, DecimalType, StructType
 
+from ledgerloom.parallel import run_concurrently
 from ledgerloom.sources.tables import SOURCE_SCHEMAS, scan_table
 
 # Timestamps keep full microsecond precision in documents.
@@ -82,15 +83,16 @@ def replicate(
     A table that fails is reported as ``failed`` and does not stop the rest.
     """
     skipped = {s.lower() for s in skip}
-    reports: list[StageReport] = []
-    for name in tables if tables is not None else SOURCE_SCHEMAS:
-        if name.lower() in skipped:
-            continue
+    names = [n for n in (tables if tables is not None else SOURCE_SCHEMAS) if n.lower() not in skipped]
+
+    def copy(name: str) -> StageReport:
         collection = name.lower()
         try:
             docs = to_documents(scan_table(spark, source_dir, name), (midnight_dates or {}).get(name, False))
-            n = write_documents(docs, f"{target_dir.rstrip('/')}/{collection}")
-            reports.append(StageReport(collection, n, "ok"))
+            return StageReport(collection, write_documents(docs, f"{target_dir.rstrip('/')}/{collection}"), "ok")
         except Exception as exc:  # a failed table is reported, the others still run
-            reports.append(StageReport(collection, None, "failed", str(exc)[:500]))
-    return reports
+            return StageReport(collection, None, "failed", str(exc)[:500])
+
+    # The copies are independent jobs; they run concurrently.
+    done = run_concurrently({n: (lambda n=n: copy(n)) for n in names})
+    return [done[n] for n in names]
