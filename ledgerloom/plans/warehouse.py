@@ -143,6 +143,22 @@ def conform(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> Da
     return df.select(*cols, *[F.col(k) for k in keep])
 
 
+def merge_sources(frames: list[DataFrame], schema: StructType) -> DataFrame:
+    """Stack several sources' rows of one conformed table.
+
+    Each frame is conformed to ``schema`` (absent columns NULL, types cast)
+    and the frames are unioned by name; no entity matching is attempted, so a
+    person known to two sources stays two rows.
+    """
+    out = None
+    for f in frames:
+        c = conform(f, schema)
+        out = c if out is None else out.unionByName(c)
+    if out is None:
+        raise ValueError("no frames to merge")
+    return out
+
+
 def key_rows(rows: DataFrame, table: str, start: int = 0, stored: DataFrame | None = None) -> DataFrame:
     """Number unkeyed dimension rows (with ``_order``) and conform them.
 

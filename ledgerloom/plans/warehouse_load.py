@@ -179,15 +179,16 @@ class BuiltWarehouse:
     # Conformed views.
     @property
     def dim_customer(self) -> DataFrame:
-        return self.dim_customer_renter.unionByName(self.dim_customer_trade)
+        return wh.merge_sources([self.dim_customer_renter, self.dim_customer_trade], wh.DIM_CUSTOMER)
 
     @property
     def dim_employee(self) -> DataFrame:
-        return self.dim_employee_staff.unionByName(self.dim_employee_trade).unionByName(self.dim_employee_hr)
+        return wh.merge_sources([self.dim_employee_staff, self.dim_employee_trade, self.dim_employee_hr],
+                                wh.DIM_EMPLOYEE)
 
     @property
     def dim_product(self) -> DataFrame:
-        return self.dim_product_film.unionByName(self.dim_product_trade)
+        return wh.merge_sources([self.dim_product_film, self.dim_product_trade], wh.DIM_PRODUCT)
 
     @cached_property
     def dim_date(self) -> DataFrame:
