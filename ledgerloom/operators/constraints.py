@@ -40,7 +40,7 @@ def constraint_violations(df: DataFrame, constraints: TableConstraints, report_b
     if constraints.primary_key:
         pk = list(constraints.primary_key)
         dup = rows.groupBy(*pk).count().filter(F.col("count") > 1).select(*pk)
-        parts.append(dup.join(rows.select(*set(pk + ids)), pk).select(F.lit("primary_key").alias("check_name"), *ids))
+        parts.append(dup.join(rows.select(*dict.fromkeys(pk + ids)), pk).select(F.lit("primary_key").alias("check_name"), *ids))
     if constraints.not_null:
         cond = None
         for c in constraints.not_null:
