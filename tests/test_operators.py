@@ -92,3 +92,22 @@ def test_summarize_constraints_one_pass(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "x" * 60)], "k long, v string")
     s = summarize_constraints(df, TableConstraints(primary_key=["k"], not_null=["v"], max_lengths={"v": 50}))
     assert (s.rows, s.duplicate_keys, s.null_rows, s.over_length_rows, s.ok) == (4, 1, 1, 1, False)
+
+
+def test_assign_keys_over_many_partitions_matches_row_number(spark, sf001, duck):
+    from ledgerloom.sources.tables import scan_table
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                             "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ids = scan_table(spark, sf001, "payment").select("payment_id").distinct()
+        got = sorted(tuple(r) for r in assign_keys(ids, "k", "payment_id").collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    expected = duck.execute(
+        "SELECT row_number() OVER (ORDER BY payment_id), payment_id FROM (SELECT DISTINCT payment_id FROM payment)"
+    ).fetchall()
+    assert got == sorted(expected)
