@@ -12,8 +12,7 @@ one task, and ``monotonically_increasing_id`` is neither dense nor stable.
    boundaries and row order are fixed even if tasks are retried later,
 3. counts rows per partition - one small number per partition reaches the
    driver, never the rows - and turns the counts into running offsets,
-4. numbers each row as ``start + offset(partition) + position in partition``,
-   joining a broadcast (partition, offset) table with one row per partition.
+4. numbers each row as ``start + offset(partition) + position in partition``.
 
 The result equals ``row_number() over (order by cols)`` (+ ``start``) for any
 split of the input, provided the ordering columns are unique per row.
@@ -57,18 +56,17 @@ def assign_keys(df: DataFrame, key: str, order_by: str | Sequence[str], start: i
         (r[_PART], r["n"]) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
     )
     offsets, running = [], int(start)
-    for p in sorted(counts):
-        offsets.append((p, running))
-        running += counts[p]
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(p, 0)
     if not offsets:
         return frozen.select(F.lit(None).cast("long").alias(key), *[c for c in df.columns if c != key])
-    # One row per partition: a table whose size is bounded by the partition
-    # count, broadcast to every task.
-    offset_table = df.sparkSession.createDataFrame(offsets, f"{_PART} int, _ll_offset long")
+    # One offset per partition.  Constant folding turns the array into a
+    # single literal value, so the lookup stays one expression however many
+    # partitions there are.
+    offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
     position = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)
-    numbered = tagged.join(F.broadcast(offset_table), _PART).withColumn(
-        key, (F.col("_ll_offset") + position + 1).cast("long")
-    )
+    numbered = tagged.withColumn(key, (offset_of + position + 1).cast("long"))
     return numbered.select(key, *[c for c in df.columns if c != key])
 
 
