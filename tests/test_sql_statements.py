@@ -106,3 +106,35 @@ def test_approx_renters_within_five_percent(spark, sf001, duck):
     exact = {(y, m): n for y, m, n in duck.execute(ex.EXACT_RENTERS_PER_MONTH_SQL).fetchall()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+ODD_CASES = [
+    "customers_per_country", "sales_per_store", "revenue_per_category", "actor_category_counts",
+    "films_per_actor", "rentals_per_month", "total_revenue", "latest_renter_version",
+    "renter_constraint_violations", "quarantine_incomplete_rentals", "normalize_hr_dates", "star_dim_customer",
+    "fact_store_revenue", "fact_actor_category", "dim_customer_renter", "fact_rental", "dim_customer_trade",
+    "dim_employee_trade", "fact_sales", "dim_department", "fact_salary", "fact_dept_manager",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_on_rows_with_nulls_and_repeats(spark, odd_dir, odd_duck, name):
+    assert rows(getattr(jobs, name)(spark, odd_dir)) == sql_rows(odd_duck, CASES[name])
