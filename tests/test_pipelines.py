@@ -171,3 +171,15 @@ def test_refresh_reports_counts(spark, scratch):
     store = TableStore(spark, scratch)
     assert store.refresh(spark.range(5), "T") == (0, 5)
     assert store.refresh(spark.range(2), "T") == (5, 2)
+
+
+def test_strict_star_rebuild_publishes_no_fact(spark, sf0001, scratch):
+    from ledgerloom.operators.lookups import LookupMissError
+    from ledgerloom.plans.stars import STAR_FACTS
+
+    store = TableStore(spark, scratch)
+    with pytest.raises(LookupMissError, match="payments miss"):
+        build_star_schema(spark, Sources(spark, sf0001), store, on_lookup_miss="raise")
+    fresh = TableStore(spark, scratch)
+    assert not any(fresh.exists(t) for t in STAR_FACTS)
+    assert fresh.exists("star_dim_customer")
