@@ -16,6 +16,12 @@ stopped job resumes where it left off with no row lost or doubled.
 
 Key state grows with distinct ids; on a cluster, configure the RocksDB state
 store provider so it lives on local disk with checkpoints on shared storage.
+When copies are known to arrive within a horizon of the original, pass
+``dedupe_within`` (e.g. ``"30 days"``): de-duplication then keys on a
+watermark over the arrival time ``last_update`` and forgets ids older than
+the horizon, bounding the state.  Late *events* (an old ``rental_date`` or
+``payment_date`` arriving now) are unaffected, because the watermark follows
+arrival, not event time; only a copy arriving after the horizon would pass.
 """
 
 from __future__ import annotations
@@ -44,6 +50,17 @@ def arrival_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_
     return reader.parquet(landing_dir)
 
 
+def deduplicate(stream: DataFrame, key: str, dedupe_within: str | None = None) -> DataFrame:
+    """Drop repeated ``key`` values: exactly (unbounded state) or, with a
+    horizon, within a watermark on the arrival time ``last_update``."""
+    if dedupe_within is None:
+        return stream.dropDuplicates([key])
+    # Watermarks need a zoned timestamp; arrival order is all that matters.
+    arrived = stream.withColumn("_ll_arrival", F.col("last_update").cast("timestamp"))
+    kept = arrived.withWatermark("_ll_arrival", dedupe_within).dropDuplicatesWithinWatermark([key])
+    return kept.drop("_ll_arrival")
+
+
 def ingest_rentals(
     spark: SparkSession,
     landing_dir: str,
@@ -52,9 +69,11 @@ def ingest_rentals(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Start the deduplicating rental ingest; returns the running query."""
-    rentals = arrival_stream(spark, landing_dir, RENTAL, max_files_per_trigger).dropDuplicates(["rental_id"])
+    rentals = deduplicate(arrival_stream(spark, landing_dir, RENTAL, max_files_per_trigger), "rental_id",
+                          dedupe_within)
     writer = (
         rentals.writeStream.format("parquet")
         .outputMode("append")
@@ -69,9 +88,12 @@ def read_ingested_rentals(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(RENTAL).parquet(table_dir)
 
 
-def monthly_revenue(payments: DataFrame) -> DataFrame:
+def monthly_revenue(payments: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Distinct payments per (year, month) of payment_date: count and exact sum."""
-    distinct = payments.dropDuplicates(["payment_id"])
+    if payments.isStreaming:
+        distinct = deduplicate(payments, "payment_id", dedupe_within)
+    else:
+        distinct = payments.dropDuplicates(["payment_id"])
     return distinct.groupBy(
         F.year("payment_date").cast("int").alias("year"), F.month("payment_date").cast("int").alias("month")
     ).agg(
@@ -88,6 +110,7 @@ def stream_monthly_revenue(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Start the monthly revenue stream; each batch republishes the result."""
     payments = arrival_stream(spark, landing_dir, PAYMENT, max_files_per_trigger)
@@ -96,7 +119,7 @@ def stream_monthly_revenue(
         store.replace(batch.select("year", "month", "payment_count", "revenue"), MONTHLY_REVENUE)
 
     writer = (
-        monthly_revenue(payments).writeStream.outputMode("complete")
+        monthly_revenue(payments, dedupe_within).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_location)
         .foreachBatch(publish)
     )
