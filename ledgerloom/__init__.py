@@ -15,6 +15,10 @@ Packages:
 * ``plans``      - the jobs: exploration, stars, warehouse, marts, rules,
                    governance
 * ``streaming``  - Structured Streaming ingest of rentals and payments
+* ``jobs``       - one runnable function per job, taking (spark, source_dir);
+                   ``python -m ledgerloom --list`` shows them
+* ``parallel``   - submitting independent jobs from parallel threads
+* ``session``    - recommended settings and the shared checkpoint folder
 """
 
 __version__ = "0.1.0"
