@@ -38,16 +38,15 @@ def payments_per_rental(payment: DataFrame) -> DataFrame:
     ``amount`` is NULL when every payment of the rental lacks an amount, so
     later sums skip it exactly as they would skip the raw rows.
     """
-    # Copies of a payment share its rental, so one hash partitioning on
-    # rental_id serves both the de-duplication and the per-rental sum: the
-    # payments cross the network once.
-    pay = (
-        payment.select("payment_id", "rental_id", "amount")
-        .filter(F.col("rental_id").isNotNull())
-        .repartition("rental_id")
-        .dropDuplicates(["rental_id", "payment_id"])
+    # Both steps aggregate map-side before they shuffle: a payment copied a
+    # million times leaves each task as one row, and a rental's payments as
+    # one partial sum, so no group of copies can pile into a single task.
+    pay = distinct_payments(payment.select("payment_id", "rental_id", "amount"))
+    return (
+        pay.filter(F.col("rental_id").isNotNull())
+        .groupBy("rental_id")
+        .agg(F.sum(to_money("amount")).alias("amount"))
     )
-    return pay.groupBy("rental_id").agg(F.sum(to_money("amount")).alias("amount"))
 
 
 def payments_per_copy(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
