@@ -80,3 +80,23 @@ def test_rental_amount_sums_payments(spark):
     fact = wh.fact_rental(rentals, payments, inventory, empty, empty, empty, empty)
     got = sorted((r["SourceRentalId"], r["Amount"], r["CustomerKey"]) for r in fact.collect())
     assert got == [(1, Decimal("3.99"), None), (2, Decimal("0.00"), None)]
+
+
+def test_hot_copy_groups_and_hot_keys_stay_exact(spark):
+    # Made-up skew: one payment copied 5,000 times and one renter on most rentals.
+    rentals = spark.createDataFrame(
+        [(i, T, 5, 1 if i % 10 else i, None, 1, None, T) for i in range(1, 2001)], RENTAL
+    )
+    payments = spark.createDataFrame(
+        [(1, 1, 1, 1, 2.50, T, T)] * 5000 + [(i, i, 1, 1, 1.00, T, T) for i in range(2, 2001)], PAYMENT
+    ).repartition(16)
+    per_rental = {r["rental_id"]: r["amount"] for r in ex.payments_per_rental(payments).collect()}
+    assert per_rental[1] == Decimal("2.50") and len(per_rental) == 2000
+    assert sum(per_rental.values()) == Decimal("2.50") + Decimal("1999.00")
+    inventory = spark.createDataFrame([(5, 3, 1, T)], INVENTORY)
+    empty = spark.createDataFrame([], "SourceSystem string, SourceCustomerId string, CustomerKey long, "
+                                      "SourceEmployeeId string, EmployeeKey long, SourceOrgId string, "
+                                      "StoreDeptKey long, SourceProductId string, ProductKey long")
+    fact = wh.fact_rental(rentals, payments, inventory, empty, empty, empty, empty)
+    assert fact.count() == 2000
+    assert fact.agg({"Amount": "sum"}).first()[0] == Decimal("2001.50")
