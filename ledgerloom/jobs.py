@@ -522,8 +522,10 @@ def stage_collections(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def quarantine_incomplete_rentals(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Stage the rental collection, read it back with the declared schema,
-    quarantine incomplete rows (with the missing field) and return the rest."""
+    """Complete rentals read back from the staged collection; others quarantined.
+
+    The rental collection is staged, read with the declared schema, and rows
+    missing a required field are written aside with the field's name."""
     from ledgerloom.plans.staging import split_incomplete
     from ledgerloom.session import work_path
     from ledgerloom.sources.documents import replicate, scan_documents
@@ -587,8 +589,10 @@ def ensure_date_dimension(spark: SparkSession, source_dir: str, target: str | No
 
 
 def replace_source_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Load the customer dimension from both sources, then replace the rental
-    source's rows with a fresh load; the trade rows are untouched."""
+    """Replace the rental source's customer rows; the trade rows stay untouched.
+
+    The customer dimension is loaded from both sources, then the rental
+    source's rows are replaced with a fresh load."""
     from ledgerloom.plans.staging import replace_source_rows as replace
     from ledgerloom.plans.warehouse import NORTHWIND, SAKILA
     from ledgerloom.session import work_path
