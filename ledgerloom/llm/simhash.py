@@ -25,7 +25,7 @@ from ledgerloom.llm.components import connected_components
 from ledgerloom.session import checkpoint_dir
 
 # Variants that one task compares at a time.
-VARIANTS_PER_TASK = 500_000
+VARIANTS_PER_TASK = 100_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
