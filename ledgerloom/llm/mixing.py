@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import Words, ranges
 
 BUCKETS = 64  # word buckets of a profile
-TOPIC_SAMPLE = 5_000  # documents at most, from which topics are learned
+TOPIC_SAMPLE = 5_000  # documents from which topics are learned, about; never over twice as many
 LEVELS = 1_000  # sources with a share of their own; smaller ones share a stratum
 OTHER = "(other)"
 
@@ -36,6 +36,11 @@ def profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return count, shares
 
 
+def _profile_lists(texts: pa.Array) -> pa.Array:
+    parts = [np.zeros((0, BUCKETS))] + [profiles(texts.slice(*block))[1] for block in ranges(texts)]
+    return pa.array(list(np.concatenate(parts)), pa.list_(pa.float64()))
+
+
 @dataclass(frozen=True)
 class TopicModel:
     usual: dict[str, np.ndarray]  # mean profile of each language; OTHER for the rest
@@ -47,9 +52,8 @@ class TopicModel:
         return np.argmax(own @ self.centres.T - (self.centres**2).sum(axis=1) / 2, axis=1)
 
 
-def learn_topics(texts: pa.Array, langs: list[str], topics: int, rounds: int = 15) -> TopicModel:
-    """k-means over a sample of texts, started from evenly spaced rows."""
-    profile = profiles(texts)[1]
+def learn_topics(profile: np.ndarray, langs: list[str], topics: int, rounds: int = 15) -> TopicModel:
+    """k-means over a sample of profiles, started from evenly spaced rows."""
     usual = {OTHER: profile.mean(axis=0) if len(profile) else np.zeros(BUCKETS)}
     for lang in set(langs):
         usual[lang] = profile[[x == lang for x in langs]].mean(axis=0)
@@ -119,11 +123,11 @@ def mix_sources(
     spark = documents.sparkSession
     rate = min(1.0, TOPIC_SAMPLE / max(1, documents.count()))
     language = F.coalesce("lang", F.lit(""))
-    known = documents.select(language.alias("lang"), F.col(text).alias("text"), F.col(id).alias("id"))
-    known = known.sample(rate, seed=seed).orderBy(F.xxhash64("id")).limit(TOPIC_SAMPLE).toArrow()
-    model = spark.sparkContext.broadcast(
-        learn_topics(known["text"].combine_chunks(), known["lang"].to_pylist(), topics)
-    )
+    profile_of = F.arrow_udf(_profile_lists, "array<double>")
+    known = documents.select(text, language.alias("lang")).sample(rate, seed=seed)
+    known = known.select("lang", profile_of(text).alias("profile")).limit(2 * TOPIC_SAMPLE).toArrow()
+    sample = known["profile"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
+    model = spark.sparkContext.broadcast(learn_topics(sample, known["lang"].to_pylist(), topics))
 
     def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
         counts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
