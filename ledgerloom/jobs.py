@@ -9,13 +9,16 @@ folder under the session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import exploration as ex
 from ledgerloom.plans import stars as st
-from ledgerloom.sources.tables import Sources
+from ledgerloom.sources.tables import Sources, table_path
+
+log = logging.getLogger(__name__)
 
 
 # Exploratory queries.
@@ -141,16 +144,23 @@ def star_dim_film_actor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store revenue fact: payments whose store, customer and date resolve."""
+    """Store revenue fact: payments whose store, customer and date resolve.
+
+    How many do not is logged."""
     s = Sources(spark, source_dir)
-    return st.fact_store_revenue(st.store_revenue_resolved(s.payment, s.staff, _star_dims(spark, source_dir)))
+    resolved = st.store_revenue_resolved(s.payment, s.staff, _star_dims(spark, source_dir)).checkpoint()
+    missed = resolved.where("DateKey IS NULL OR StoreKey IS NULL OR CustomerKey IS NULL").count()
+    if missed:
+        log.warning("fact_store_revenue: %d payments miss a store, customer or date", missed)
+    return st.fact_store_revenue(resolved)
 
 
 def fact_film_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Film rentals fact: one row per payment reaching a rental, copy and film."""
+    """Film rentals fact: one row per payment reaching a rental, copy and film.
+
+    Fails if such a copy names an unknown store."""
     s = Sources(spark, source_dir)
-    resolved = st.film_rentals_resolved(s.payment, s.rental, s.inventory, _star_dims(spark, source_dir))
-    return st.fact_film_rentals(resolved)
+    return st.fact_film_rentals(st.film_rentals_resolved(s.payment, s.rental, _star_dims(spark, source_dir)).checkpoint())
 
 
 def fact_actor_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,61 +340,79 @@ def _warehouse_tables(spark: SparkSession, source_dir: str, names: set[str] | No
     return {n: build() for n, build in views.items() if names is None or n in names}
 
 
+def _stored(spark: SparkSession, mart: DataFrame, name: str, target: str | None) -> DataFrame:
+    """The mart, overwriting table ``name`` under ``target`` if one is given."""
+    from ledgerloom.sources.storage import TableStore
+
+    if target is None:
+        return mart
+    store = TableStore(spark, target)
+    store.replace(mart, name)
+    return store.read(name)
+
+
 def _sales_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
+    """Only the product key is looked up; dates are read off their keys."""
     from ledgerloom.plans import marts
+    from ledgerloom.plans import warehouse as wh
+
+    w = _wh(spark, source_dir).prefetch(*_NEEDS["DimProduct"])
+    sales = wh.with_product_key(wh.sales_lines(Sources(spark, source_dir).order_line), w.dim_product_trade)
+    return marts.sales_monthly(sales, None, w.dim_product_trade, mode)
+
+
+def _finance_facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sales and salaries without any key lookup: monthly sums need none."""
+    from ledgerloom.plans import warehouse as wh
 
-    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["DimProduct"])
-    return marts.sales_monthly(w.fact_sales, w.dim_date, w.dim_product, mode)
+    s = Sources(spark, source_dir)
+    return wh.sales_lines(s.order_line), wh.salary_lines(s.hr_history, s.hr_employee)
 
 
 def _finance_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["FactSalary"])
-    return marts.finance_monthly(w.fact_sales, w.fact_salary, w.dim_date, mode)
+    return marts.finance_monthly(*_finance_facts(spark, source_dir), None, mode)
 
 
-def sales_monthly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_monthly_rate(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly sales mart, revenue net of fractional discounts."""
-    return _sales_mart(spark, source_dir, "rate")
+    return _stored(spark, _sales_mart(spark, source_dir, "rate"), "FactSalesMonthly", target)
 
 
-def sales_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_monthly_amount(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly sales mart, discount taken as an amount per line."""
-    return _sales_mart(spark, source_dir, "amount")
+    return _stored(spark, _sales_mart(spark, source_dir, "amount"), "FactSalesMonthly", target)
 
 
-def sales_monthly_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_monthly_gross(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly sales mart, gross revenue."""
-    return _sales_mart(spark, source_dir, "gross")
+    return _stored(spark, _sales_mart(spark, source_dir, "gross"), "FactSalesMonthly", target)
 
 
-def finance_monthly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def finance_monthly_rate(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly revenue, payroll and profit (fractional discounts)."""
-    return _finance_mart(spark, source_dir, "rate")
+    return _stored(spark, _finance_mart(spark, source_dir, "rate"), "FactFinanceMonthly", target)
 
 
-def finance_monthly_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+def finance_monthly_amount(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly revenue, payroll and profit (amount discounts)."""
-    return _finance_mart(spark, source_dir, "amount")
+    return _stored(spark, _finance_mart(spark, source_dir, "amount"), "FactFinanceMonthly", target)
 
 
-def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def finance_calendar(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Zero-filled monthly gross revenue and payroll over the date dimension."""
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["FactSalary"])
-    return marts.finance_calendar(w.fact_sales, w.fact_salary, w.dim_date)
+    mart = marts.finance_calendar(*_finance_facts(spark, source_dir), _wh(spark, source_dir).dim_date)
+    return _stored(spark, mart, "FactFinanceMonthly", target)
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the two governed marts and their total."""
     from ledgerloom.plans import marts
 
-    w = _wh(spark, source_dir).prefetch(*_NEEDS["FactSales"], *_NEEDS["DimProduct"], *_NEEDS["FactSalary"])
-    sales = marts.sales_monthly(w.fact_sales, w.dim_date, w.dim_product, "amount")
-    finance = marts.finance_monthly(w.fact_sales, w.fact_salary, w.dim_date, "amount")
-    return marts.mart_row_counts(sales, finance)
+    return marts.mart_row_counts(_sales_mart(spark, source_dir, "amount"), _finance_mart(spark, source_dir, "amount"))
 
 
 def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -394,13 +422,49 @@ def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.mart_preview(sales_monthly_rate(spark, source_dir))
 
 
+def finance_mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First ten months of the monthly finance mart."""
+    from ledgerloom.plans import marts
+
+    return marts.mart_preview(finance_monthly_rate(spark, source_dir))
+
+
+# Reports.
+
+def sales_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade sales by year, category and supplier country, with every subtotal."""
+    from ledgerloom.plans import reports
+    from ledgerloom.plans import warehouse as wh
+
+    w = _wh(spark, source_dir).prefetch("dim_product_trade", "dim_category_trade", "dim_supplier_trade")
+    sales = wh.with_product_key(wh.sales_lines(Sources(spark, source_dir).order_line), w.dim_product_trade)
+    return reports.sales_cube(sales, w.dim_product_trade, w.dim_category_trade, w.dim_supplier_trade)
+
+
+def department_payroll_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount and yearly payroll of every department at each month's end."""
+    from ledgerloom.plans import reports
+
+    s = Sources(spark, source_dir)
+    return reports.department_payroll(s.hr_history, s.hr_employee)
+
+
+def rule_results_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each governed run's rule counts side by side, with the rules that got worse."""
+    from ledgerloom.plans import reports
+
+    return reports.rule_results_history(spark.read.parquet(table_path(source_dir, "rule_result")))
+
+
 # Quality rules and governance.
 
-def _rule(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def _rule(spark: SparkSession, source_dir: str, name: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run one rule over the warehouse tables it reads, or over ``views``
+    where the rule needs no looked-up keys."""
     from ledgerloom.plans import quality
 
     rule = quality.rule_by_name(name)
-    quality.register_views(_warehouse_tables(spark, source_dir, quality.views_read_by(rule.logic)))
+    quality.register_views(views or _warehouse_tables(spark, source_dir, quality.views_read_by(rule.logic)))
     return quality.rule_result(spark, rule)
 
 
@@ -426,12 +490,12 @@ def rule_factsales_dimension_integrity(spark: SparkSession, source_dir: str) ->
 
 def rule_factsales_positive_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of one quality rule over the warehouse."""
-    return _rule(spark, source_dir, "FactSales_Positive_Values")
+    return _rule(spark, source_dir, "FactSales_Positive_Values", {"FactSales": _finance_facts(spark, source_dir)[0]})
 
 
 def rule_factsalary_valid_daterange(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of one quality rule over the warehouse."""
-    return _rule(spark, source_dir, "FactSalary_Valid_DateRange")
+    return _rule(spark, source_dir, "FactSalary_Valid_DateRange", {"FactSalary": _finance_facts(spark, source_dir)[1]})
 
 
 def rule_employee_address_exists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -493,10 +557,14 @@ def governed_mart_refresh(spark: SparkSession, source_dir: str, target: str | No
     from ledgerloom.sources.storage import TableStore
 
     store = TableStore(spark, target or work_path(spark, "governed"))
-    warehouse = load(spark, Sources(spark, source_dir), store).warehouse
     names = ("DimCustomer", "DimAddress", "DimProduct", "DimSupplier", "DimCategory", "DimEmployee", "DimDate",
              "FactSales", "FactSalary", "FactRental")
-    return governed_refresh(spark, {n: warehouse.table(n) for n in names}, store)
+
+    def tables() -> dict[str, DataFrame]:
+        warehouse = load(spark, Sources(spark, source_dir), store).warehouse
+        return {n: warehouse.table(n) for n in names}
+
+    return governed_refresh(spark, tables, store)
 
 
 def etl_run_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -603,3 +671,32 @@ def replace_source_rows(spark: SparkSession, source_dir: str, target: str | None
     store.replace(w.dim_customer_renter, "DimCustomer", SAKILA)
     store.replace(w.dim_customer_trade, "DimCustomer", NORTHWIND)
     return replace(store, "DimCustomer", SAKILA, w.dim_customer_renter)
+
+
+# Streams.
+
+def rental_stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest delivered rentals as a stream into a deduplicated table.
+
+    Run again with the same ``target``, it takes in only files it has not seen."""
+    from ledgerloom.session import work_path
+    from ledgerloom.streaming import rentals
+
+    root = target or work_path(spark, "rental-stream")
+    # The pattern finds the table whether it is one file or a folder of files.
+    delivered = f"{table_path(source_dir, 'rental')}*"
+    rentals.ingest_rentals(spark, delivered, f"{root}/rental", f"{root}/progress").awaitTermination()
+    return rentals.read_ingested_rentals(spark, f"{root}/rental")
+
+
+def payment_stream_monthly_revenue(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Monthly rental revenue, kept up to date from the stream of payments."""
+    from ledgerloom.session import work_path
+    from ledgerloom.sources.storage import TableStore
+    from ledgerloom.streaming import rentals
+
+    root = target or work_path(spark, "payment-stream")
+    store = TableStore(spark, f"{root}/tables")
+    delivered = f"{table_path(source_dir, 'payment')}*"
+    rentals.stream_monthly_revenue(spark, delivered, store, f"{root}/progress").awaitTermination()
+    return rentals.read_monthly_revenue(store)

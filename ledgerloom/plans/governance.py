@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ RUN_COLUMNS = [
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)  # with its zone: the driver may run in any
 
 
 def run_history(events: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ class RunLedger:
         self.spark = store.spark
 
     def events(self) -> DataFrame:
-        return self.store.read(RUN_EVENTS, RUN_EVENT_SCHEMA)
+        """Every event published so far, also by other sessions."""
+        return TableStore(self.spark, self.store.root).read(RUN_EVENTS, RUN_EVENT_SCHEMA)
 
     def history(self) -> DataFrame:
         return run_history(self.events())
@@ -82,14 +84,15 @@ class RunLedger:
 
 def governed_refresh(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    load: Callable[[], dict[str, DataFrame]],
     store: TableStore,
     catalogue: DataFrame | None = None,
     mode: str = "amount",
 ) -> DataFrame:
-    """Open a run, rebuild both marts, validate, close the run.
+    """Open a run, load the warehouse, rebuild both marts, validate, close.
 
-    ``tables`` maps warehouse names (DimDate, FactSales, ...) to DataFrames.
+    ``load`` returns the warehouse tables by name (DimDate, FactSales, ...);
+    it is called once the run is recorded, so a crash in it is recorded too.
     The marts are overwritten before validation; quality never blocks them
     and no row is removed.  A crash closes the same run as ``Failed`` with the
     error text and is raised again.  Returns the closed run's ledger row.
@@ -97,6 +100,7 @@ def governed_refresh(
     ledger = RunLedger(store)
     run_id, started = ledger.open()
     try:
+        tables = load()
         # The two marts are independent: built concurrently, published together.
         versions = run_concurrently({
             "FactSalesMonthly": lambda: store.write_version(
@@ -118,6 +122,6 @@ def governed_refresh(
                                             catalogue).first()
         ledger.close(run_id, started, summary["status"], processed, int(summary["total_failed"]), summary["notes"])
     except Exception as exc:
-        ledger.close(run_id, started, "Failed", None, None, str(exc)[:4000])
+        ledger.close(run_id, started, "Failed", None, None, str(exc))
         raise
     return ledger.history().filter(F.col("Run_ID") == run_id).select(*RUN_COLUMNS)

@@ -40,23 +40,29 @@ def _money_sum(c: Column) -> Column:
 
 
 def _exact_avg(c: Column) -> Column:
-    """Average of exact decimals, rounded half-up to cents (0 when none)."""
-    return F.coalesce(F.sum(c) / F.count(c), F.lit(0)).cast(MONEY)
+    """Average of exact decimals, rounded half-up to cents; NULL when none."""
+    return (F.sum(c) / F.count(c)).cast(MONEY)
 
 
-def _months(dim_date: DataFrame) -> DataFrame:
-    return F.broadcast(dim_date.select("DateKey", "Year", "Month"))
+def _dated(fact_sales: DataFrame, dim_date: DataFrame | None) -> DataFrame:
+    """Sales with their Year and Month, looked up in the date dimension or,
+    without one, read off the date key."""
+    if dim_date is None:
+        k = F.col("OrderDateKey")
+        return fact_sales.filter(k.isNotNull()).withColumns({"Year": _key_year(k), "Month": _key_month(k)})
+    months = F.broadcast(dim_date.select("DateKey", "Year", "Month"))
+    return fact_sales.join(months, F.col("OrderDateKey") == F.col("DateKey"))
 
 
 def month_name_of(year: Column, month: Column) -> Column:
     return F.date_format(F.make_date(year, month, F.lit(1)), "MMMM")
 
 
-def sales_monthly(fact_sales: DataFrame, dim_date: DataFrame, dim_product: DataFrame, mode: str = "rate") -> DataFrame:
+def sales_monthly(fact_sales: DataFrame, dim_date: DataFrame | None, dim_product: DataFrame, mode: str = "rate") -> DataFrame:
     """One row per (product, category, year, month) with revenue, units,
     unweighted average price and discount, keyed by (Year, Month, ProductKey)."""
     revenue, discount = _revenue_terms(mode)
-    dated = fact_sales.join(_months(dim_date), F.col("OrderDateKey") == F.col("DateKey"))
+    dated = _dated(fact_sales, dim_date)
     per_month = dated.filter(F.col("ProductKey").isNotNull()).groupBy("ProductKey", "Year", "Month").agg(
         _money_sum(revenue).alias("TotalRevenue"),
         F.coalesce(F.sum("Quantity"), F.lit(0)).cast("int").alias("TotalUnitsSold"),
@@ -86,10 +92,10 @@ def _key_month(c: Column) -> Column:
     return ((c / 100).cast("int") % 100).cast("int")
 
 
-def monthly_revenue(fact_sales: DataFrame, dim_date: DataFrame, mode: str) -> DataFrame:
+def monthly_revenue(fact_sales: DataFrame, dim_date: DataFrame | None, mode: str) -> DataFrame:
     """(Year, Month, revenue): sales with a date in the date dimension."""
     revenue, _ = _revenue_terms(mode)
-    dated = fact_sales.join(_months(dim_date), F.col("OrderDateKey") == F.col("DateKey"))
+    dated = _dated(fact_sales, dim_date)
     return dated.groupBy("Year", "Month").agg(F.sum(revenue).alias("revenue"))
 
 
@@ -112,12 +118,14 @@ def _finance_rows(months: DataFrame) -> DataFrame:
         month_name_of(F.col("Year"), F.col("Month")).alias("MonthName"),
         revenue.alias("TotalRevenue"),
         payroll.alias("TotalPayroll"),
-        (F.coalesce(F.col("revenue"), F.lit(0)) - F.coalesce(F.col("payroll"), F.lit(0))).cast(MONEY).alias("Profit"),
+        # Of the rounded columns, so that the three agree to the cent.
+        (revenue - payroll).cast(MONEY).alias("Profit"),
     )
     return assign_keys(rows, "FinanceMonthlyKey", ["Year", "Month"])
 
 
-def finance_monthly(fact_sales: DataFrame, fact_salary: DataFrame, dim_date: DataFrame, mode: str = "rate") -> DataFrame:
+def finance_monthly(fact_sales: DataFrame, fact_salary: DataFrame, dim_date: DataFrame | None,
+                    mode: str = "rate") -> DataFrame:
     """Monthly revenue, payroll and profit for every month on either side."""
     joined = monthly_revenue(fact_sales, dim_date, mode).join(monthly_payroll(fact_salary), ["Year", "Month"], "full")
     return _finance_rows(joined)
@@ -163,9 +171,11 @@ def mart_row_counts(sales_mart: DataFrame, finance_mart: DataFrame) -> DataFrame
     return both.unionByName(total)
 
 
-def mart_preview(sales_mart: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` mart rows by year, month and product (a top-k)."""
-    return sales_mart.orderBy("Year", "Month", "ProductKey").limit(n)
+def mart_preview(mart: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a monthly mart (a top-k): by year and month,
+    and by product where the mart has products."""
+    order = [c for c in ("Year", "Month", "ProductKey") if c in mart.columns]
+    return mart.orderBy(*order).limit(n)
 
 
 # Plain-SQL statements over the warehouse tables (DuckDB), for the tests.
@@ -181,9 +191,9 @@ SELECT row_number() OVER (ORDER BY d.Year, d.Month, f.ProductKey) AS SalesMonthl
        d.Year, d.Month, monthname(make_date(d.Year, d.Month, 1)) AS MonthName,
        CAST(coalesce(sum({revenue}), 0) AS DECIMAL(18,2)) AS TotalRevenue,
        CAST(coalesce(sum(f.Quantity), 0) AS INTEGER) AS TotalUnitsSold,
-       CAST(coalesce(sign(sum(CAST(f.UnitPrice * 100 AS HUGEINT)))
+       CAST(sign(sum(CAST(f.UnitPrice * 100 AS HUGEINT)))
                      * ((2 * abs(sum(CAST(f.UnitPrice * 100 AS HUGEINT))) + count(f.UnitPrice))
-                        // (2 * count(f.UnitPrice))), 0) / 100 AS DECIMAL(18,2)) AS AvgPrice,
+                        // (2 * count(f.UnitPrice))) / 100 AS DECIMAL(18,2)) AS AvgPrice,
        CAST(coalesce(sum({discount}), 0) AS DECIMAL(18,2)) AS TotalDiscountAmount
 FROM FactSales f JOIN DimDate d ON d.DateKey = f.OrderDateKey JOIN DimProduct p ON p.ProductKey = f.ProductKey
 GROUP BY f.ProductKey, p.CategoryKey, d.Year, d.Month
@@ -204,7 +214,7 @@ WITH r AS (SELECT d.Year, d.Month, sum({revenue}) AS rev FROM FactSales f
            FROM r FULL OUTER JOIN s ON r.Year = s.Year AND r.Month = s.Month)
 SELECT row_number() OVER (ORDER BY Year, Month) AS FinanceMonthlyKey, Year, Month,
        monthname(make_date(Year, Month, 1)) AS MonthName, CAST(rev AS DECIMAL(18,2)) AS TotalRevenue,
-       CAST(pay AS DECIMAL(18,2)) AS TotalPayroll, CAST(rev - pay AS DECIMAL(18,2)) AS Profit
+       CAST(pay AS DECIMAL(18,2)) AS TotalPayroll, CAST(rev AS DECIMAL(18,2)) - CAST(pay AS DECIMAL(18,2)) AS Profit
 FROM m
 """
 
@@ -232,7 +242,7 @@ WITH months AS (SELECT DISTINCT Year, Month FROM DimDate),
 SELECT row_number() OVER (ORDER BY m.Year, m.Month) AS FinanceMonthlyKey, m.Year, m.Month,
        monthname(make_date(m.Year, m.Month, 1)) AS MonthName,
        CAST(coalesce(r.rev, 0) AS DECIMAL(18,2)) AS TotalRevenue, CAST(coalesce(s.pay, 0) AS DECIMAL(18,2)) AS TotalPayroll,
-       CAST(coalesce(r.rev, 0) - coalesce(s.pay, 0) AS DECIMAL(18,2)) AS Profit
+       CAST(coalesce(r.rev, 0) AS DECIMAL(18,2)) - CAST(coalesce(s.pay, 0) AS DECIMAL(18,2)) AS Profit
 FROM months m LEFT JOIN r ON r.Year = m.Year AND r.Month = m.Month LEFT JOIN s ON s.Year = m.Year AND s.Month = m.Month
 """
 

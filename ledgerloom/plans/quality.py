@@ -201,7 +201,7 @@ def run_rules(spark: SparkSession, catalogue: DataFrame, run_id: int, max_parall
             single.append(r)
 
     def now() -> dt.datetime:
-        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        return dt.datetime.now(dt.timezone.utc)  # with its zone: the driver may run in any
 
     def run_single(rule) -> list[tuple]:
         started = now()

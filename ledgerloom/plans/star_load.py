@@ -173,15 +173,14 @@ def build_star_schema(
         if n_missed and on_lookup_miss == "raise":
             raise LookupMissError(f"fact_store_revenue: {n_missed} payments miss a store, customer or date")
         if n_missed:
-            rejects["rejects_store_revenue"] = store.write_version(missed, "rejects_store_revenue")
+            log.warning("fact_store_revenue: %d payments miss a store, customer or date (set aside)", n_missed)
+        # Written even when empty, so that no earlier load's misses remain.
+        rejects["rejects_store_revenue"] = store.write_version(missed, "rejects_store_revenue")
         fact = st.fact_store_revenue(revenue)
         return store.write_version(check_before_write(fact, "fact_store_revenue"), "fact_store_revenue")
 
     def film_rentals() -> str:
-        rentals = st.film_rentals_resolved(src.payment, src.rental, src.inventory, stored).checkpoint(eager=True)
-        unknown_store = rentals.filter(F.col("StoreKey").isNull()).count()
-        if unknown_store:
-            raise LookupMissError(f"fact_film_rentals: {unknown_store} payments name an unknown store")
+        rentals = st.film_rentals_resolved(src.payment, src.rental, stored).checkpoint(eager=True)
         fact = st.fact_film_rentals(rentals)
         return store.write_version(check_before_write(fact, "fact_film_rentals"), "fact_film_rentals")
 

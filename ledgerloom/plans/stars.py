@@ -20,7 +20,7 @@ from ledgerloom.functions.text import to_money
 from ledgerloom.operators.calendar import distinct_dates, star_calendar
 from ledgerloom.operators.constraints import TableConstraints
 from ledgerloom.operators.keys import assign_keys
-from ledgerloom.operators.lookups import lookup_key, lookup_or_drop
+from ledgerloom.operators.lookups import LookupMissError, lookup_key, lookup_or_drop
 from ledgerloom.operators.versions import distinct_by, latest_per_key
 from ledgerloom.plans.exploration import film_categories, latest_renters, stores
 
@@ -155,15 +155,17 @@ def fact_store_revenue(resolved: DataFrame) -> DataFrame:
     )
 
 
-def film_rentals_resolved(payment: DataFrame, rental: DataFrame, inventory: DataFrame, dims: StarDims) -> DataFrame:
+def film_rentals_resolved(payment: DataFrame, rental: DataFrame, dims: StarDims) -> DataFrame:
     """Payments that reach a rental, a copy and a film; StoreKey NULL on a miss."""
     pay = distinct_by(payment.select("payment_id", "rental_id", "payment_date"), "payment_id")
     rentals = distinct_by(rental.select("rental_id", "inventory_id"), "rental_id")
-    copies = distinct_by(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+    copies = dims.inventory.select(
+        F.col("InventoryID").alias("inventory_id"), F.col("FilmID").alias("film_id"),
+        F.col("StoreID").alias("store_id"), "InventoryKey",
+    )
     r = pay.join(rentals, "rental_id").join(copies, "inventory_id")
     r = lookup_or_drop(r, dims.film, "film_id", "FilmID", "FilmKey")
     r = lookup_key(r, dims.store_rentals, "store_id", "StoreID", "StoreKey")
-    r = lookup_key(r, dims.inventory, "inventory_id", "InventoryID", "InventoryKey")
     return r.select(
         "payment_id",
         date_key("payment_date").alias("DateKey"),
@@ -175,8 +177,12 @@ def film_rentals_resolved(payment: DataFrame, rental: DataFrame, inventory: Data
 
 
 def fact_film_rentals(resolved: DataFrame) -> DataFrame:
-    ok = resolved.filter(F.col("StoreKey").isNotNull())
-    return assign_keys(ok, "FilmRentalKey", "payment_id").select(
+    """The resolved payments, keyed 1..n by payment_id; fails if any names an
+    unknown store.  ``resolved`` is counted first, so pass it materialised."""
+    unknown = resolved.filter(F.col("StoreKey").isNull()).count()
+    if unknown:
+        raise LookupMissError(f"fact_film_rentals: {unknown} payments name an unknown store")
+    return assign_keys(resolved, "FilmRentalKey", "payment_id").select(
         "FilmRentalKey", "DateKey", "FilmKey", "StoreKey", "InventoryKey", "RentalDurationMinutes"
     )
 

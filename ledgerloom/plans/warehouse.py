@@ -433,6 +433,39 @@ def trade_customers(order_line: DataFrame) -> DataFrame:
     )
 
 
+def sales_lines(order_line: DataFrame) -> DataFrame:
+    """Distinct order lines whose order header exists, with their source ids,
+    date key and exact measures, before any key lookup."""
+    lines = order_line.distinct().filter(
+        F.col("order_date").isNotNull() | F.col("customer_id").isNotNull() | F.col("employee_id").isNotNull()
+    )
+    return lines.select(
+        "customer_id",
+        "employee_id",
+        "product_id",
+        date_key("order_date").alias("OrderDateKey"),
+        to_money("unit_price").alias("UnitPrice"),
+        F.col("quantity").alias("Quantity"),
+        to_rate("discount").alias("Discount"),
+    )
+
+
+def with_product_key(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    return lookup_key(lines.withColumn("_p", F.col("product_id").cast("string")),
+                      _source_keys(dim_product, NORTHWIND, "SourceProductId", "ProductKey"),
+                      "_p", "SourceProductId", "ProductKey")
+
+
+def salary_lines(hr_history: DataFrame, hr_employee: DataFrame) -> DataFrame:
+    """Distinct salary periods of known employees, with date keys and exact
+    amounts, before any key lookup; periods without an amount are left out."""
+    rows = hr_history.filter("record_type = 'salary' AND amount IS NOT NULL").distinct()
+    return rows.join(hr_employee.select("emp_no"), "emp_no", "left_semi").select(
+        date_key("from_date").alias("ValidFromDateKey"), date_key("to_date").alias("ValidToDateKey"),
+        to_money("amount").alias("SalaryAmount"),
+    )
+
+
 def fact_sales(
     order_line: DataFrame,
     dim_customer: DataFrame,
@@ -440,29 +473,14 @@ def fact_sales(
     dim_product: DataFrame,
 ) -> DataFrame:
     """One row per distinct order line whose order header exists."""
-    lines = order_line.distinct().filter(
-        F.col("order_date").isNotNull() | F.col("customer_id").isNotNull() | F.col("employee_id").isNotNull()
-    )
-    r = lookup_key(lines, _source_keys(dim_customer, NORTHWIND, "SourceCustomerId", "CustomerKey"),
+    r = lookup_key(sales_lines(order_line), _source_keys(dim_customer, NORTHWIND, "SourceCustomerId", "CustomerKey"),
                    "customer_id", "SourceCustomerId", "CustomerKey")
     r = lookup_key(r.withColumn("_e", F.col("employee_id").cast("string")),
                    _source_keys(dim_employee, NORTHWIND, "SourceEmployeeId", "EmployeeKey"),
                    "_e", "SourceEmployeeId", "EmployeeKey")
-    r = lookup_key(r.withColumn("_p", F.col("product_id").cast("string")),
-                   _source_keys(dim_product, NORTHWIND, "SourceProductId", "ProductKey"),
-                   "_p", "SourceProductId", "ProductKey")
-    return conform(
-        r.select(
-            "CustomerKey",
-            "EmployeeKey",
-            "ProductKey",
-            date_key("order_date").alias("OrderDateKey"),
-            to_money("unit_price").alias("UnitPrice"),
-            F.col("quantity").alias("Quantity"),
-            to_rate("discount").alias("Discount"),
-        ),
-        FACT_SALES,
-    )
+    r = with_product_key(r, dim_product)
+    columns = ("CustomerKey", "EmployeeKey", "ProductKey", "OrderDateKey", "UnitPrice", "Quantity", "Discount")
+    return conform(r.select(*columns), FACT_SALES)
 
 
 # HR source.

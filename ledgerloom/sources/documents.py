@@ -91,7 +91,7 @@ def replicate(
             docs = to_documents(scan_table(spark, source_dir, name), (midnight_dates or {}).get(name, False))
             return StageReport(collection, write_documents(docs, f"{target_dir.rstrip('/')}/{collection}"), "ok")
         except Exception as exc:  # a failed table is reported, the others still run
-            return StageReport(collection, None, "failed", str(exc)[:500])
+            return StageReport(collection, None, "failed", str(exc))
 
     # The copies are independent jobs; they run concurrently.
     done = run_concurrently({n: (lambda n=n: copy(n)) for n in names})

@@ -128,3 +128,15 @@ def stream_monthly_revenue(
 
 def read_monthly_revenue(store: TableStore) -> DataFrame:
     return store.read(MONTHLY_REVENUE)
+
+
+# Plain-SQL statements of the same results (DuckDB), for the tests.
+
+RENTAL_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM rental"
+
+PAYMENT_STREAM_MONTHLY_REVENUE_SQL = """
+SELECT CAST(year(payment_date) AS INTEGER) AS year, CAST(month(payment_date) AS INTEGER) AS month,
+       count(*) AS payment_count,
+       CAST(sum(coalesce(CAST(amount AS DECIMAL(18,2)), 0)) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT DISTINCT * FROM payment) GROUP BY 1, 2
+"""

@@ -87,7 +87,7 @@ def test_governed_refresh_records_run_and_crash(spark, sf0001, scratch):
     store = TableStore(spark, scratch)
     tables = {n: Warehouse(store).table(n) for n in ("FactSales", "DimDate", "DimProduct")}
     with pytest.raises(KeyError):
-        governance.governed_refresh(spark, tables, store)
+        governance.governed_refresh(spark, lambda: tables, store)
     history = {r["Run_ID"]: r["Status"] for r in governance.RunLedger(store).history().collect()}
     assert history == {1: "Failed", 2: "Failed"}
     notes = governance.RunLedger(store).history().filter("Run_ID = 2").first()["Notes"]
