@@ -13,10 +13,18 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import exploration as ex
+from ledgerloom.plans import load_checks, marts, quality, reloads, reports, staging, star_load, warehouse_load
 from ledgerloom.plans import stars as st
-from ledgerloom.sources.tables import Sources, table_path
+from ledgerloom.plans import warehouse as wh
+from ledgerloom.plans.governance import RunLedger, governed_refresh
+from ledgerloom.session import work_path
+from ledgerloom.sources.documents import replicate, scan_documents
+from ledgerloom.sources.storage import TableStore
+from ledgerloom.sources.tables import RENTAL, Sources, table_path
+from ledgerloom.streaming import rentals
 
 log = logging.getLogger(__name__)
 
@@ -91,9 +99,7 @@ def approx_renters_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 # Star schemas.
 
 def _star_dims(spark: SparkSession, source_dir: str):
-    from ledgerloom.plans.star_load import star_dims_from_sources
-
-    return star_dims_from_sources(Sources(spark, source_dir))
+    return star_load.star_dims_from_sources(Sources(spark, source_dir))
 
 
 def star_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,20 +177,14 @@ def fact_actor_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild all twelve star tables under ``target``; rows per table."""
-    from ledgerloom.plans.star_load import build_star_schema as build
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-
     store = TableStore(spark, target or work_path(spark, "stars"))
-    return build(spark, Sources(spark, source_dir), store).counts
+    return star_load.build_star_schema(spark, Sources(spark, source_dir), store).counts
 
 
 # Merged warehouse: each load, derived in memory as a first load numbers it.
 
 def _wh(spark: SparkSession, source_dir: str):
-    from ledgerloom.plans.warehouse_load import BuiltWarehouse
-
-    return BuiltWarehouse(Sources(spark, source_dir))
+    return warehouse_load.BuiltWarehouse(Sources(spark, source_dir))
 
 
 def dim_address(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,19 +284,46 @@ def dim_date_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalize_hr_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """HR employees with text birth and hire dates read as dates."""
-    from ledgerloom.plans.warehouse import normalize_hr_dates as normalize
-
-    return normalize(Sources(spark, source_dir).hr_employee)
+    return wh.normalize_hr_dates(Sources(spark, source_dir).hr_employee)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load all three sources into the warehouse at ``target``; rows per table and source."""
-    from ledgerloom.plans.warehouse_load import load_warehouse as load
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-
     store = TableStore(spark, target or work_path(spark, "warehouse"))
-    return load(spark, Sources(spark, source_dir), store).counts
+    return warehouse_load.load_warehouse(spark, Sources(spark, source_dir), store).counts
+
+
+def warehouse_constraint_violations(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Violations of every declared constraint in the rows a warehouse load would write.
+
+    The violating rows and the counts are stored under ``target``."""
+    w = _wh(spark, source_dir).prefetch(*[d for deps in _NEEDS.values() for d in deps if d != "dim_supplier_trade"])
+    tables = {name: getattr(w, name) for name in load_checks.DECLARED}
+    return load_checks.check_constraints(TableStore(spark, target or work_path(spark, "checks")), tables)
+
+
+def odd_rows_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse and account for the source rows of every load."""
+    return load_checks.account_for_rows(spark, Sources(spark, source_dir), load_warehouse(spark, source_dir, target))
+
+
+def warehouse_reload_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Surrogate keys of today's customers, products and employees, given the
+    keys of earlier loads (table ``stored_key``, and those stored at ``target``)."""
+    store = TableStore(spark, target or work_path(spark, "keys"))
+    earlier = spark.read.parquet(table_path(source_dir, "stored_key"))
+    return reloads.reload_stored_keys(store, reloads.delivered_members(Sources(spark, source_dir)), earlier)
+
+
+def renter_history_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of every renter, with the days between which it held.
+
+    Stored under ``target`` with the dates it names."""
+    store = TableStore(spark, target or work_path(spark, "renter-history"))
+    store.replace(reloads.renter_history(Sources(spark, source_dir).renter), "DimCustomerHistory", wh.SAKILA)
+    history = store.read("DimCustomerHistory")
+    warehouse_load.extend_date_dimension(store, {"DimCustomerHistory": history})
+    return history
 
 
 # Marts.
@@ -320,7 +347,10 @@ def _warehouse_views(spark: SparkSession, source_dir: str,
                      names: set[str] | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Builders of the warehouse tables the rules read, by warehouse name."""
     w = _wh(spark, source_dir)
-    w.prefetch(*[d for n, deps in _NEEDS.items() if names is None or n in names for d in deps])
+    try:
+        w.prefetch(*[d for n, deps in _NEEDS.items() if names is None or n in names for d in deps])
+    except Exception as error:  # the tables that need it will raise it again
+        log.warning("a warehouse table cannot be built: %s", error)
     return {
         "DimCustomer": lambda: w.dim_customer,
         "DimAddress": lambda: w.dim_address,
@@ -342,8 +372,6 @@ def _warehouse_tables(spark: SparkSession, source_dir: str, names: set[str] | No
 
 def _stored(spark: SparkSession, mart: DataFrame, name: str, target: str | None) -> DataFrame:
     """The mart, overwriting table ``name`` under ``target`` if one is given."""
-    from ledgerloom.sources.storage import TableStore
-
     if target is None:
         return mart
     store = TableStore(spark, target)
@@ -353,9 +381,6 @@ def _stored(spark: SparkSession, mart: DataFrame, name: str, target: str | None)
 
 def _sales_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
     """Only the product key is looked up; dates are read off their keys."""
-    from ledgerloom.plans import marts
-    from ledgerloom.plans import warehouse as wh
-
     w = _wh(spark, source_dir).prefetch(*_NEEDS["DimProduct"])
     sales = wh.with_product_key(wh.sales_lines(Sources(spark, source_dir).order_line), w.dim_product_trade)
     return marts.sales_monthly(sales, None, w.dim_product_trade, mode)
@@ -363,15 +388,11 @@ def _sales_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
 
 def _finance_facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """Sales and salaries without any key lookup: monthly sums need none."""
-    from ledgerloom.plans import warehouse as wh
-
     s = Sources(spark, source_dir)
     return wh.sales_lines(s.order_line), wh.salary_lines(s.hr_history, s.hr_employee)
 
 
 def _finance_mart(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
-    from ledgerloom.plans import marts
-
     return marts.finance_monthly(*_finance_facts(spark, source_dir), None, mode)
 
 
@@ -402,30 +423,22 @@ def finance_monthly_amount(spark: SparkSession, source_dir: str, target: str | N
 
 def finance_calendar(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Zero-filled monthly gross revenue and payroll over the date dimension."""
-    from ledgerloom.plans import marts
-
     mart = marts.finance_calendar(*_finance_facts(spark, source_dir), _wh(spark, source_dir).dim_date)
     return _stored(spark, mart, "FactFinanceMonthly", target)
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the two governed marts and their total."""
-    from ledgerloom.plans import marts
-
     return marts.mart_row_counts(_sales_mart(spark, source_dir, "amount"), _finance_mart(spark, source_dir, "amount"))
 
 
 def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """First ten rows of the monthly sales mart."""
-    from ledgerloom.plans import marts
-
     return marts.mart_preview(sales_monthly_rate(spark, source_dir))
 
 
 def finance_mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """First ten months of the monthly finance mart."""
-    from ledgerloom.plans import marts
-
     return marts.mart_preview(finance_monthly_rate(spark, source_dir))
 
 
@@ -433,9 +446,6 @@ def finance_mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trade sales by year, category and supplier country, with every subtotal."""
-    from ledgerloom.plans import reports
-    from ledgerloom.plans import warehouse as wh
-
     w = _wh(spark, source_dir).prefetch("dim_product_trade", "dim_category_trade", "dim_supplier_trade")
     sales = wh.with_product_key(wh.sales_lines(Sources(spark, source_dir).order_line), w.dim_product_trade)
     return reports.sales_cube(sales, w.dim_product_trade, w.dim_category_trade, w.dim_supplier_trade)
@@ -443,16 +453,12 @@ def sales_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def department_payroll_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headcount and yearly payroll of every department at each month's end."""
-    from ledgerloom.plans import reports
-
     s = Sources(spark, source_dir)
     return reports.department_payroll(s.hr_history, s.hr_employee)
 
 
 def rule_results_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each governed run's rule counts side by side, with the rules that got worse."""
-    from ledgerloom.plans import reports
-
     return reports.rule_results_history(spark.read.parquet(table_path(source_dir, "rule_result")))
 
 
@@ -461,8 +467,6 @@ def rule_results_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def _rule(spark: SparkSession, source_dir: str, name: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run one rule over the warehouse tables it reads, or over ``views``
     where the rule needs no looked-up keys."""
-    from ledgerloom.plans import quality
-
     rule = quality.rule_by_name(name)
     quality.register_views(views or _warehouse_tables(spark, source_dir, quality.views_read_by(rule.logic)))
     return quality.rule_result(spark, rule)
@@ -525,17 +529,16 @@ def rule_product_supplier_source_match(spark: SparkSession, source_dir: str) ->
 
 def rule_factrental_valid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of one quality rule over the warehouse."""
-    return _rule(spark, source_dir, "FactRental_Valid_Dates")
+    dates = wh.rental_dates(Sources(spark, source_dir).rental)
+    return _rule(spark, source_dir, "FactRental_Valid_Dates", {"FactRental": dates})
 
 
 def run_quality_rules(spark: SparkSession, source_dir: str, run_id: int = 1, target: str | None = None) -> DataFrame:
-    """Run all active rules for run ``run_id``; append and return the results."""
-    from ledgerloom.plans import quality
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
+    """Run all active rules for run ``run_id``; append and return the results.
 
+    A source table that cannot be read costs only the rules that need it."""
     store = TableStore(spark, target or work_path(spark, "quality"))
-    quality.register_views(_warehouse_tables(spark, source_dir))
+    quality.register_buildable(spark, _warehouse_views(spark, source_dir))
     results = quality.run_rules(spark, quality.rule_catalogue(spark), run_id)
     store.append(results, "Validation_Results")
     return store.read("Validation_Results", quality.RESULTS_SCHEMA).filter(f"Run_ID = {int(run_id)}")
@@ -543,25 +546,27 @@ def run_quality_rules(spark: SparkSession, source_dir: str, run_id: int = 1, tar
 
 def summarize_rule_results(spark: SparkSession, source_dir: str, run_id: int = 1) -> DataFrame:
     """Totals, status and note of one run's rule results."""
-    from ledgerloom.plans import quality
-
     catalogue = quality.rule_catalogue(spark)
     return quality.summarize_results(run_quality_rules(spark, source_dir, run_id), catalogue)
 
 
+def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows checked, passed and failed for every quality rule and source system."""
+    tables = _warehouse_tables(spark, source_dir)
+    # The rules on facts other than sales compare columns of the source rows.
+    s = Sources(spark, source_dir)
+    salaries = wh.salary_lines(s.hr_history, s.hr_employee).withColumn("SourceSystem", F.lit(wh.EMPLOYEES))
+    return quality.scorecard({**tables, "FactSalary": salaries, "FactRental": wh.rental_dates(s.rental)})
+
+
 def governed_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse at ``target``, then run one governed mart refresh."""
-    from ledgerloom.plans.governance import governed_refresh
-    from ledgerloom.plans.warehouse_load import load_warehouse as load
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-
     store = TableStore(spark, target or work_path(spark, "governed"))
     names = ("DimCustomer", "DimAddress", "DimProduct", "DimSupplier", "DimCategory", "DimEmployee", "DimDate",
              "FactSales", "FactSalary", "FactRental")
 
     def tables() -> dict[str, DataFrame]:
-        warehouse = load(spark, Sources(spark, source_dir), store).warehouse
+        warehouse = warehouse_load.load_warehouse(spark, Sources(spark, source_dir), store).warehouse
         return {n: warehouse.table(n) for n in names}
 
     return governed_refresh(spark, tables, store)
@@ -569,10 +574,6 @@ def governed_mart_refresh(spark: SparkSession, source_dir: str, target: str | No
 
 def etl_run_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The run ledger after a governed refresh: one row per run."""
-    from ledgerloom.plans.governance import RunLedger
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-
     store = TableStore(spark, target or work_path(spark, "runs"))
     governed_mart_refresh(spark, source_dir, target=store.root)
     return RunLedger(store).history()
@@ -582,11 +583,7 @@ def etl_run_history(spark: SparkSession, source_dir: str, target: str | None = N
 
 def stage_collections(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Copy every raw table into a JSON-lines collection under ``target``."""
-    from ledgerloom.plans.staging import stage_report
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.documents import replicate
-
-    return stage_report(spark, replicate(spark, source_dir, target or work_path(spark, "collections")))
+    return staging.stage_report(spark, replicate(spark, source_dir, target or work_path(spark, "collections")))
 
 
 def quarantine_incomplete_rentals(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -594,66 +591,45 @@ def quarantine_incomplete_rentals(spark: SparkSession, source_dir: str, target:
 
     The rental collection is staged, read with the declared schema, and rows
     missing a required field are written aside with the field's name."""
-    from ledgerloom.plans.staging import split_incomplete
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.documents import replicate, scan_documents
-    from ledgerloom.sources.storage import TableStore
-    from ledgerloom.sources.tables import RENTAL
-
     root = target or work_path(spark, "rental-quarantine")
     replicate(spark, source_dir, f"{root}/collections", tables=["rental"])
     docs = scan_documents(spark, f"{root}/collections/rental", RENTAL)
-    complete, quarantined = split_incomplete(docs)
+    complete, quarantined = staging.split_incomplete(docs)
     TableStore(spark, root).replace(quarantined, "rental_quarantine")
     return complete
 
 
 def latest_renter_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each renter's most recently updated row."""
-    from ledgerloom.plans.staging import latest_renter_version as latest
-
-    return latest(Sources(spark, source_dir).renter)
+    return staging.latest_renter_version(Sources(spark, source_dir).renter)
 
 
 def renter_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense surrogate keys for renter ids on a first load."""
-    from ledgerloom.plans.staging import renter_surrogate_keys as keys
-
-    return keys(Sources(spark, source_dir).renter)
+    return staging.renter_surrogate_keys(Sources(spark, source_dir).renter)
 
 
 def continue_renter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Renter keys on a reload: stored keys kept, new ids numbered after them."""
-    from ledgerloom.plans.staging import continue_renter_keys as keys
-
-    return keys(Sources(spark, source_dir).renter)
+    return staging.continue_renter_keys(Sources(spark, source_dir).renter)
 
 
 def renter_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every key, NOT NULL, length and foreign-key violation of renters."""
-    from ledgerloom.plans.staging import renter_constraint_violations as violations
-
     s = Sources(spark, source_dir)
-    return violations(s.renter, s.address)
+    return staging.renter_constraint_violations(s.renter, s.address)
 
 
 def capped_hr_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """At most 1,000 HR employees, lowest employee numbers first."""
-    from ledgerloom.plans.staging import capped_extract
-
-    return capped_extract(Sources(spark, source_dir).hr_employee, "emp_no", 1000)
+    return staging.capped_extract(Sources(spark, source_dir).hr_employee, "emp_no", 1000)
 
 
 def ensure_date_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Extend the date dimension at ``target`` with every source event date."""
-    from ledgerloom.plans.staging import ensure_date_dimension as ensure
-    from ledgerloom.plans.warehouse import source_event_dates
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-
     s = Sources(spark, source_dir)
     store = TableStore(spark, target or work_path(spark, "dates"))
-    return ensure(store, source_event_dates(s.rental, s.payment, s.order_line, s.hr_history))
+    return staging.ensure_date_dimension(store, wh.source_event_dates(s.rental, s.payment, s.order_line, s.hr_history))
 
 
 def replace_source_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -661,16 +637,11 @@ def replace_source_rows(spark: SparkSession, source_dir: str, target: str | None
 
     The customer dimension is loaded from both sources, then the rental
     source's rows are replaced with a fresh load."""
-    from ledgerloom.plans.staging import replace_source_rows as replace
-    from ledgerloom.plans.warehouse import NORTHWIND, SAKILA
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-
     w = _wh(spark, source_dir)
     store = TableStore(spark, target or work_path(spark, "customers"))
-    store.replace(w.dim_customer_renter, "DimCustomer", SAKILA)
-    store.replace(w.dim_customer_trade, "DimCustomer", NORTHWIND)
-    return replace(store, "DimCustomer", SAKILA, w.dim_customer_renter)
+    store.replace(w.dim_customer_renter, "DimCustomer", wh.SAKILA)
+    store.replace(w.dim_customer_trade, "DimCustomer", wh.NORTHWIND)
+    return staging.replace_source_rows(store, "DimCustomer", wh.SAKILA, w.dim_customer_renter)
 
 
 # Streams.
@@ -679,9 +650,6 @@ def rental_stream_ingest(spark: SparkSession, source_dir: str, target: str | Non
     """Ingest delivered rentals as a stream into a deduplicated table.
 
     Run again with the same ``target``, it takes in only files it has not seen."""
-    from ledgerloom.session import work_path
-    from ledgerloom.streaming import rentals
-
     root = target or work_path(spark, "rental-stream")
     # The pattern finds the table whether it is one file or a folder of files.
     delivered = f"{table_path(source_dir, 'rental')}*"
@@ -691,10 +659,6 @@ def rental_stream_ingest(spark: SparkSession, source_dir: str, target: str | Non
 
 def payment_stream_monthly_revenue(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly rental revenue, kept up to date from the stream of payments."""
-    from ledgerloom.session import work_path
-    from ledgerloom.sources.storage import TableStore
-    from ledgerloom.streaming import rentals
-
     root = target or work_path(spark, "payment-stream")
     store = TableStore(spark, f"{root}/tables")
     delivered = f"{table_path(source_dir, 'payment')}*"

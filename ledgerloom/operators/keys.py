@@ -38,19 +38,23 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def assign_keys(df: DataFrame, key: str, order_by: str | Sequence[str], start: int = 0) -> DataFrame:
+def assign_keys(
+    df: DataFrame, key: str, order_by: str | Sequence[str], start: int = 0, stored: bool = False
+) -> DataFrame:
     """Add ``key`` = start + 1, start + 2, ... in ascending ``order_by`` order.
 
     ``order_by`` must identify rows (it is a natural key, or a key of the
-    fact).  The key column comes first in the result.
+    fact).  The key column comes first in the result.  ``stored`` says that
+    ``df`` is cheap to read twice (a table or a checkpoint), so it isn't persisted.
     """
     order = _as_list(order_by)
     checkpoint_dir(df.sparkSession)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    source = df if stored else df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frozen = source.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     finally:
-        source.unpersist()
+        if not stored:
+            source.unpersist()
     tagged = frozen.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MID))
     counts = dict(
         (r[_PART], r["n"]) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()

@@ -16,7 +16,9 @@ because it matches nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -151,6 +155,17 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def register_buildable(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]]) -> None:
+    """Expose every table that can be built.  Rules that read one of the others
+    find no such view and record an error; all the rest still count."""
+    for name, build in builders.items():
+        try:
+            register_views({name: build()})
+        except Exception as error:  # whatever a source table may raise
+            log.error("%s cannot be built, the rules that read it will fail: %s", name, error)
+            spark.catalog.dropTempView(name)
+
+
 def as_query(rule_sql: str) -> str:
     """Wrap rule text so that only a query can parse."""
     body = rule_sql.strip().rstrip(";")
@@ -250,6 +265,71 @@ def rule_result(spark: SparkSession, rule: Rule) -> DataFrame:
     return spark.sql(as_query(rule.logic)).select(F.col("failed_count").cast("long").alias("failed_count"))
 
 
+# Facts that hold one source's rows do not name it.
+FACT_SOURCES = {"FactSales": "NORTHWIND", "FactRental": "SAKILA"}
+
+
+def scorecard(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows checked, passed and failed for every rule and source system.
+
+    ``tables`` are the views the rules read.  Each judged table is read once:
+    its rows are marked with the rules they fail and counted by source.  The
+    uniqueness rule counts distinct keys instead of rows.
+    """
+
+    def marked(name: str, *references: tuple[str, str]) -> DataFrame:
+        """The table with ``no_<Table>`` where a reference matches nothing."""
+        rows = tables[name]
+        if name in FACT_SOURCES:
+            rows = rows.withColumn("SourceSystem", F.lit(FACT_SOURCES[name]))
+        for key, other in references:
+            target = {"OrderDateKey": "DateKey"}.get(key, key)
+            known = tables[other].select(F.col(target).alias(key)).distinct().withColumn(f"has_{other}", F.lit(True))
+            rows = rows.join(known, key, "left").withColumn(f"no_{other}", F.col(f"has_{other}").isNull())
+        return rows
+
+    suppliers = tables["DimSupplier"].select("SupplierKey", F.upper("SourceSystem").alias("supplier_source"))
+    judged = {
+        "DimCustomer": (marked("DimCustomer", ("AddressKey", "DimAddress")), {1: "no_DimAddress"}),
+        "DimProduct": (
+            marked("DimProduct", ("SupplierKey", "DimSupplier"), ("CategoryKey", "DimCategory")).join(
+                suppliers, "SupplierKey", "left"),
+            {2: "no_DimSupplier", 3: "no_DimCategory", 11: "upper(SourceSystem) <> supplier_source"},
+        ),
+        "DimEmployee": (marked("DimEmployee", ("AddressKey", "DimAddress")), {7: "no_DimAddress"}),
+        "FactSales": (
+            marked("FactSales", ("ProductKey", "DimProduct"), ("CustomerKey", "DimCustomer"),
+                   ("EmployeeKey", "DimEmployee"), ("OrderDateKey", "DimDate")),
+            {4: "no_DimProduct OR no_DimCustomer OR no_DimEmployee OR no_DimDate"},
+        ),
+        "FactSalary": (marked("FactSalary"), {}),
+        "FactRental": (marked("FactRental"), {}),
+    }
+    parts = []
+    for name, (rows, failures) in judged.items():
+        failures |= {r.rule_id: r.check_predicate for r in RULES if r.check_table == name}
+        counts = rows.groupBy("SourceSystem").agg(F.count("*").alias("checked"), *[
+            F.count_if(F.expr(failed)).alias(f"failed_{rule}") for rule, failed in failures.items()
+        ])
+        each = F.array(*[
+            F.struct(F.lit(rule).alias("Rule_ID"), F.col(f"failed_{rule}").alias("failed")) for rule in failures
+        ])
+        parts.append(counts.select("SourceSystem", "checked", F.inline(each)))
+    holders = tables["DimEmployee"].where("EmployeeKey IS NOT NULL").groupBy("EmployeeKey").agg(
+        F.count("*").alias("rows"), F.collect_set("SourceSystem").alias("sources")
+    )
+    parts.append(holders.select(F.explode("sources").alias("SourceSystem"), "rows").groupBy("SourceSystem").agg(
+        F.count("*").alias("checked"), F.lit(9).alias("Rule_ID"), F.count_if(F.col("rows") > 1).alias("failed")
+    ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(
+        "Rule_ID", "SourceSystem", F.col("checked").alias("Records_Checked"),
+        (F.col("checked") - F.col("failed")).alias("Records_Passed"), F.col("failed").alias("Records_Failed"),
+    )
+
+
 # Plain-SQL statements of each rule over the raw tables (DuckDB), for the tests.
 
 def _over_warehouse(rule_sql: str) -> str:
@@ -308,3 +388,33 @@ RULE_PRODUCT_SUPPLIER_SOURCE_MATCH_SQL = _over_warehouse(
     "WHERE upper(p.SourceSystem) <> upper(s.SourceSystem)")
 RULE_FACTRENTAL_VALID_DATES_SQL = _over_warehouse(
     "SELECT count(*) AS failed_count FROM FactRental WHERE RentalDateKey > ReturnDateKey")
+
+# The table whose rows each rule judges.
+_JUDGED = {
+    1: "DimCustomer", 2: "DimProduct", 3: "DimProduct", 4: "FactSales", 5: "FactSales", 6: "FactSalary",
+    7: "DimEmployee", 8: "DimCustomer", 9: "DimEmployee", 10: "DimCustomer", 11: "DimProduct", 12: "FactRental",
+}
+_SCORED = {
+    1: "AddressKey IS NULL OR AddressKey NOT IN (SELECT AddressKey FROM DimAddress)",
+    2: "SupplierKey IS NULL OR SupplierKey NOT IN (SELECT SupplierKey FROM DimSupplier)",
+    3: "CategoryKey IS NULL OR CategoryKey NOT IN (SELECT CategoryKey FROM DimCategory)",
+    4: "ProductKey IS NULL OR CustomerKey IS NULL OR EmployeeKey IS NULL OR OrderDateKey IS NULL",
+    5: "Quantity < 0 OR UnitPrice < 0 OR Discount < 0",
+    6: "ValidFromDateKey > ValidToDateKey",
+    7: "AddressKey IS NULL OR AddressKey NOT IN (SELECT AddressKey FROM DimAddress)",
+    8: "Email IS NOT NULL AND lower(Email) NOT LIKE '%@%.%'",
+    9: "EmployeeKey IN (SELECT EmployeeKey FROM DimEmployee GROUP BY 1 HAVING count(*) > 1)",
+    10: "upper(SourceSystem) NOT IN ('SAKILA', 'NORTHWIND', 'EMPLOYEES')",
+    11: "SupplierKey IN (SELECT SupplierKey FROM DimSupplier s WHERE upper(s.SourceSystem) <> upper(t.SourceSystem))",
+    12: "RentalDateKey > ReturnDateKey",
+}
+
+
+def _score_sql(rule: int, failed: str) -> str:
+    source = f"'{FACT_SOURCES[_JUDGED[rule]]}'" if _JUDGED[rule] in FACT_SOURCES else "SourceSystem"
+    return f"SELECT {rule} AS id, {source} AS source, count(*) AS n, count(*) FILTER (WHERE {failed}) AS bad FROM {_JUDGED[rule]} t GROUP BY 2"
+
+
+SCORECARD_SQL = _over_warehouse(
+    "SELECT id AS Rule_ID, source AS SourceSystem, n AS Records_Checked, n - bad AS Records_Passed, bad AS Records_Failed "
+    f"FROM ({' UNION ALL '.join(_score_sql(*rule) for rule in _SCORED.items())})")

@@ -146,11 +146,13 @@ def store_revenue_resolved(payment: DataFrame, staff: DataFrame, dims: StarDims)
 
 
 def fact_store_revenue(resolved: DataFrame) -> DataFrame:
-    """Rows whose lookups all succeeded, keyed 1..n by payment_id."""
+    """Rows whose lookups all succeeded, keyed 1..n by payment_id.
+
+    ``resolved`` is read more than once, so pass it materialised."""
     ok = resolved.filter(
         F.col("DateKey").isNotNull() & F.col("StoreKey").isNotNull() & F.col("CustomerKey").isNotNull()
     )
-    return assign_keys(ok, "StoreRevenueKey", "payment_id").select(
+    return assign_keys(ok, "StoreRevenueKey", "payment_id", stored=True).select(
         "StoreRevenueKey", "DateKey", "StoreKey", "CustomerKey", "Amount"
     )
 
@@ -182,7 +184,7 @@ def fact_film_rentals(resolved: DataFrame) -> DataFrame:
     unknown = resolved.filter(F.col("StoreKey").isNull()).count()
     if unknown:
         raise LookupMissError(f"fact_film_rentals: {unknown} payments name an unknown store")
-    return assign_keys(resolved, "FilmRentalKey", "payment_id").select(
+    return assign_keys(resolved, "FilmRentalKey", "payment_id", stored=True).select(
         "FilmRentalKey", "DateKey", "FilmKey", "StoreKey", "InventoryKey", "RentalDurationMinutes"
     )
 

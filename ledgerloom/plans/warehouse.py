@@ -167,6 +167,7 @@ def key_rows(rows: DataFrame, table: str, start: int = 0, stored: DataFrame | No
     the stored maximum over all sources.
     """
     schema, key, natural = DIMENSIONS[table]
+    rows = rows.where(F.col(ORDER).isNotNull())  # a row without an id is no member
     unkeyed = conform(rows, StructType([f for f in schema.fields if f.name != key]), keep=(ORDER,))
     if stored is None:
         from ledgerloom.operators.keys import assign_keys
@@ -271,6 +272,12 @@ def _source_keys(dim: DataFrame, source: str, natural: str, key: str) -> DataFra
     return dim.filter(F.col("SourceSystem") == source).select(natural, key)
 
 
+def rental_dates(rental: DataFrame) -> DataFrame:
+    """The date keys of every distinct rental, before any key lookup."""
+    r = distinct_by(rental.select("rental_id", "rental_date", "return_date"), "rental_id")
+    return r.select(date_key("rental_date").alias("RentalDateKey"), date_key("return_date").alias("ReturnDateKey"))
+
+
 def fact_rental(
     rental: DataFrame,
     payment: DataFrame,
@@ -576,6 +583,7 @@ WRITTEN_DATE_KEYS: dict[str, tuple[str, ...]] = {
     "FactRental": ("RentalDateKey", "ReturnDateKey"),
     "FactSales": ("OrderDateKey",),
     "DimEmployee": ("ValidFromDateKey",),
+    "DimCustomerHistory": ("ValidFromDateKey", "ValidToDateKey"),
     "FactSalary": ("ValidFromDateKey", "ValidToDateKey"),
     "FactEmployeeTitles": ("ValidFromDateKey", "ValidToDateKey"),
     "FactDeptAssignment": ("ValidFromDateKey", "ValidToDateKey"),

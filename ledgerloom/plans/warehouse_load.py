@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.calendar import new_dates
 from ledgerloom.parallel import run_concurrently
 from ledgerloom.plans import warehouse as wh
+from ledgerloom.plans.staging import renter_constraint_violations
 from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
 
 
 def _distinct(df: DataFrame, col: str) -> int:
-    return df.select(col).distinct().count()
+    return df.select(col).dropna().distinct().count()
 
 
 class BuiltWarehouse:
@@ -259,6 +260,8 @@ def _load_source(source: str, src: Sources, store: TableStore) -> dict[str, str]
         return lambda: wh.key_rows(rows(), table, stored=stored(table))
 
     if source == wh.SAKILA:
+        # Visible at once, so that they can be read even if the load then fails.
+        store.replace(renter_constraint_violations(src.renter, src.address), "RenterViolations", source)
         stages = [
             {"DimAddress": dim("DimAddress", lambda: wh.rental_addresses(src.address)),
              "DimProduct": dim("DimProduct", lambda: wh.rental_films(src.film))},

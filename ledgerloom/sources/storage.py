@@ -10,9 +10,12 @@ overwrites data in place:
   system such as ``SAKILA``, or ``ALL`` for unpartitioned tables):
   ``<root>/_manifests/<partition>/<seq>.json`` maps each table to its list of
   version folders;
-* publishing writes the next manifest file; readers take the highest one.
-  Creating a new file is atomic on HDFS and object stores alike, so a set of
-  tables written together becomes visible together, or not at all.
+* publishing writes the next manifest under a temporary name and renames it;
+  readers take the highest one.  So a set of tables written together becomes
+  visible together, or not at all.  This needs a file system whose rename is
+  atomic and refuses an existing target, such as HDFS or a store with a
+  hierarchical namespace; on plain object stores and local disks let one
+  writer at a time publish.
 
 A ``TableStore`` instance reads each manifest once and keeps it until it
 publishes to that partition itself, so a job sees one consistent snapshot of
@@ -43,6 +46,7 @@ class _FS:
     """Minimal Hadoop FileSystem access (works for any URI the cluster reads)."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -61,12 +65,22 @@ class _FS:
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
     def create_text(self, p: str, text: str) -> None:
-        """Create a new file; fails if it already exists (no silent clobber)."""
-        out = self._fs(p).create(self._path(p), False)
+        """Create a new file that is never seen half-written; fails if it exists."""
+        folder, _, name = p.rpartition("/")
+        aside = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        out = self._fs(aside).create(self._path(aside), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        target = self._fs(p).makeQualified(self._path(p))
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf)
+        refuse_existing = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(self._fs(p).makeQualified(self._path(aside)), target, refuse_existing)
+        except Exception:
+            self.delete_own(aside)
+            raise
 
     def read_text(self, p: str) -> str:
         fs = self._fs(p)
@@ -83,7 +97,7 @@ class _FS:
             stream.close()
 
     def delete_own(self, p: str) -> None:
-        """Remove a folder this process created in the current run."""
+        """Remove a file or folder this process created in the current run."""
         self._fs(p).delete(self._path(p), True)
 
 
@@ -104,7 +118,7 @@ class TableStore:
         return f"{self.root}/{MANIFESTS}/{partition}"
 
     def _read_latest_manifest(self, partition: str) -> tuple[int, dict[str, list[str]]]:
-        names = sorted(n for n in self.fs.list_names(self._manifest_dir(partition)) if n.endswith(".json"))
+        names = sorted(n for n in self.fs.list_names(self._manifest_dir(partition)) if n.endswith(".json") and n[0] != ".")
         if not names:
             return 0, {}
         latest = names[-1]

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "address", "staff", "renter", "film", "film_actor", "inventory", "rental", "payment", "product",
-    "order_line", "hr_employee", "hr_history",
+    "order_line", "hr_employee", "hr_history", "stored_key",
 ]
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.plans import exploration as ex
-from ledgerloom.plans import marts, quality, staging, stars
+from ledgerloom.plans import load_checks, marts, quality, reloads, staging, stars
 from ledgerloom.plans import warehouse as wh
 
 from .conftest import TABLES, rows, sql_rows
@@ -64,6 +64,11 @@ CASES = {
     "fact_dept_manager": wh.FACT_DEPT_MANAGER_SQL,
     "load_warehouse": wh.LOAD_WAREHOUSE_SQL,
     "dim_date_warehouse": wh.DIM_DATE_WAREHOUSE_SQL,
+    "warehouse_constraint_violations": load_checks.CONSTRAINT_VIOLATIONS_SQL,
+    "odd_rows_warehouse": load_checks.ROW_ACCOUNT_SQL,
+    "warehouse_reload_keys": reloads.RELOADED_KEYS_SQL,
+    "renter_history_dimension": reloads.RENTER_HISTORY_SQL,
+    "quality_scorecard": quality.SCORECARD_SQL,
     "sales_monthly_rate": marts.SALES_MONTHLY_RATE_SQL,
     "sales_monthly_amount": marts.SALES_MONTHLY_AMOUNT_SQL,
     "sales_monthly_gross": marts.SALES_MONTHLY_GROSS_SQL,
@@ -114,6 +119,7 @@ ODD_CASES = [
     "renter_constraint_violations", "quarantine_incomplete_rentals", "normalize_hr_dates", "star_dim_customer",
     "fact_store_revenue", "fact_actor_category", "dim_customer_renter", "fact_rental", "dim_customer_trade",
     "dim_employee_trade", "fact_sales", "dim_department", "fact_salary", "fact_dept_manager",
+    "odd_rows_warehouse", "warehouse_constraint_violations", "renter_history_dimension",
 ]
 
 
