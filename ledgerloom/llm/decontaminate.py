@@ -2,13 +2,13 @@
 
 The test items are indexed: for each term a posting list with the term's BM25
 impact in every item, as a share of what the item scores against itself, and
-the largest impact in each block of items.  Every
-training document is cut into overlapping passages, and each passage queries
-the index for all items that score above a threshold.  Block-max WAND skips items that cannot reach it.  An item can
-only reach its threshold in a passage that holds one of its key terms - so few
-that the others together fall short - and passages without any are not
-searched at all.  Retrieved items are then verified: both the question and the
-answer must be found in the document, by runs of five words.
+the largest impact in each block of items.  Every training document is cut into
+overlapping passages, and each passage queries the index for all items that
+score above a threshold.  Block-max WAND skips items that cannot reach it.  An
+item can only reach its threshold in a passage that holds one of its key terms
+- so few that the others together fall short - and passages without any are
+not searched at all.  Retrieved items are then verified: both the question and
+the answer must be found in the document, by runs of five words.
 
 The index is shipped to the tasks in shards of at most ``SHARD_ITEMS`` items,
 one pass over the documents for each, so what is broadcast stays bounded.
@@ -194,7 +194,7 @@ def find_leaks(
     ``share`` is the part of an item's score against itself from which it is
     retrieved, ``overlap`` the part of the five-word runs of its question and
     of its answer that must occur near the passage.  Words are compared
-    without regard to ASCII punctuation and to the case of A-Z.  NULL and empty
+    without regard to ASCII punctuation and to case.  NULL and empty
     texts on either side match nothing, and items without an id are left out;
     repeated items count once.  Repeated rows and other columns of
     ``documents`` stay, a column named ``leaks`` is replaced, and either table

@@ -34,8 +34,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-_CASELESS = _BYTE_VALUES.copy()
-_CASELESS[65:91] = _BYTE_VALUES[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -59,12 +57,13 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions in ``data``; the words of text
     ``i`` are those from ``first[i]`` up to ``first[i + 1]``.  With ``plain``,
-    ASCII punctuation separates words too and A-Z equal a-z.
+    ASCII punctuation separates words too and case makes no difference.
     """
 
     def __init__(self, texts: pa.Array, plain: bool = False):
-        self.plain = plain
         texts = pc.fill_null(texts, "").cast(pa.large_string())
+        if plain:
+            texts = pc.utf8_lower(texts)
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         whole = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -87,8 +86,7 @@ class Words:
         """A 64-bit name for each word."""
         power, inverse = _powers_up_to(len(self.data))
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        values = _CASELESS if self.plain else _BYTE_VALUES
-        np.cumsum(values[self.data] * power[: len(self.data)], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
 
     def text_of_word(self) -> np.ndarray:

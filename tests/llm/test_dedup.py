@@ -126,7 +126,7 @@ def test_repeats_between_many_chunks(spark, monkeypatch, texts):
 
 def test_leaks_are_found_and_nothing_else(spark):
     rng = random.Random(9)
-    words = ["".join(rng.choices("abcdefghijkl", k=rng.randint(2, 8))) for _ in range(3000)]
+    words = ["".join(rng.choices("abcdéfgñijкl", k=rng.randint(2, 8))) for _ in range(3000)]
     items = {i: " ".join(rng.choices(words, k=rng.choice([8, 20, 40, 150]))) for i in range(80)}
     docs, want = {}, set()
     for d in range(200):
