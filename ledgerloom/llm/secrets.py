@@ -1,9 +1,11 @@
 """Secrets in texts: known credential shapes and random-looking strings.
 
-Known shapes are regular expressions.  Beyond those, a window slides over
-every long candidate string; its Shannon entropy is kept up to date from the
+Known shapes are regular expressions.  Beyond those, windows slide over every
+long candidate string; the Shannon entropy of each is kept up to date from the
 counts of the character that enters and the one that leaves, and a string is
-reported when a window is as random as its character class allows.  An
+reported when a window is as random as its character class allows.  Few
+letters in a row look alike whether drawn at random or taken from words, so
+longer windows, which tell them apart, are tried too.  An
 allow-list silences placeholders and public constants; it never silences a
 known shape.
 """
@@ -28,13 +30,15 @@ KINDS = [kind for kind, _, _ in SHAPES] + ["random"]
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes, narrowest first, with the entropy in bits per character
-# from which a window of 20 counts as random.  Words run together stay below.
+# from which a window of each length counts as random.  The longer windows take
+# at most three in a hundred strings of up to 70 characters of joined words.
 CLASSES = (
-    ("digits", re.compile(r"[0-9]+"), 9.0),
-    ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.1),
-    ("letters of one case", re.compile(r"[a-z_=-]+|[A-Z_=-]+"), 4.1),
-    ("letters", re.compile(r"[A-Za-z_=/-]+"), 4.0),
-    ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7),
+    ("digits", re.compile(r"[0-9]+"), {}),
+    ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), {WINDOW: 3.1}),
+    ("letters of one case", re.compile(r"[a-z_=-]+|[A-Z_=-]+"), {WINDOW: 4.1, 32: 4.1, 64: 4.2}),
+    ("letters", re.compile(r"[A-Za-z_=/-]+"), {WINDOW: 4.0, 32: 4.4, 64: 4.7}),
+    ("base32", re.compile(r"[a-z2-7=]+|[A-Z2-7=]+"), {WINDOW: 3.7, 32: 4.0, 64: 4.4}),
+    ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), {WINDOW: 3.7}),
 )
 # Placeholders, alphabets written out and identifiers that are not secret.
 ALLOWED = (
@@ -43,23 +47,23 @@ ALLOWED = (
     re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
 )
 
-_PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+_PLOGP = [0.0] + [n * math.log2(n) for n in range(1, 65)]
 
 
-def is_random(candidate: str, threshold: float) -> bool:
+def is_random(candidate: str, threshold: float, window: int = WINDOW) -> bool:
     """Whether some window of the string reaches the entropy threshold."""
     counts = dict.fromkeys(candidate, 0)
-    total, limit = 0.0, WINDOW * (math.log2(WINDOW) - threshold) + 1e-9
+    total, limit = 0.0, window * (math.log2(window) - threshold) + 1e-9
     for i, char in enumerate(candidate):
-        if i >= WINDOW:
-            old = candidate[i - WINDOW]
+        if i >= window:
+            old = candidate[i - window]
             n = counts[old]
             total += _PLOGP[n - 1] - _PLOGP[n]
             counts[old] = n - 1
         n = counts[char]
         total += _PLOGP[n + 1] - _PLOGP[n]
         counts[char] = n + 1
-        if i >= WINDOW - 1 and total <= limit:
+        if i >= window - 1 and total <= limit:
             return True
     return False
 
@@ -75,8 +79,8 @@ def find_secrets(text: str | None, allowed=ALLOWED) -> list[tuple[int, int, int]
     known = sorted(found)
     for m in CANDIDATE.finditer(text):
         value = m.group()
-        threshold = next(least for _, shape, least in CLASSES if shape.fullmatch(value))
-        if threshold > math.log2(WINDOW) or not is_random(value, threshold):
+        thresholds = next(least for _, shape, least in CLASSES if shape.fullmatch(value))
+        if not any(len(value) >= window and is_random(value, least, window) for window, least in thresholds.items()):
             continue
         if any(a <= m.start() and m.end() <= b for a, b, _ in known) or any(p.search(value) for p in allowed):
             continue

@@ -93,6 +93,21 @@ def test_entropy_equals_recounting_every_window():
                 assert is_random(text, threshold) == (most >= threshold)
 
 
+def test_long_keys_of_letters_are_found():
+    """The keys are drawn at random for the test."""
+    rng = random.Random(8)
+
+    def share_found(alphabet, length):
+        return sum(bool(find_secrets("".join(rng.choices(alphabet, k=length)))) for _ in range(300)) / 300
+
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    assert share_found(lower, 64) > 0.9 and share_found(lower.upper(), 64) > 0.9
+    assert share_found(lower, 32) > 0.25
+    assert share_found(lower.upper() + "234567", 32) > 0.9
+    assert find_secrets("how-to-read-the-results-of-a-long-running-query-without-any-further-tools") == []
+    assert find_secrets("thequickanswertoaquestionthatnobodyhadeveraskedbeforetoday") == []
+
+
 def test_secrets_of_a_table(spark):
     rows = [(1, f"a token={TOKEN} b"), (2, None), (3, ""), (1, "x" * 200_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'old' as secrets")
