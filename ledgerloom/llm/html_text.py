@@ -4,6 +4,8 @@ A tree is built from the tags, with the elements that HTML lets authors leave
 open closed where the next tag implies it.  Rendering walks the tree: hidden
 elements are skipped, blocks stand on lines of their own, list items carry
 bullets or numbers, and the cells of a table are padded to aligned columns.
+As in browsers, a cell outside a row opens one, and what stands in a table
+but in none of its cells comes before the table.
 """
 
 from __future__ import annotations
@@ -23,18 +25,29 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title textarea select option datalist iframe object svg math audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas "
+                   "desc defs metadata symbol annotation annotation-xml".split())
 # Blocks with an empty line around them, and blocks on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html "
     "legend li main menu nav search section summary tr".split()
 )
+# Elements that start a line but may stand within a paragraph.
+LINES = BLOCKS | frozenset("option optgroup textarea text foreignobject".split())
+# Where the parts of a table belong; whatever else is open there ends.
+PLACES = {
+    "tr": frozenset(["table", "thead", "tbody", "tfoot"]), **dict.fromkeys(("td", "th"), frozenset(["table", "thead", "tbody", "tfoot", "tr"])),
+    **dict.fromkeys(("caption", "colgroup", "col", "thead", "tbody", "tfoot"), frozenset(["table"])),
+}
+ROWS = frozenset("table thead tbody tfoot tr colgroup".split())
+CELLS = frozenset("td th caption".split())
 # What an opening tag closes, and the elements beyond which it does not look.
 CLOSES = {
     "li": ({"li", "p"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
     "tr": ({"tr", "td", "th", "p", "caption"}, {"table"}), "td": ({"td", "th", "p"}, {"tr", "table"}),
     "th": ({"td", "th", "p"}, {"tr", "table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}), "optgroup": ({"option", "optgroup"}, {"select"}),
     **{t: ({"tr", "td", "th", "p", "thead", "tbody", "tfoot", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")},
 }
 CLOSES_P = ({"p"}, {"table", "td", "th", "li", "div", "article", "section", "blockquote", "button"})
@@ -61,6 +74,28 @@ def _open(tag: str, attributes: str) -> Node:
     return Node(tag, shown, start)
 
 
+def _innermost(stack: list[Node], tags: frozenset) -> int:
+    """The depth of the innermost open element with one of the tags, or 0."""
+    return next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag in tags), 0)
+
+
+def _place(stack: list[Node], child: Node | str) -> None:
+    """Add a child to the open element; in a table outside its cells, only the
+    table's own parts and blanks stay, and the rest goes before the table."""
+    parent = stack[-1]
+    if isinstance(child, str):
+        stays = not child.strip()
+        if parent.tag in ("svg", "g"):  # drawings show the text of their text elements only
+            return
+    else:
+        stays = child.tag in PLACES
+    table = 0 if stays or parent.tag not in ROWS else _innermost(stack, frozenset(["table"]))
+    if table:
+        stack[table - 1].children.insert(-1, child)
+    else:
+        parent.children.append(child)
+
+
 def parse(source: str) -> Node:
     """The tree of a page; text is held as strings among the children."""
     root = Node("html")
@@ -68,16 +103,22 @@ def parse(source: str) -> Node:
     at = 0
     for m in TOKEN.finditer(source):
         if m.start() > at:
-            stack[-1].children.append(html.unescape(source[at : m.start()]))
+            _place(stack, html.unescape(source[at : m.start()]))
         at = m.end()
         tag = (m.group(5) or "").lower()
         if not tag:  # a comment, a doctype, or an element whose content is not markup
+            if (m.group(1) or "").lower() == "textarea":
+                node = _open("textarea", m.group(2))
+                node.children.append(html.unescape(m.group(3)))
+                _place(stack, node)
             continue
         if m.group(4):
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
                     break
+                if stack[depth].tag == "table" or stack[depth].tag in CELLS and tag not in PLACES and tag != "table":
+                    break  # an end tag does not reach out of a cell
             continue
         closes, until = CLOSES.get(tag) or (CLOSES_P if tag in BLOCKS else ((), ()))
         if closes:
@@ -88,14 +129,22 @@ def parse(source: str) -> Node:
                     cut = depth
                 depth -= 1
             del stack[cut:]
+        if tag in PLACES and (depth := _innermost(stack, PLACES[tag])):
+            del stack[depth + 1 :]
+            if tag in ("td", "th") and stack[-1].tag != "tr":
+                row = Node("tr")
+                stack[-1].children.append(row)
+                stack.append(row)
+        elif tag == "table" and (depth := _innermost(stack, CELLS | {"table"})) and stack[depth].tag == "table":
+            del stack[depth:]
         if tag == "html":
             continue
         node = _open(tag, m.group(6))
-        stack[-1].children.append(node)
+        _place(stack, node)
         if tag not in VOID and not (m.group(6).endswith("/") and tag not in BLOCKS):
             stack.append(node)
     if at < len(source):
-        stack[-1].children.append(html.unescape(source[at:]))
+        _place(stack, html.unescape(source[at:]))
     return root
 
 
@@ -183,7 +232,7 @@ def _render(root: Node, page: Page) -> None:
         if tag == "br":
             page.broken(min(2, page.gap + 1))
             continue
-        lines = 2 if tag in SPACED else 1 if tag in BLOCKS else 0
+        lines = 2 if tag in SPACED else 1 if tag in LINES else 0
         if lines and not (lists and tag in ("ul", "ol")):
             page.broken(lines)
         elif lines:
@@ -192,10 +241,10 @@ def _render(root: Node, page: Page) -> None:
             _table(node, page)
             page.broken(2)
             continue
-        if tag == "pre":
+        if tag in ("pre", "textarea"):
             for line in "".join(_strings(node)).strip("\n").split("\n"):
                 page.verbatim(line)
-            page.broken(2)
+            page.broken(lines)
             continue
         before = page.indent
         if tag in ("ul", "ol", "menu"):

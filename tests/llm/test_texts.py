@@ -126,6 +126,16 @@ def test_secrets_of_a_table(spark):
     ("<pre>a\n  b</pre>&lt;tag&gt; &amp;amp;", "a\n  b\n\n<tag> &amp;"),
     ("<!-- x --> plain </b> text <", "plain text <"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("<table><td>A</td></table>", "A"),
+    ("<table><tr><td>A</tr><td>B<td>C</table>", "A\nB | C"),
+    ("x <table>one<tr>two<td>A</td>three</tr><div>four</div></table>z", "x onetwothree\nfour\n\nA\n\nz"),
+    ("<div><table><form><tr><td>A</td></form><td>B</div></table>z</div>", "A | B\n\nz"),
+    ("<table><tr><td>A<table><td>B</table>C</table>", "A  B  C"),
+    ("<table><tr><table><td>B</table>", "B"),
+    ("<p>a <math><mi>x</mi><mo>=</mo><mn>1</mn></math> b", "a x=1 b"),
+    ("<svg><title>no</title><desc>no</desc><g>no<text>A</text><path d='M0'/><text>B</text></g></svg>", "A\nB"),
+    ("a<textarea>\nb <i>\n  c</textarea>d", "a\nb <i>\n  c\nd"),
+    ("<select><option>a<option selected>b</select>c", "a\nb\nc"),
 ])
 def test_page_text(page, text):
     assert render(parse(page)) == text
