@@ -22,10 +22,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id,
+    the first of them if several rows have it, and one without an id only if no
+    row of the group has any."""
+    # Row numbers are stored, as a second reading could number the rows anew.
+    path = work_path(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered, id="row", shingle_words=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc_id"), "row")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min_by("row", rank).alias("row")).select("row")
+    return numbered.join(first, "row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

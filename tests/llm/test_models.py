@@ -86,6 +86,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert nearest(table.limit(0), asked).count() == 0 and nearest(table, asked.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (5, texts[0]), (1, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3])]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])], key=str)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     import corpus_pipeline
 
