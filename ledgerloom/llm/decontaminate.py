@@ -7,8 +7,8 @@ overlapping passages, and each passage queries the index for all items that
 score above a threshold.  Block-max WAND skips items that cannot reach it.  An
 item can only reach its threshold in a passage that holds one of its key terms
 - so few that the others together fall short - and passages without any are
-not searched at all.  Retrieved items are then verified: both the question and
-the answer must be found in the document, by runs of five words.
+not searched at all.  Retrieved items are then verified: most of their words
+must stand in the document in runs of up to five, and part of the answer too.
 
 The index is shipped to the tasks in shards of at most ``SHARD_ITEMS`` items,
 one pass over the documents for each, so what is broadcast stays bounded.
@@ -32,6 +32,7 @@ PASSAGE_WORDS = 128
 PART_WORDS = PASSAGE_WORDS // 2  # longer items are indexed in parts of this length
 BLOCK = 32
 SAMPLE_ROWS = 5_000  # documents whose word frequencies choose the key terms
+ANSWER_OVERLAP = 0.5  # of the answer's words, in pairs: one changed word leaves at least that
 K1, B = 1.2, 0.75
 
 
@@ -42,9 +43,24 @@ def split_item(words: list) -> tuple[list, list]:
     return (words[:cut], words[cut:]) if cut >= 5 else (words, words)
 
 
-def shingles(words: list, size: int = 5) -> set:
-    """Runs of ``size`` words; fewer words make one run of their own."""
-    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+def run_length(count: int) -> int:
+    """How long the runs are by which an item of ``count`` words is verified.
+
+    One changed word leaves fewer than a run's length of words beside it
+    uncovered, so with a fifth of the item 0.8 of it stays covered.  Items of
+    under ten words are too short for that and need longer runs.
+    """
+    return min(5, count // 5 if count >= 10 else count)
+
+
+def covered(words: list, near: list, size: int) -> list[bool]:
+    """Which words stand in a run of ``size`` words that ``near`` holds too."""
+    held = set(zip(*(near[k:] for k in range(size))))
+    found = [False] * len(words)
+    for i, run in enumerate(zip(*(words[k:] for k in range(size)))):
+        if run in held:
+            found[i : i + size] = [True] * size
+    return found
 
 
 class ItemIndex:
@@ -128,12 +144,13 @@ def _matches(index: ItemIndex, names: np.ndarray, keys: np.ndarray, overlap: flo
             n = index.parts[part][0]
             item, words = index.items[n]
             near = names[max(0, begin - len(words)) : begin + PASSAGE_WORDS + len(words)].tolist()
-            shares = []
-            for side in split_item(words):
-                wanted = shingles(side)
-                shares.append(len(wanted & shingles(near, min(5, len(side)))) / len(wanted))
-            if min(shares) >= overlap:
-                best[item] = max(best.get(item, (0.0,)), (float(score), *shares))
+            whole = covered(words, near, run_length(len(words)))
+            if sum(whole) / len(words) < overlap:
+                continue
+            question, answer = map(len, split_item(words))
+            in_answer = sum(covered(words, near, min(2, len(words)))[-answer:]) / answer
+            if in_answer >= ANSWER_OVERLAP:
+                best[item] = max(best.get(item, (0.0,)), (float(score), sum(whole[:question]) / question, in_answer))
     return [(item, *found) for item, found in sorted(best.items())]
 
 
@@ -192,8 +209,11 @@ def find_leaks(
     each with its score and the overlap of question and answer.
 
     ``share`` is the part of an item's score against itself from which it is
-    retrieved, ``overlap`` the part of the five-word runs of its question and
-    of its answer that must occur near the passage.  Words are compared
+    retrieved, ``overlap`` the part of its words that must stand near the
+    passage in the same runs of two to five words; half of the answer's words
+    must stand there in pairs.  An item of ten words or more is so found with
+    any one word changed, unless that word carries over ``1 - share`` of its
+    score.  Words are compared
     without regard to ASCII punctuation and to case.  NULL and empty
     texts on either side match nothing, and items without an id are left out;
     repeated items count once.  Repeated rows and other columns of

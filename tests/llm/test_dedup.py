@@ -124,6 +124,25 @@ def test_repeats_between_many_chunks(spark, monkeypatch, texts):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_leaks_with_one_changed_word():
+    import pyarrow as pa
+
+    from ledgerloom.llm.decontaminate import index_items, leaks_in
+
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    items = [rng.sample(words, n) for n in (10, 12, 15, 20, 24, 40, 60, 150)]
+    index = index_items(list(range(len(items))), pa.chunked_array([[" ".join(i) for i in items]]), 0.75)
+    texts, want = [], []
+    for n, item in enumerate(items):
+        for at in range(len(item)):
+            texts.append(" ".join(rng.choices(words, k=90) + item[:at] + ["changed"] + item[at + 1 :] + rng.choices(words, k=90)))
+            want.append([n])
+        texts.append(" ".join(item[: len(item) - max(5, len(item) // 4)]))  # the question alone is no leak
+        want.append([])
+    assert [[leak["item_id"] for leak in own] for own in leaks_in(pa.array(texts), index, 0.8).to_pylist()] == want
+
+
 def test_leaks_are_found_and_nothing_else(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdéfgñijкl", k=rng.randint(2, 8))) for _ in range(3000)]
