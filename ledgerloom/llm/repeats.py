@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ WINDOW = 13
 DOCUMENTS_PER_CHUNK = 400
 CHUNKS_PER_PART = 16
 NONE = np.uint64(2**64 - 1)
+LAST = 2**63 - 1  # stands for a NULL id, which so comes after all others
 
 # A symbol of the second round spans at most 4 words and depends on 3 words
 # before and 2 after it.  A window of 13 words therefore settles all symbols
@@ -91,7 +93,7 @@ class Chunk:
             words = Words(block.column("text"))
             names = words.names()
             at = np.flatnonzero(whole_windows(words.first, WINDOW))
-            ids = block.column("id").to_numpy(zero_copy_only=False)[words.text_of_word()[at]]
+            ids = pc.fill_null(block.column("id"), LAST).to_numpy(zero_copy_only=False)[words.text_of_word()[at]]
             self.blocks.append((block, words, at, anchors(words, names)[at], window_names(names, WINDOW)[at], ids))
 
     def symbols(self) -> tuple[np.ndarray, np.ndarray]:
@@ -215,13 +217,13 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
 
     Words are told apart as they are written.  A NULL text counts as empty;
     texts of fewer than 13 words stay whole; rows that repeat an id are one
-    document for the question which came first; an empty table gives an empty
-    result.  Other columns are not read.  Windows are matched by 64-bit names.
+    document for the question which came first, and so are rows without an id,
+    which come last and keep their NULL; an empty table gives an empty result.  Other columns are not read.  Windows are matched by 64-bit names.
     """
     chunks = 1 + documents.count() // DOCUMENTS_PER_CHUNK
     parts = 1 + chunks // CHUNKS_PER_PART
     rows = documents.select(
-        F.pmod(F.xxhash64(F.col(id).cast("long")), F.lit(chunks)).alias("chunk"),
+        F.pmod(F.xxhash64(F.coalesce(F.col(id).cast("long"), F.xxhash64(text))), F.lit(chunks)).alias("chunk"),
         F.col(id).cast("long").alias("id"), F.col(text).alias("text"),
     )
     parcel, answer = "part int, chunk long, names binary, notes binary", "chunk long, part int, bits binary"

@@ -124,6 +124,17 @@ def test_repeats_between_many_chunks(spark, monkeypatch, texts):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_of_rows_without_an_id(spark, monkeypatch):
+    from ledgerloom.llm import repeats
+
+    monkeypatch.setattr(repeats, "DOCUMENTS_PER_CHUNK", 3)
+    passages = [" ".join(f"w{p}-{k}" for k in range(20)) for p in range(20)]
+    rows = [(i, f"a{i} {passages[i % 20]}") for i in range(40)] + [(None, f"none {passages[0]}"), (None, None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = rows[:20] + [(i, f"a{i}") for i in range(20, 40)] + [(None, "none"), (None, "")]
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_leaks_with_one_changed_word():
     import pyarrow as pa
 
