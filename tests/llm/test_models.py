@@ -59,6 +59,30 @@ def test_mixed_sample_has_the_target_shares(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_a_share_of_its_own(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'the same five words here' as text", "concat('host', id % 3000) as source", "'en' as lang")
+    docs = docs.union(docs.selectExpr("doc_id + 6000", "text", "'large'", "lang"))
+    chances = {r.source: r.probability for r in mix_sources(docs, source=0.5, part=0.2).collect()}
+    each = {p for s, p in chances.items() if s != "large"}
+    assert len(chances) > 1000 and max(each) - min(each) < 1e-6
+    assert abs(min(each) / chances["large"] / 3000**0.5 - 1) < 0.01  # as tokens to the power of -0.5
+
+
+def test_topics_of_a_rare_language_follow_the_subject(spark, monkeypatch):
+    from ledgerloom.llm import mixing
+
+    monkeypatch.setattr(mixing, "TOPIC_SAMPLE", 50)
+    rare = F.col("id") % 500 < 2
+    subject = F.when(F.col("id") % 2 == 0, "piano violin concert").otherwise("goal striker penalty")
+    words = F.when(rare, "ja no ei kylla mutta").otherwise("and the of with from")
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", subject, words).alias("text"), F.lit("a").alias("source"),
+        F.when(rare, "fi").otherwise("en").alias("lang"), (F.col("id") % 2).alias("subject"),
+    )
+    got = mix_sources(docs, topics=2, part=1.0)
+    assert got.count() == 4000 and got.select("subject", "topic").distinct().count() == 2
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(2000, 16)).astype(np.float32)
