@@ -8,11 +8,13 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat, decontaminate, html_text, mixing, neighbours, quality, repeats, secrets, simhash, url_rules
+from ledgerloom.llm import chat, chat_repair, decontaminate, exact_dedup, html_text, mixing, neighbours, quality, repeats, secrets, simhash, url_rules
 from ledgerloom.sources.tables import table_path
 
 URL_RULES = (
@@ -22,6 +24,8 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
@@ -120,3 +124,18 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = _table(spark, source_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the document of the same text that stays."""
+    return exact_dedup.find_copies(_table(spark, source_dir, "documents"))
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, the edits that repair it, and a
+    digest of the repaired turns."""
+    report, repaired = chat_repair.repair_chats(turns)
+    lines = F.collect_list(F.struct("place", F.concat_ws(":", "role", "text").alias("line")))
+    whole = F.array_join(F.transform(F.sort_array(lines), lambda t: t["line"]), "\n")
+    digests = repaired.groupBy("conv_id").agg(F.sha2(whole, 256).alias("repaired_sha256"))
+    return report.join(digests, "conv_id", "left").fillna(EMPTY_SHA256, "repaired_sha256")
