@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import exploration as ex
-from ledgerloom.plans import load_checks, marts, quality, reloads, reports, staging, star_load, warehouse_load
+from ledgerloom.plans import load_checks, marts, quality, reloads, reports, staging, star_load, timelines, warehouse_load
 from ledgerloom.plans import stars as st
 from ledgerloom.plans import warehouse as wh
 from ledgerloom.plans.governance import RunLedger, governed_refresh
@@ -326,6 +326,12 @@ def renter_history_dimension(spark: SparkSession, source_dir: str, target: str |
     return history
 
 
+def rental_renter_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rental with the renter version that was valid on its day."""
+    s = Sources(spark, source_dir)
+    return timelines.rental_renter_versions(s.rental, reloads.renter_history(s.renter))
+
+
 # Marts.
 
 # Keyed dimensions each warehouse table needs, for concurrent prefetching.
@@ -457,6 +463,12 @@ def department_payroll_monthly(spark: SparkSession, source_dir: str) -> DataFram
     return reports.department_payroll(s.hr_history, s.hr_employee)
 
 
+def employee_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's title, salary and department from day to day."""
+    s = Sources(spark, source_dir)
+    return timelines.employee_timeline(s.hr_history, s.hr_employee)
+
+
 def rule_results_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each governed run's rule counts side by side, with the rules that got worse."""
     return reports.rule_results_history(spark.read.parquet(table_path(source_dir, "rule_result")))

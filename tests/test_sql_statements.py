@@ -5,7 +5,7 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.plans import exploration as ex
-from ledgerloom.plans import load_checks, marts, quality, reloads, staging, stars
+from ledgerloom.plans import load_checks, marts, quality, reloads, staging, stars, timelines
 from ledgerloom.plans import warehouse as wh
 
 from .conftest import TABLES, rows, sql_rows
@@ -28,6 +28,8 @@ CASES = {
     "renter_constraint_violations": staging.RENTER_CONSTRAINT_VIOLATIONS_SQL,
     "capped_hr_extract": staging.CAPPED_HR_EXTRACT_SQL,
     "quarantine_incomplete_rentals": staging.QUARANTINE_INCOMPLETE_RENTALS_SQL,
+    "rental_renter_versions": timelines.RENTAL_RENTER_VERSIONS_SQL,
+    "employee_timeline": timelines.EMPLOYEE_TIMELINE_SQL,
     "normalize_hr_dates": wh.NORMALIZE_HR_DATES_SQL,
     "ensure_date_dimension": wh.ENSURE_DATE_DIMENSION_SQL,
     "replace_source_rows": wh.REPLACE_SOURCE_ROWS_SQL,
