@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import exploration as ex
-from ledgerloom.plans import load_checks, marts, quality, reloads, reports, staging, star_load, timelines, warehouse_load
+from ledgerloom.plans import discovery, drift, load_checks, marts, quality, reloads, reports, staging, star_load, timelines, trends, warehouse_load
 from ledgerloom.plans import stars as st
 from ledgerloom.plans import warehouse as wh
 from ledgerloom.plans.governance import RunLedger, governed_refresh
 from ledgerloom.session import work_path
 from ledgerloom.sources.documents import replicate, scan_documents
 from ledgerloom.sources.storage import TableStore
-from ledgerloom.sources.tables import RENTAL, Sources, table_path
-from ledgerloom.streaming import rentals
+from ledgerloom.sources.tables import RENTAL, SOURCE_SCHEMAS, Sources, table_path
+from ledgerloom.streaming import matching, rentals
 
 log = logging.getLogger(__name__)
 
@@ -463,6 +463,38 @@ def department_payroll_monthly(spark: SparkSession, source_dir: str) -> DataFram
     return reports.department_payroll(s.hr_history, s.hr_employee)
 
 
+def executive_kpi_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by month, year to date and a year before, for each business and both."""
+    s = Sources(spark, source_dir)
+    return trends.executive_kpis(s.payment, wh.sales_lines(s.order_line))
+
+
+def renter_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renters who come back in each month after their first, and what they pay."""
+    s = Sources(spark, source_dir)
+    return trends.renter_cohorts(s.rental, s.payment)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of trade products that share orders, against chance."""
+    return trends.bought_together(Sources(spark, source_dir).order_line)
+
+
+def load_drift(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """How far each month's delivery differs from all earlier ones, from
+    sketches of the loads that are kept at ``target``."""
+    s, store = Sources(spark, source_dir), TableStore(spark, target or work_path(spark, "drift"))
+    drift.store_sketches(store, drift.load_values(s.rental, s.payment))
+    return drift.drift_between_loads(store)
+
+
+def discover_keys_and_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keys of the raw tables, the references between them, and how many lead nowhere."""
+    s = Sources(spark, source_dir)
+    tables = {name: s.table(name) for name in SOURCE_SCHEMAS}
+    return discovery.keys_and_references({**tables, "renter": staging.latest_renter_version(s.renter)})
+
+
 def employee_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each employee's title, salary and department from day to day."""
     s = Sources(spark, source_dir)
@@ -676,3 +708,9 @@ def payment_stream_monthly_revenue(spark: SparkSession, source_dir: str, target:
     delivered = f"{table_path(source_dir, 'payment')}*"
     rentals.stream_monthly_revenue(spark, delivered, store, f"{root}/progress").awaitTermination()
     return rentals.read_monthly_revenue(store)
+
+
+def rental_payment_stream_match(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Rentals matched with their payments as both arrive, with what stays unmatched."""
+    delivered = (f"{table_path(source_dir, name)}*" for name in ("rental", "payment"))
+    return matching.match_whole_tables(spark, *delivered, target or work_path(spark, "payment-match"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import TableConstraints
 from ledgerloom.plans import warehouse as wh
-from ledgerloom.plans.warehouse_load import LOADS
 from ledgerloom.sources.storage import TableStore
 from ledgerloom.sources.tables import Sources
 
@@ -22,6 +21,11 @@ DECLARED = {
     "fact_rental": TableConstraints(not_null=["RentalDateKey", "CustomerKey", "StoreDeptKey", "ProductKey"]),
     "fact_sales": TableConstraints(not_null=["OrderDateKey", "CustomerKey", "ProductKey"]),
 }
+# The warehouse tables that hold those rows.
+STORED_AS = {
+    "DimAddress": "dim_address", "DimCustomer": "dim_customer", "DimProduct": "dim_product", "DimEmployee": "dim_employee",
+    "DimCategory": "dim_category_trade", "FactRental": "fact_rental", "FactSales": "fact_sales",
+}
 CHECK = ["table_name", "column_name", "check_name"]
 VIOLATIONS, COUNTS = "Constraint_Violations", "Constraint_Counts"
 
@@ -79,6 +83,27 @@ def check_constraints(
     return store.read(COUNTS)
 
 
+def store_violations(store: TableStore, tables: dict[str, DataFrame], source: str) -> None:
+    """Store the violating rows of one source's tables, which its load has
+    prepared but not published yet.
+
+    A key must differ from those of the other sources' stored rows too.
+    """
+    out = None
+    for table in tables.keys() & STORED_AS.keys():
+        name = STORED_AS[table]
+        rows = violating_rows(name, tables[table], DECLARED[name])
+        for key in DECLARED[name].primary_key:
+            others = [p for part in store.partitions() if part != source for p in store.versions(table, part)]
+            if others:
+                held = store.spark.read.parquet(*others).select(key).distinct()
+                shared = tables[table].join(held, key, "left_semi").select(F.to_json(F.struct("*")).alias("row"))
+                rows = rows.union(shared.select(F.lit(name), F.lit(key), F.lit("primary_key"), "row")).distinct()
+        out = rows if out is None else out.union(rows)
+    if out is not None:
+        store.replace(out, VIOLATIONS, source)
+
+
 # The source table, and the kinds of its records, that each load draws from.
 DRAWN_FROM: dict[str, tuple[str, tuple[str, ...]]] = {
     "dim_address": ("address", ()), "dim_store_dept": ("staff", ()), "dim_employee_staff": ("staff", ()),
@@ -97,6 +122,8 @@ def account_for_rows(spark: SparkSession, src: Sources, loaded: DataFrame) -> Da
 
     ``loaded`` holds the ``row_count`` of each load, read from the stored tables.
     """
+    from ledgerloom.plans.warehouse_load import LOADS  # which itself runs the checks above
+
     sizes = None
     for name in sorted({table for table, _ in DRAWN_FROM.values()}):
         rows = src.table(name)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.calendar import new_dates
 from ledgerloom.parallel import run_concurrently
 from ledgerloom.plans import warehouse as wh
+from ledgerloom.plans.load_checks import STORED_AS, store_violations
 from ledgerloom.plans.staging import renter_constraint_violations
 from ledgerloom.sources.storage import ALL, TableStore
 from ledgerloom.sources.tables import Sources
@@ -304,11 +305,12 @@ def _load_source(source: str, src: Sources, store: TableStore) -> dict[str, str]
     else:
         raise ValueError(f"unknown source system {source!r}")
 
-    for stage in stages:
-        written.update(run_concurrently({
-            table: (lambda t=table, build=build: store.write_version(build(), t, source))
-            for table, build in stage.items()
-        }))
+    try:
+        for stage in stages:
+            tasks = {t: (lambda t=t, build=build: store.write_version(build(), t, source)) for t, build in stage.items()}
+            written.update(run_concurrently(tasks))
+    finally:  # also if a later table failed, to show what may be wrong with it
+        store_violations(store, {t: staged(t) for t in written if t in STORED_AS}, source)
     return written
 
 
@@ -334,6 +336,9 @@ def load_warehouse(
 ) -> WarehouseLoad:
     """Load each source (dimensions before facts) and publish it atomically.
 
+    Rows that violate a declared constraint are stored before that, in
+    ``Constraint_Violations``.
+
     A source that fails keeps its previous rows; by default the error is
     raised after the remaining sources have loaded.
     """
@@ -341,15 +346,14 @@ def load_warehouse(
     for source in sources or SOURCE_ORDER:
         try:
             written = _load_source(source, src, store)
+            # Dates first, so that no published fact ever lacks its date.
+            extend_date_dimension(store, {t: spark.read.schema(_schema_of(t)).parquet(p)
+                                          for t, p in written.items() if t in wh.WRITTEN_DATE_KEYS})
             store.publish(source, replace=written)
         except Exception as exc:  # keep the other sources loading
             if on_source_error:
                 on_source_error(source, exc)
             errors.append((source, exc))
-            continue
-        new_tables = {t: spark.read.schema(_schema_of(t)).parquet(p)
-                      for t, p in written.items() if t in wh.WRITTEN_DATE_KEYS}
-        extend_date_dimension(store, new_tables)
     if errors and on_source_error is None:
         source, exc = errors[0]
         raise RuntimeError(f"warehouse load of {source} failed; its previous rows are kept") from exc
