@@ -582,7 +582,10 @@ def run_quality_rules(spark: SparkSession, source_dir: str, run_id: int = 1, tar
 
     A source table that cannot be read costs only the rules that need it."""
     store = TableStore(spark, target or work_path(spark, "quality"))
-    quality.register_buildable(spark, _warehouse_views(spark, source_dir))
+    views = _warehouse_views(spark, source_dir)
+    derive_sales = views["FactSales"]
+    views["FactSales"] = lambda: derive_sales().checkpoint()  # two rules read it
+    quality.register_buildable(spark, views)
     results = quality.run_rules(spark, quality.rule_catalogue(spark), run_id)
     store.append(results, "Validation_Results")
     return store.read("Validation_Results", quality.RESULTS_SCHEMA).filter(f"Run_ID = {int(run_id)}")

@@ -9,6 +9,7 @@ grouped ``max_by``, so the ledger is never rewritten in place.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 from collections.abc import Callable
 
@@ -18,7 +19,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ledgerloom.parallel import run_concurrently
 from ledgerloom.plans import marts, quality
-from ledgerloom.sources.storage import ALL, TableStore
+from ledgerloom.sources.storage import ALL, PublishConflict, TableStore
+
+log = logging.getLogger(__name__)
 
 JOB_NAME = "DataMart_ETL_With_Governance"
 
@@ -69,12 +72,23 @@ class RunLedger:
         self.store.append(self.spark.createDataFrame([row], RUN_EVENT_SCHEMA), RUN_EVENTS)
 
     def open(self, job_name: str = JOB_NAME) -> tuple[int, dt.datetime]:
-        """Record a new run as Running; its id is above every earlier run's."""
-        top = self.events().agg(F.max("Run_ID").alias("m")).first()["m"]
-        run_id = int(top or 0) + 1
+        """Record a new run as Running; its id is above every earlier run's.
+
+        If another run is opened at the same moment, one of the two takes the
+        next id instead.
+        """
         started = _now()
-        self._append((run_id, 0, job_name, started, "Running", None, None, None, None))
-        return run_id, started
+        while True:
+            store = TableStore(self.spark, self.store.root)
+            store.versions(RUN_EVENTS, ALL)  # from here on, others' runs are noticed
+            top = store.read(RUN_EVENTS, RUN_EVENT_SCHEMA).agg(F.max("Run_ID")).first()[0]
+            row = (int(top or 0) + 1, 0, job_name, started, "Running", None, None, None, None)
+            version = store.write_version(self.spark.createDataFrame([row], RUN_EVENT_SCHEMA), RUN_EVENTS)
+            try:
+                store.publish(ALL, append={RUN_EVENTS: version}, if_unchanged=True)
+                return row[0], started
+            except PublishConflict:
+                log.info("another run took id %d", row[0])
 
     def close(self, run_id: int, started: dt.datetime, status: str, processed: int | None,
               rejected: int | None, notes: str | None, job_name: str = JOB_NAME) -> None:

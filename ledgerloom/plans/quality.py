@@ -176,7 +176,8 @@ def rule_failures(spark: SparkSession, rule_sql: str) -> int:
     """The rule's first value: NULL or no row is 0; an error is -1."""
     try:
         row = spark.sql(as_query(rule_sql)).first()
-    except Exception:  # any parse, analysis or run-time error
+    except Exception as error:  # any parse, analysis or run-time error
+        log.error("a quality rule failed: %s", error)
         return -1
     if row is None or row[0] is None:
         return 0

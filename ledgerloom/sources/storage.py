@@ -42,6 +42,10 @@ MANIFESTS = "_manifests"
 ALL = "ALL"
 
 
+class PublishConflict(RuntimeError):
+    """Another writer published to the partition first."""
+
+
 class _FS:
     """Minimal Hadoop FileSystem access (works for any URI the cluster reads)."""
 
@@ -157,22 +161,33 @@ class TableStore:
         partition: str,
         replace: Mapping[str, str] | None = None,
         append: Mapping[str, str] | None = None,
+        if_unchanged: bool = False,
     ) -> None:
         """Make written versions visible in one step for one partition.
 
         Builds on the partition's latest manifest on storage; if another
         writer published in between, creating the same next manifest fails
-        instead of overwriting theirs.
+        instead of overwriting theirs.  With ``if_unchanged`` it fails too if
+        they published after this store had read the partition, for writers
+        whose rows depend on what they read.
         """
+        read = self._latest_manifest(partition)[0] if if_unchanged else None
         with self._lock:
             seq, manifest = self._read_latest_manifest(partition)
+            if if_unchanged and seq != read:
+                raise PublishConflict(f"{partition} is at {seq}, not at {read}")
             manifest = {k: list(v) for k, v in manifest.items()}
             for table, path in (replace or {}).items():
                 manifest[table] = [path]
             for table, path in (append or {}).items():
                 manifest.setdefault(table, []).append(path)
-            self.fs.create_text(f"{self._manifest_dir(partition)}/{seq + 1:012d}.json",
-                                json.dumps(manifest, indent=1))
+            path = f"{self._manifest_dir(partition)}/{seq + 1:012d}.json"
+            try:
+                self.fs.create_text(path, json.dumps(manifest, indent=1))
+            except Exception as error:
+                if self.fs.exists(path):
+                    raise PublishConflict(f"{path} exists") from error
+                raise
             self._manifests[partition] = (seq + 1, manifest)
             if self._partitions is not None and partition not in self._partitions:
                 self._partitions = sorted([*self._partitions, partition])
@@ -195,18 +210,6 @@ class TableStore:
         """Publish an empty version (the table exists, with no rows)."""
         self.replace(self.spark.createDataFrame([], schema), table, partition)
 
-    def compact(self, table: str, partition: str = ALL, schema: StructType | None = None) -> None:
-        """Rewrite an appended table partition as one version and publish it.
-
-        Append-only tables (run ledgers, results, the date dimension) gain a
-        small version folder per run; compaction keeps reads to one listing.
-        """
-        paths = self.versions(table, partition)
-        if len(paths) <= 1:
-            return
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        self.replace(reader.parquet(*paths), table, partition)
-
     # Reading.
 
     def paths(self, table: str) -> list[str]:

@@ -124,16 +124,6 @@ def test_literal_keys_reproduce_original_lookups(spark, sf0001):
     assert literal.filter("StoreDeptKey IS NULL").count() > plain.filter("StoreDeptKey IS NULL").count()
 
 
-def test_compaction_keeps_rows(spark, scratch):
-    store = TableStore(spark, scratch)
-    for i in range(3):
-        store.append(spark.createDataFrame([(i,)], "k long"), "Events")
-    assert len(store.versions("Events", "ALL")) == 3
-    store.compact("Events")
-    assert len(store.versions("Events", "ALL")) == 1
-    assert rows(store.read("Events")) == [(0,), (1,), (2,)]
-
-
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

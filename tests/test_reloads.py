@@ -8,7 +8,8 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.operators.constraints import TableConstraints
-from ledgerloom.plans import load_checks, reloads
+from ledgerloom.plans import governance, load_checks, reloads
+from ledgerloom.plans.governance import RunLedger
 from ledgerloom.plans.warehouse_load import load_warehouse
 from ledgerloom.sources.storage import TableStore
 from ledgerloom.sources.tables import PAYMENT, RENTAL, RENTER, Sources
@@ -101,3 +102,31 @@ def test_manifests_appear_whole_and_never_replace_another(spark, scratch):
     with pytest.raises(Exception, match="exists"):
         store.fs.create_text(f"{folder}/000000000001.json", "{}")
     assert TableStore(spark, scratch).read("t").count() == 3
+
+
+def test_runs_opened_at_once_get_different_ids(spark, scratch):
+    class Slow(TableStore):
+        """Lets another run open between reading the last id and publishing."""
+
+        def write_version(self, df, table, partition="ALL"):
+            path = super().write_version(df, table, partition)
+            if others:
+                others.pop().open()
+            return path
+
+    others = []
+    first, second = RunLedger(TableStore(spark, scratch)), RunLedger(TableStore(spark, scratch))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(governance, "TableStore", Slow)
+        others.append(second)
+        assert first.open()[0] == 2
+        others.append(second)
+        assert first.open()[0] == 4
+    assert [r[0] for r in rows(first.history())] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("name", ["sales_monthly_rate", "sales_monthly_gross", "finance_monthly_rate", "finance_calendar"])
+def test_storing_a_mart_again_restarts_its_keys(spark, sf0001, scratch, name):
+    job = getattr(jobs, name)
+    first = rows(job(spark, sf0001, scratch))
+    assert first == rows(job(spark, sf0001, scratch)) and sorted(r[0] for r in first) == list(range(1, len(first) + 1))
