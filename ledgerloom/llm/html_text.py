@@ -3,7 +3,8 @@
 A tree is built from the tags, with the elements that HTML lets authors leave
 open closed where the next tag implies it.  Rendering walks the tree: hidden
 elements are skipped, blocks stand on lines of their own, list items carry
-bullets or numbers, and the cells of a table are padded to aligned columns.
+bullets or numbers, and the cells of a table are padded to aligned columns.  A
+table with several lines in a cell arranges the page; its cells are blocks.
 As in browsers, a cell outside a row opens one, and what stands in a table
 but in none of its cells comes before the table.
 """
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>(.*?)(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
@@ -52,6 +53,11 @@ CLOSES = {
 }
 CLOSES_P = ({"p"}, {"table", "td", "th", "li", "div", "article", "section", "blockquote", "button"})
 
+# Elements nested deeper than this become siblings, as in browsers.
+DEEPEST = 512
+# Longer cells of a table are not waited for by the columns after them.
+WIDEST = 40
+
 
 class Node:
     __slots__ = ("tag", "shown", "start", "children")
@@ -141,7 +147,7 @@ def parse(source: str) -> Node:
             continue
         node = _open(tag, m.group(6))
         _place(stack, node)
-        if tag not in VOID and not (m.group(6).endswith("/") and tag not in BLOCKS):
+        if len(stack) < DEEPEST and tag not in VOID and not (m.group(6).endswith("/") and tag not in BLOCKS):
             stack.append(node)
     if at < len(source):
         _place(stack, html.unescape(source[at:]))
@@ -202,13 +208,18 @@ def _table(node: Node, page: Page) -> None:
     for caption in _leaves(node, frozenset(["caption"])):
         _render(caption, page)
         page.broken(1)
-    rows = [[render(cell).replace("\n", " ") for cell in _leaves(row, frozenset(["td", "th"]))]
-            for row in _leaves(node, frozenset(["tr"]))]
+    rows = [[render(cell) for cell in _leaves(row, frozenset(["td", "th"]))] for row in _leaves(node, frozenset(["tr"]))]
+    if any("\n" in cell for row in rows for cell in row):  # it arranges blocks, not values
+        for row in rows:
+            for cell in filter(None, row):
+                for line in cell.split("\n"):
+                    page.verbatim(line)
+        return
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
         for i, cell in enumerate(row):
-            widths[i] = max(widths[i], len(cell))
+            widths[i] = max(widths[i], min(len(cell), WIDEST))
     for row in rows:
         if any(row):
             page.verbatim(" | ".join(cell.ljust(width) for cell, width in zip(row, widths)))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -130,7 +131,8 @@ def test_secrets_of_a_table(spark):
     ("<table><tr><td>A</tr><td>B<td>C</table>", "A\nB | C"),
     ("x <table>one<tr>two<td>A</td>three</tr><div>four</div></table>z", "x onetwothree\nfour\n\nA\n\nz"),
     ("<div><table><form><tr><td>A</td></form><td>B</div></table>z</div>", "A | B\n\nz"),
-    ("<table><tr><td>A<table><td>B</table>C</table>", "A  B  C"),
+    ("<table><tr><td>A<table><td>B</table>C</table>", "A\n\nB\n\nC"),
+    ("<table><tr><td><h1>T</h1><p>one<p>two<ul><li>a<li>b</ul><td>side</table>z", "T\n\none\n\ntwo\n\n- a\n- b\nside\n\nz"),
     ("<table><tr><table><td>B</table>", "B"),
     ("<p>a <math><mi>x</mi><mo>=</mo><mn>1</mn></math> b", "a x=1 b"),
     ("<svg><title>no</title><desc>no</desc><g>no<text>A</text><path d='M0'/><text>B</text></g></svg>", "A\nB"),
@@ -141,6 +143,17 @@ def test_page_text(page, text):
     assert render(parse(page)) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<table><tr><td>x " * 10_000, "<a " * 50_000, "<!" * 50_000, "<a b=\"" * 30_001, "<b>x" * 20_000 + "</i>" * 15_000,
+    "<b>" * 20_000 + "<p>x" * 15_000, f"<table><tr><td>{'x' * 50_000}<td>x" + "<tr><td>x<td>x" * 5_000,
+], ids=["nested tables", "open tags", "open declarations", "open quotes", "stray end tags", "deep paragraphs", "one long cell"])
+def test_no_page_takes_long_or_grows(page):
+    started = time.process_time()
+    text = render(parse(page))
+    assert time.process_time() - started < 30 and len(text) < 3 * len(page)
+    assert text.count("x") == page.count("x")
+
+
 def test_pages_of_a_table(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (2, None), (3, ""), (1, "<p>a")], "page_id long, html string")
     assert sorted(map(tuple, extract_text(pages.selectExpr("*", "1 as text")).collect())) == [(1, "a"), (1, "a"), (2, ""), (3, "")]
