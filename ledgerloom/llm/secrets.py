@@ -6,8 +6,8 @@ counts of the character that enters and the one that leaves, and a string is
 reported when a window is as random as its character class allows.  Few
 letters in a row look alike whether drawn at random or taken from words, so
 longer windows, which tell them apart, are tried too.  An
-allow-list silences placeholders and public constants; it never silences a
-known shape.
+allow-list silences placeholders, public constants and names made of words,
+such as paths, slugs and identifiers; it never silences a known shape.
 """
 
 from __future__ import annotations
@@ -47,6 +47,11 @@ ALLOWED = (
     re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
 )
 
+# A string changes between words, capitals and numbers at every other character
+# when it is drawn at random, and after five or six when it is made of words.
+RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+NAME_RUN = 3.5  # characters a run on average, from which a string is a name
+
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, 65)]
 
 
@@ -68,6 +73,18 @@ def is_random(candidate: str, threshold: float, window: int = WINDOW) -> bool:
     return False
 
 
+def is_name(candidate: str) -> bool:
+    """Whether the string is words and numbers that separators or capitals
+    join.  No part as long as a key may look random within a longer name."""
+    if candidate in (candidate.lower(), candidate.upper()) and not re.search("[/_-]", candidate):
+        return False
+    for part in (candidate, *re.split("[/_-]+", candidate)):
+        runs = RUN.findall(part)
+        if len(part) >= WINDOW and sum(map(len, runs)) < NAME_RUN * len(runs):
+            return False
+    return True
+
+
 def find_secrets(text: str | None, allowed=ALLOWED) -> list[tuple[int, int, int]]:
     """(start, end, index into KINDS) of every secret, in that order of
     start and kind.  Positions count code points; ``end`` is exclusive."""
@@ -82,7 +99,9 @@ def find_secrets(text: str | None, allowed=ALLOWED) -> list[tuple[int, int, int]
         thresholds = next(least for _, shape, least in CLASSES if shape.fullmatch(value))
         if not any(len(value) >= window and is_random(value, least, window) for window, least in thresholds.items()):
             continue
-        if any(a <= m.start() and m.end() <= b for a, b, _ in known) or any(p.search(value) for p in allowed):
+        if any(a <= m.start() and m.end() <= b for a, b, _ in known):
+            continue
+        if is_name(value) or any(p.search(value) for p in allowed):
             continue
         found.append((m.start(), m.end(), len(SHAPES)))
     return sorted(found)

@@ -74,6 +74,9 @@ TOKEN = "q7Zp2LxW9vKd4RtY8mNb"
     (f"see {TOKEN} here", [("random", 4, 24)]),
     (f"see EXAMPLE{TOKEN}", []),
     ("internationalization-of-everything 12345678901234567890123", [("hex", 35, 58)]),
+    ("docs/user_guide/chapter3/installation-notes windows-server-2019-installation-guide", []),
+    ("org/example2/SparkSessionBuilder IMG_20240131_120455_holiday2", []),
+    (f"services/callback/notifications/internal/{TOKEN}", [("random", 0, 61)]),
     (None, []), ("", []),
 ])
 def test_secrets(text, want):
@@ -109,6 +112,23 @@ def test_long_keys_of_letters_are_found():
     assert find_secrets("thequickanswertoaquestionthatnobodyhadeveraskedbeforetoday") == []
 
 
+def test_names_are_told_from_keys():
+    """Names join words of the sample texts; keys are drawn at random."""
+    rng = random.Random(5)
+    words = ("the guide to installing server tools and notes on reading large tables of results "
+             "with version history for every release user settings").split()
+
+    def name():
+        parts = rng.choices(words, k=rng.randint(5, 9))
+        parts[rng.randrange(len(parts))] += str(rng.choice([1, 2, 10, 2019]))
+        return rng.choice(["-", "_", "/"]).join(parts)
+
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    alphabet = letters + letters.upper() + "0123456789-_"
+    assert sum(bool(find_secrets(name())) for _ in range(1000)) < 30
+    assert sum(bool(find_secrets("".join(rng.choices(alphabet, k=24)))) for _ in range(1000)) > 970
+
+
 def test_secrets_of_a_table(spark):
     rows = [(1, f"a token={TOKEN} b"), (2, None), (3, ""), (1, "x" * 200_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'old' as secrets")
