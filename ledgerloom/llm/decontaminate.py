@@ -32,6 +32,7 @@ PASSAGE_WORDS = 128
 PART_WORDS = PASSAGE_WORDS // 2  # longer items are indexed in parts of this length
 BLOCK = 32
 SAMPLE_ROWS = 5_000  # documents whose word frequencies choose the key terms
+LEAST_WORDS = 5  # shorter items stand in ordinary texts by chance
 ANSWER_OVERLAP = 0.5  # of the answer's words, in pairs: one changed word leaves at least that
 K1, B = 1.2, 0.75
 
@@ -67,7 +68,7 @@ class ItemIndex:
     """A BM25 inverted index of test items with block maxima."""
 
     def __init__(self, items: list[tuple[int, list[int]]], share: float):
-        self.items = [(item, words) for item, words in items if words]
+        self.items = items
         self.parts = [
             (n, words[at : at + PART_WORDS])
             for n, (_, words) in enumerate(self.items)
@@ -157,7 +158,8 @@ def _matches(index: ItemIndex, names: np.ndarray, keys: np.ndarray, overlap: flo
 def index_items(ids: list[int], texts: pa.ChunkedArray, share: float) -> ItemIndex:
     words = Words(texts.combine_chunks(), plain=True)
     names = words.names().tolist()
-    return ItemIndex([(i, names[a:b]) for i, a, b in zip(ids, words.first, words.first[1:])], share)
+    long_enough = [(i, names[a:b]) for i, a, b in zip(ids, words.first, words.first[1:]) if b - a >= LEAST_WORDS]
+    return ItemIndex(long_enough, share)
 
 
 def term_frequencies(rows: DataFrame, terms: np.ndarray) -> dict[int, int]:
@@ -213,10 +215,10 @@ def find_leaks(
     passage in the same runs of two to five words; half of the answer's words
     must stand there in pairs.  An item of ten words or more is so found with
     any one word changed, unless that word carries over ``1 - share`` of its
-    score.  Words are compared
-    without regard to ASCII punctuation and to case.  NULL and empty
-    texts on either side match nothing, and items without an id are left out;
-    repeated items count once.  Repeated rows and other columns of
+    score.  Items of fewer than five words are not sought: ordinary texts hold
+    them by chance.  Words are compared without regard to ASCII punctuation and
+    to case.  NULL and empty texts on either side match nothing, and items
+    without an id are left out; repeated items count once.  Repeated rows and other columns of
     ``documents`` stay, a column named ``leaks`` is replaced, and either table
     may be empty.
     """
