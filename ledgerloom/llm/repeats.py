@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import Words, blocks, mix, whole_windows, window_names
 
 WINDOW = 13
-DOCUMENTS_PER_CHUNK = 400
+CHUNK_BYTES = 1_000_000  # of text, about; a longer document has a chunk to itself or nearly so
 CHUNKS_PER_PART = 16
 NONE = np.uint64(2**64 - 1)
 LAST = 2**63 - 1  # stands for a NULL id, which so comes after all others
@@ -170,8 +170,8 @@ def _parcels(chunk: int, names: np.ndarray, notes: np.ndarray, parts: int) -> pa
     """One row for each part of the names; the notes go with their names."""
     part = (names & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+    present, begin = np.unique(part[order], return_index=True)
+    rows = list(zip(present.tolist(), np.split(order, begin[1:]))) if len(names) else []
     return pa.table({
         "part": pa.array([p for p, _ in rows], pa.int32()),
         "chunk": pa.array([chunk] * len(rows), pa.int64()),
@@ -204,9 +204,10 @@ def _told(names: np.ndarray, parts: int, answers: pa.Table) -> np.ndarray:
     said = np.zeros(len(names), bool)
     part = (names & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-    for p, bits in zip(answers.column("part").to_pylist(), answers.column("bits").to_pylist()):
-        own = order[bounds[p] : bounds[p + 1]]
+    present = answers.column("part").to_numpy().astype(np.uint64)
+    begin, end = (np.searchsorted(part[order], present, side=side) for side in ("left", "right"))
+    for a, b, bits in zip(begin, end, answers.column("bits").to_pylist()):
+        own = order[a:b]
         said[own] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
     return said
 
@@ -218,12 +219,15 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
     Words are told apart as they are written.  A NULL text counts as empty;
     texts of fewer than 13 words stay whole; rows that repeat an id are one
     document for the question which came first, and so are rows without an id,
-    which come last and keep their NULL; an empty table gives an empty result.  Other columns are not read.  Windows are matched by 64-bit names.
+    which come last and keep their NULL; an empty table gives an empty result.
+    Other columns are not read.  Windows are matched by 64-bit names.
     """
-    chunks = 1 + documents.count() // DOCUMENTS_PER_CHUNK
+    total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    chunks = 1 + total // CHUNK_BYTES
     parts = 1 + chunks // CHUNKS_PER_PART
     rows = documents.select(
-        F.pmod(F.xxhash64(F.coalesce(F.col(id).cast("long"), F.xxhash64(text))), F.lit(chunks)).alias("chunk"),
+        # By id and text, so that an id on many rows does not fill one chunk.
+        F.pmod(F.xxhash64(F.col(id).cast("long"), text), F.lit(chunks)).alias("chunk"),
         F.col(id).cast("long").alias("id"), F.col(text).alias("text"),
     )
     parcel, answer = "part int, chunk long, names binary, notes binary", "chunk long, part int, bits binary"

@@ -118,7 +118,7 @@ def test_repeats_between_many_chunks(spark, monkeypatch, texts):
 
     docs = table(spark, texts)
     whole = {tuple(r) for r in remove_repeats(docs).collect()}
-    monkeypatch.setattr(repeats, "DOCUMENTS_PER_CHUNK", 3)
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 500)
     monkeypatch.setattr(repeats, "CHUNKS_PER_PART", 4)
     assert {tuple(r) for r in remove_repeats(docs).collect()} == whole
     assert remove_repeats(docs.limit(0)).count() == 0
@@ -127,7 +127,7 @@ def test_repeats_between_many_chunks(spark, monkeypatch, texts):
 def test_repeats_of_rows_without_an_id(spark, monkeypatch):
     from ledgerloom.llm import repeats
 
-    monkeypatch.setattr(repeats, "DOCUMENTS_PER_CHUNK", 3)
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 500)
     passages = [" ".join(f"w{p}-{k}" for k in range(20)) for p in range(20)]
     rows = [(i, f"a{i} {passages[i % 20]}") for i in range(40)] + [(None, f"none {passages[0]}"), (None, None)]
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -135,6 +135,20 @@ def test_repeats_of_rows_without_an_id(spark, monkeypatch):
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_repeats_of_one_id_on_a_third_of_the_rows(spark, monkeypatch):
+    from ledgerloom.llm import repeats
+
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 2_000)
+    passages = [" ".join(f"w{p}-{k}" for k in range(20)) for p in range(30)]
+    long = " ".join(f"v{k}" for k in range(50_000))
+    rows = [(7, f"b{p} {passage}") for p, passage in enumerate(passages)]  # one document, as they share an id
+    rows += [(100 + p, f"c{p} {passage}") for p, passage in enumerate(passages)] + [(p - 40, "few words") for p in range(30)]
+    rows += [(900, long), (901, "x " + long[-500:])]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = rows[:30] + [(100 + p, f"c{p}") for p in range(30)] + rows[60:91] + [(901, "x " + long[-500:].split()[0])]
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(want)
+
+
 def test_leaks_with_one_changed_word():
     import pyarrow as pa
 
@@ -170,7 +184,7 @@ def test_leaks_are_found_and_nothing_else(spark):
             own += half[: len(half) // 2]
         docs[d] = " ".join(own)
     docs |= {900: None, 901: ""}
-    items |= {900: None, 901: "", 902: "..."}
+    items |= {900: None, 901: "", 902: "...", 903: words[0], 904: " ".join(docs[0].split()[:4])}  # too short to judge
     left = spark.createDataFrame(list(docs.items()), "doc_id long, text string").withColumnRenamed("doc_id", "leaks")
     left = left.selectExpr("leaks as doc_id", "text", "'x' as leaks", "1 as item_id")
     right = spark.createDataFrame([*items.items(), *items.items()], "item_id long, text string")

@@ -119,6 +119,20 @@ def test_one_row_of_each_near_duplicate_group_is_kept(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])], key=str)
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    import corpus_pipeline
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["row", "held", "score", "predicted", "leaks", "secrets", "redacted", "component_id", "a.b"]
+    docs = spark.read.parquet(f"{source}/documents.parquet").limit(50)
+    docs = docs.select("*", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, source)
+        assert left.columns == docs.columns, name
+        rows = left.collect()
+        assert rows and all(tuple(r)[5:] == tuple(f"{n} {r.doc_id}" for n in names) for r in rows), name
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     import corpus_pipeline
 
