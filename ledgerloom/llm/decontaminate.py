@@ -10,8 +10,8 @@ item can only reach its threshold in a passage that holds one of its key terms
 not searched at all.  Retrieved items are then verified: most of their words
 must stand in the document in runs of up to five, and part of the answer too.
 
-The index is shipped to the tasks in shards of at most ``SHARD_ITEMS`` items,
-one pass over the documents for each, so what is broadcast stays bounded.
+The index is shipped to the tasks in shards of about ``SHARD_ITEMS`` items, all
+searched in one pass over the documents, so a task needs memory for all items.
 """
 
 from __future__ import annotations
