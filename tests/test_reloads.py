@@ -43,27 +43,42 @@ def test_a_second_reload_gives_out_no_new_keys(spark, sf0001, scratch):
     assert any(r[4] for r in first.values()) and not any(r[4] for r in again.values())
 
 
-def test_late_rows_update_the_rental_amounts_once(spark, scratch):
+def test_late_rows_update_the_rental_amounts_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(reloads, "RENTALS_PER_PART", 10)
+
     def rental(id, at):
         return (id, JAN, 1, 1, None, 1, None, at)
 
     def payment(id, of, amount, at):
         return (id, of, 1, 1, amount, JAN, at)
 
-    rentals = [rental(1, JAN), rental(2, JAN), rental(3, MAR), rental(3, MAR)]
+    def files(part):
+        stored = reloads.read_rental_amounts(spark, scratch).where(f"part = {part}")
+        return {r[0] for r in stored.select("_metadata.file_path").collect()}
+
+    rentals = [rental(1, JAN), rental(2, JAN), rental(3, MAR), rental(3, MAR), rental(12, JAN), rental(-5, None)]
     payments = [
         payment(1, 1, 5.0, JAN), payment(2, 1, 2.5, MAR), payment(2, 1, 2.5, MAR),  # late, and delivered twice
         payment(3, 2, None, MAR), payment(4, 3, 1.0, JAN), payment(5, 9, 7.0, MAR), payment(6, None, 7.0, MAR),
+        payment(7, 12, 4.0, JAN), payment(8, 12, 0.0, MAR),
     ]
-    store = TableStore(spark, scratch)
-    early = [spark.createDataFrame([r for r in t if r[-1] < FEB], s) for t, s in ((rentals, RENTAL), (payments, PAYMENT))]
-    store.replace(reloads.rental_amounts(*early), reloads.AMOUNTS)
+    early = [spark.createDataFrame([r for r in t if r[-1] and r[-1] < FEB], s) for t, s in ((rentals, RENTAL), (payments, PAYMENT))]
+    reloads.write_rental_amounts(scratch, reloads.rental_amounts(*early))
+    untouched, rewritten = files(1), files(0)
     now = spark.createDataFrame(rentals, RENTAL), spark.createDataFrame(payments, PAYMENT)
-    assert rows(reloads.update_rental_amounts(store, *now, since=FEB)) == [
-        (1, D("7.50"), D("5.00"), "updated"), (2, D("0.00"), D("0.00"), "unchanged"), (3, D("1.00"), None, "inserted"),
+    assert rows(reloads.update_rental_amounts(scratch, *now, since=FEB)) == [
+        (-5, D("0.00"), None, "inserted"), (1, D("7.50"), D("5.00"), "updated"), (12, D("4.00"), D("4.00"), "unchanged"),
+        (2, D("0.00"), D("0.00"), "unchanged"), (3, D("1.00"), None, "inserted"),
     ]
-    assert {r[3] for r in rows(reloads.update_rental_amounts(store, *now, since=FEB))} == {"unchanged"}
-    assert rows(store.read(reloads.AMOUNTS)) == rows(reloads.rental_amounts(*now))
+    assert untouched == files(1) and not rewritten & files(0)
+    assert {r[3] for r in rows(reloads.update_rental_amounts(scratch, *now, since=FEB))} == {"unchanged"}
+    assert rows(reloads.read_rental_amounts(spark, scratch).drop("part")) == rows(reloads.rental_amounts(*now))
+
+
+def test_amounts_of_no_rentals(spark, scratch):
+    none = spark.createDataFrame([], RENTAL), spark.createDataFrame([], PAYMENT)
+    reloads.write_rental_amounts(scratch, reloads.rental_amounts(*none))
+    assert rows(reloads.update_rental_amounts(scratch, *none, since=FEB)) == []
 
 
 def test_violating_rows_are_stored_with_the_check_they_fail(spark, scratch):
