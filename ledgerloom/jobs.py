@@ -154,7 +154,7 @@ def fact_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
     How many do not is logged."""
     s = Sources(spark, source_dir)
-    resolved = st.store_revenue_resolved(s.payment, s.staff, _star_dims(spark, source_dir)).checkpoint()
+    resolved = st.store_revenue_resolved(s.payment, s.staff, _star_dims(spark, source_dir))
     missed = resolved.where("DateKey IS NULL OR StoreKey IS NULL OR CustomerKey IS NULL").count()
     if missed:
         log.warning("fact_store_revenue: %d payments miss a store, customer or date", missed)
@@ -166,7 +166,7 @@ def fact_film_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Fails if such a copy names an unknown store."""
     s = Sources(spark, source_dir)
-    return st.fact_film_rentals(st.film_rentals_resolved(s.payment, s.rental, _star_dims(spark, source_dir)).checkpoint())
+    return st.fact_film_rentals(st.film_rentals_resolved(s.payment, s.rental, _star_dims(spark, source_dir)))
 
 
 def fact_actor_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,24 +38,31 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def assign_keys(
-    df: DataFrame, key: str, order_by: str | Sequence[str], start: int = 0, stored: bool = False
-) -> DataFrame:
+def assign_keys(df: DataFrame, key: str, order_by: str | Sequence[str], start: int = 0) -> DataFrame:
     """Add ``key`` = start + 1, start + 2, ... in ascending ``order_by`` order.
 
     ``order_by`` must identify rows (it is a natural key, or a key of the
-    fact).  The key column comes first in the result.  ``stored`` says that
-    ``df`` is cheap to read twice (a table or a checkpoint), so it isn't persisted.
+    fact).  The key column comes first in the result.
     """
+    return number_rows(in_order(df, order_by), key, start)
+
+
+def in_order(df: DataFrame, order_by: str | Sequence[str]) -> DataFrame:
+    """The rows sorted over all partitions and stored that way, so that they can
+    be checked and filtered before ``number_rows`` without storing them again."""
     order = _as_list(order_by)
     checkpoint_dir(df.sparkSession)
-    source = df if stored else df.persist(StorageLevel.MEMORY_AND_DISK)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frozen = source.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+        return source.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     finally:
-        if not stored:
-            source.unpersist()
-    tagged = frozen.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MID))
+        source.unpersist()
+
+
+def number_rows(ordered: DataFrame, key: str, start: int = 0) -> DataFrame:
+    """Add ``key`` = start + 1, start + 2, ... to rows of ``in_order``, or to
+    those of them that a filter left."""
+    tagged = ordered.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MID))
     counts = dict(
         (r[_PART], r["n"]) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
     )
@@ -64,14 +71,14 @@ def assign_keys(
         offsets.append(running)
         running += counts.get(p, 0)
     if not offsets:
-        return frozen.select(F.lit(None).cast("long").alias(key), *[c for c in df.columns if c != key])
+        return ordered.select(F.lit(None).cast("long").alias(key), *[c for c in ordered.columns if c != key])
     # One offset per partition.  Constant folding turns the array into a
     # single literal value, so the lookup stays one expression however many
     # partitions there are.
     offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
     position = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)
     numbered = tagged.withColumn(key, (offset_of + position + 1).cast("long"))
-    return numbered.select(key, *[c for c in df.columns if c != key])
+    return numbered.select(key, *[c for c in ordered.columns if c != key])
 
 
 def continue_keys(

@@ -167,7 +167,7 @@ def build_star_schema(
     missed_count: dict[str, int] = {}
 
     def store_revenue() -> str:
-        revenue = st.store_revenue_resolved(src.payment, src.staff, stored).checkpoint(eager=True)
+        revenue = st.store_revenue_resolved(src.payment, src.staff, stored)
         missed = revenue.filter(
             F.col("DateKey").isNull() | F.col("StoreKey").isNull() | F.col("CustomerKey").isNull()
         )
@@ -183,7 +183,7 @@ def build_star_schema(
         return store.write_version(check_before_write(fact, "fact_store_revenue"), "fact_store_revenue")
 
     def film_rentals() -> str:
-        rentals = st.film_rentals_resolved(src.payment, src.rental, stored).checkpoint(eager=True)
+        rentals = st.film_rentals_resolved(src.payment, src.rental, stored)
         fact = st.fact_film_rentals(rentals)
         return store.write_version(check_before_write(fact, "fact_film_rentals"), "fact_film_rentals")
 

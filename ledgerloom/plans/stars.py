@@ -19,7 +19,7 @@ from ledgerloom.functions.dates import date_key
 from ledgerloom.functions.text import to_money
 from ledgerloom.operators.calendar import distinct_dates, star_calendar
 from ledgerloom.operators.constraints import TableConstraints
-from ledgerloom.operators.keys import assign_keys
+from ledgerloom.operators.keys import assign_keys, in_order, number_rows
 from ledgerloom.operators.lookups import LookupMissError, lookup_key, lookup_or_drop
 from ledgerloom.operators.versions import distinct_by, latest_per_key
 from ledgerloom.plans.exploration import film_categories, latest_renters, stores
@@ -127,7 +127,8 @@ class StarDims:
 
 
 def store_revenue_resolved(payment: DataFrame, staff: DataFrame, dims: StarDims) -> DataFrame:
-    """Distinct payments with their store, customer and date keys (NULL on a miss)."""
+    """Distinct payments with their store, customer and date keys (NULL on a
+    miss), stored in the order of their ids."""
     pay = distinct_by(payment, "payment_id").select(
         "payment_id", "customer_id", "staff_id", "payment_date", "amount"
     )
@@ -136,29 +137,28 @@ def store_revenue_resolved(payment: DataFrame, staff: DataFrame, dims: StarDims)
     r = lookup_key(with_store, dims.store, "store_id", "StoreID", "StoreKey")
     r = lookup_key(r, dims.customer, "customer_id", "CustomerID", "CustomerKey")
     r = lookup_key(r.withColumn("_dk", date_key("payment_date")), dims.date, "_dk", "DateKey", "DateKey")
-    return r.select(
+    return in_order(r.select(
         "payment_id",
         "DateKey",
         "StoreKey",
         "CustomerKey",
         to_money("amount", null_as_zero=True).cast("decimal(10,2)").alias("Amount"),
-    )
+    ), "payment_id")
 
 
 def fact_store_revenue(resolved: DataFrame) -> DataFrame:
-    """Rows whose lookups all succeeded, keyed 1..n by payment_id.
-
-    ``resolved`` is read more than once, so pass it materialised."""
+    """The payments of ``store_revenue_resolved`` whose lookups all succeeded, keyed 1..n."""
     ok = resolved.filter(
         F.col("DateKey").isNotNull() & F.col("StoreKey").isNotNull() & F.col("CustomerKey").isNotNull()
     )
-    return assign_keys(ok, "StoreRevenueKey", "payment_id", stored=True).select(
+    return number_rows(ok, "StoreRevenueKey").select(
         "StoreRevenueKey", "DateKey", "StoreKey", "CustomerKey", "Amount"
     )
 
 
 def film_rentals_resolved(payment: DataFrame, rental: DataFrame, dims: StarDims) -> DataFrame:
-    """Payments that reach a rental, a copy and a film; StoreKey NULL on a miss."""
+    """Payments that reach a rental, a copy and a film, stored in the order of
+    their ids; StoreKey NULL on a miss."""
     pay = distinct_by(payment.select("payment_id", "rental_id", "payment_date"), "payment_id")
     rentals = distinct_by(rental.select("rental_id", "inventory_id"), "rental_id")
     copies = dims.inventory.select(
@@ -168,23 +168,23 @@ def film_rentals_resolved(payment: DataFrame, rental: DataFrame, dims: StarDims)
     r = pay.join(rentals, "rental_id").join(copies, "inventory_id")
     r = lookup_or_drop(r, dims.film, "film_id", "FilmID", "FilmKey")
     r = lookup_key(r, dims.store_rentals, "store_id", "StoreID", "StoreKey")
-    return r.select(
+    return in_order(r.select(
         "payment_id",
         date_key("payment_date").alias("DateKey"),
         "FilmKey",
         "StoreKey",
         "InventoryKey",
         F.lit(RENTAL_DURATION_MINUTES).cast("int").alias("RentalDurationMinutes"),
-    )
+    ), "payment_id")
 
 
 def fact_film_rentals(resolved: DataFrame) -> DataFrame:
-    """The resolved payments, keyed 1..n by payment_id; fails if any names an
-    unknown store.  ``resolved`` is counted first, so pass it materialised."""
+    """The payments of ``film_rentals_resolved``, keyed 1..n; fails if any names
+    an unknown store."""
     unknown = resolved.filter(F.col("StoreKey").isNull()).count()
     if unknown:
         raise LookupMissError(f"fact_film_rentals: {unknown} payments name an unknown store")
-    return assign_keys(resolved, "FilmRentalKey", "payment_id", stored=True).select(
+    return number_rows(resolved, "FilmRentalKey").select(
         "FilmRentalKey", "DateKey", "FilmKey", "StoreKey", "InventoryKey", "RentalDurationMinutes"
     )
 

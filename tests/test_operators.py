@@ -14,6 +14,9 @@ from ledgerloom.operators import (
     lookup_or_drop,
     require_found,
 )
+from ledgerloom.operators.keys import in_order, number_rows
+
+from .conftest import rows
 
 
 def test_assign_keys_dense_and_independent_of_partitioning(spark):
@@ -111,3 +114,10 @@ def test_assign_keys_over_many_partitions_matches_row_number(spark, sf001, duck)
         "SELECT row_number() OVER (ORDER BY payment_id), payment_id FROM (SELECT DISTINCT payment_id FROM payment)"
     ).fetchall()
     assert got == sorted(expected)
+
+
+def test_rows_are_numbered_after_a_filter(spark):
+    ordered = in_order(spark.range(1000).repartition(7), "id")
+    got = number_rows(ordered.where("id % 3 = 1 AND id > 500"), "k", start=5)
+    assert rows(got) == rows(assign_keys(spark.range(1000).where("id % 3 = 1 AND id > 500"), "k", "id", start=5))
+    assert rows(number_rows(ordered.where("id < 0"), "k")) == []
