@@ -152,7 +152,7 @@ def score_quality(
     The ensemble learns from the documents that ``labels`` (``id`` and
     ``quality``) marks 0 or 1 and for which ``learn_from``, an expression over
     the id, holds; all by default.  At most ``max_rows`` are used, those whose
-    ids hash lowest.  NULL and empty texts have all statistics zero and are
+    ids hash lowest; an id on many rows counts as one document.  NULL and empty texts have all statistics zero and are
     scored like any other.  Repeated rows and other columns stay, columns named
     like the two new ones are replaced, and both tables may be empty.
     """
@@ -164,7 +164,8 @@ def score_quality(
     known = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     # ``max_rows`` bounds what is broadcast.
-    sample = texts.join(F.broadcast(known), "id").select("label", text_statistics("text").alias("s"))
+    marked = texts.join(F.broadcast(known), "id").select("id", "label", text_statistics("text").alias("s"))
+    sample = marked.groupBy("id", "label").agg(F.min("s").alias("s"))
     ensemble = fit_rules(sample.select("label", "s.*").checkpoint())
     kept = [c for c in documents.columns if c not in ("score", "predicted")]
     measured = documents.select(F.struct(*kept).alias("row"), text_statistics(text).alias("s")).select("row", "s.*")

@@ -5,6 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import quality
 from ledgerloom.llm.jobs import quality_scores
 from ledgerloom.llm.mixing import mix_sources, rake
 from ledgerloom.llm.neighbours import nearest
@@ -33,6 +34,16 @@ def test_quality_of_odd_rows(spark):
     assert score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_an_id_on_many_rows_is_learned_from_once(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality, "fit_rules", lambda rows: learned.append(rows.count()) or quality.RuleEnsemble(0.0, ()))
+    docs = spark.createDataFrame([(i % 10 if i < 60 else 3, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    assert score_quality(docs, labels).count() == 300
+    score_quality(docs, labels, max_rows=4)
+    assert learned == [10, 4]
+
+
 def test_raking_reaches_all_margins():
     tokens = np.random.default_rng(0).integers(1, 100, (4, 3, 5)).astype(float)
     targets = [np.array([0.3, 0.3, 0.2, 0.2]), np.array([0.4, 0.3, 0.3]), np.full(5, 0.2)]
