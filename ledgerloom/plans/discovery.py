@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.parallel import run_concurrently
+from ledgerloom.session import work_path
 
 FIELD = ["collection", "field_path", "value_type"]
 
@@ -21,12 +22,9 @@ def read_undeclared(spark: SparkSession, path: str) -> DataFrame:
 
 def _value_type(value: str):
     """JSON type of a VARIANT value."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
     names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
-    name = F.lit("number")
-    for spark_type, json_type in names.items():
-        name = F.when(kind == spark_type, json_type).otherwise(name)
-    return name
+    known = F.create_map(*[F.lit(word) for pair in names.items() for word in pair])
+    return F.coalesce(F.try_element_at(known, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
 def field_types(collections: dict[str, DataFrame]) -> DataFrame:
@@ -35,6 +33,8 @@ def field_types(collections: dict[str, DataFrame]) -> DataFrame:
     ``outer.inner`` is a field inside an object, and ``list[]`` stands for the
     elements of an array.  Objects and arrays are opened level by level, as
     deep as the deepest document; a field counts if only one document has it.
+    Those inside documents are stored before they are opened, so that no level
+    is read again for the ones below it.
     """
     level = None
     for name, documents in collections.items():
@@ -42,19 +42,26 @@ def field_types(collections: dict[str, DataFrame]) -> DataFrame:
                                 F.lit(None).cast("string").alias("field_path"), F.lit("object").alias("value_type"), F.col("document").alias("value"))
         level = rows if level is None else level.union(rows)
     spark, found = level.sparkSession, None
-    while found is None or not level.isEmpty():
+    while True:
         inside = spark.sql("""
             SELECT collection, id, v.value,
                    CASE WHEN value_type = 'array' THEN concat(field_path, '[]') ELSE concat_ws('.', field_path, v.key) END AS field_path
             FROM {level} AS l, LATERAL variant_explode(l.value) AS v""", level=level)
         inside = inside.withColumn("value_type", _value_type("value"))
-        # Only elements of arrays can give a document several values at one path.
-        in_array = F.col("field_path").contains("[]")
-        once = inside.where(~in_array).select("id", *FIELD).union(inside.where(in_array).select("id", *FIELD).distinct())
-        counts = once.groupBy(*FIELD).agg(F.count("*").alias("documents"))
+        once = inside.select("id", *FIELD)
+        if found is not None:  # only elements of arrays can give a document several values at one path
+            in_array = F.col("field_path").contains("[]")
+            once = once.where(~in_array).union(once.where(in_array).distinct())
+        path = work_path(spark, "fields")
+        once.groupBy(*FIELD).agg(F.count("*").alias("documents")).write.parquet(f"{path}/counts")
+        counts = spark.read.parquet(f"{path}/counts")
         found = counts if found is None else found.union(counts)
-        level = inside.where("value_type IN ('object', 'array')").select(*level.columns)
-    return found
+        is_open = F.col("value_type").isin("object", "array")
+        deeper = [row[0] for row in counts.where(is_open).select("collection").distinct().collect()]
+        if not deeper:
+            return found
+        inside.where(F.col("collection").isin(deeper) & is_open).select(*level.columns).write.parquet(f"{path}/values")
+        level = spark.read.parquet(f"{path}/values")
 
 
 def minimal_keys(rows: DataFrame) -> list[tuple[str, ...]]:

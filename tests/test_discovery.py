@@ -5,6 +5,8 @@ import itertools
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerloom.plans import discovery
 
 from .conftest import rows
@@ -31,6 +33,20 @@ def test_every_field_is_found_with_all_its_types(spark, scratch):
     assert rows(got) == sorted(((*k, len(v)) for k, v in found.items()), key=repr)
 
 
+def test_deep_documents_are_read_no_more_often_than_flat_ones(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([('{"a": {"b": {"c": [1, {"d": {"e": 2}}]}}}',)] * 5, "text string").mapInArrow(counted, "text string")
+    found = discovery.field_types({"t": texts.select(F.parse_json("text").alias("document"))}).collect()
+    assert {(r.field_path, r.documents) for r in found} >= {("a.b.c[]", 5), ("a.b.c[].d.e", 5)}
+    assert read.value == 10  # once to count the fields, once to keep what is inside them
+
+
 def test_keys_are_the_smallest_sets_that_tell_rows_apart(spark):
     rng = random.Random(2)
     table = sorted({(a, b, a + b if a < 4 else rng.randint(0, 9), rng.randint(0, 2)) for a in range(6) for b in range(5)})
