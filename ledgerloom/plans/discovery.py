@@ -67,18 +67,20 @@ def field_types(collections: dict[str, DataFrame]) -> DataFrame:
 def minimal_keys(rows: DataFrame) -> list[tuple[str, ...]]:
     """Every smallest set of columns without NULLs that tells all rows apart.
 
-    ``rows`` holds no exact repeats.  Sets are tried by size, and none that
-    holds a key.  Estimated numbers of distinct values rule most of them out;
-    the rest are counted exactly, each over the whole table.
+    Repeated rows count once.  Sets are tried by size, and none that holds a
+    key.  Estimated numbers of distinct values rule most of them out; the rest
+    are counted exactly, each over the whole table.  Only the columns of a set
+    are shuffled for that, and whole rows once.
     """
     names = sorted(rows.columns)
-    total, *held = rows.agg(F.count("*"), *[F.count(c) for c in names]).first()
-    level, keys = [(c,) for c, n in zip(names, held) if n == total], []
+    total, about, *held = rows.agg(F.count("*"), F.approx_count_distinct(F.struct(*names), 0.02), *[F.count(c) for c in names]).first()
+    level, keys, different = [(c,) for c, n in zip(names, held) if n == total], [], None
     while level and total:
         estimates = rows.agg(*[F.approx_count_distinct(F.struct(*s), 0.02) for s in level]).first()
-        likely = [s for s, n in zip(level, estimates) if n > 0.8 * total]  # ten times the usual error
-        exact = [rows.groupBy(*s).count().where("count > 1").isEmpty() for s in likely]
-        keys += [s for s, unique in zip(likely, exact) if unique]
+        likely = [s for s, n in zip(level, estimates) if n > 0.8 * about]  # seven times the usual error of both
+        if likely and different is None:
+            different = rows.distinct().count()
+        keys += [s for s in likely if rows.select(*s).distinct().count() == different]
         repeating = set(level) - set(keys)
         columns = sorted({c for s in repeating for c in s})
         size = len(level[0])
@@ -101,12 +103,13 @@ def keys_and_references(tables: dict[str, DataFrame]) -> DataFrame:
     Repeated rows count once.  Only names and counts reach the driver.
     """
     spark = next(iter(tables.values())).sparkSession
-    different = {name: df.distinct() for name, df in tables.items()}
-    keys = run_concurrently({name: (lambda df=df: minimal_keys(df)) for name, df in different.items()})
+    keys = run_concurrently({name: (lambda df=df: minimal_keys(df)) for name, df in tables.items()})
     found = [(t, "key", ",".join(key), None, 0) for t, sets in keys.items() for key in sets]
     out = spark.createDataFrame(found, "table_name string, kind string, column_names string, refers_to string, unmatched_rows long")
     for table, column, other, key in _references(tables, keys):
-        named = different[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        telling = min(keys[table], key=len, default=tables[table].columns)  # rows that agree in a key are repeats
+        different = tables[table].where(F.col(column).isNotNull()).select(*{column: 0, **dict.fromkeys(telling)}).distinct()
+        named = different.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
         lost = named.join(tables[other].select(F.col(key).alias("value")), "value", "left_anti")
         out = out.union(lost.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
             F.lit(table), F.lit("reference"), F.lit(column), F.lit(f"{other}.{key}"), "n"))

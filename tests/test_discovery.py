@@ -59,6 +59,7 @@ def test_keys_are_the_smallest_sets_that_tell_rows_apart(spark):
     smallest = {tuple(columns[p] for p in s) for s in sets if not any(set(t) < set(s) for t in sets)}
     frame = spark.createDataFrame([(*r, None) for r in table], "w long, x long, y long, z long, empty long")
     assert set(discovery.minimal_keys(frame)) == smallest and len(smallest) > 0
+    assert set(discovery.minimal_keys(frame.union(frame.where("w < 3")))) == smallest  # repeats don't count
 
 
 def test_references_follow_the_names_of_keys(spark):
