@@ -28,7 +28,8 @@ def parse_text_date(c: str | Column) -> Column:
     guards the cast, because a plain cast accepts a bare year or trailing junk.
     """
     raw = F.trim(_col(c))
-    v = F.trim(F.coalesce(F.get_json_object(raw, "$['$date']"), raw))
+    wrapped = F.when(raw.contains("{"), F.get_json_object(raw, "$['$date']"))  # plain text is not parsed as JSON
+    v = F.trim(F.coalesce(wrapped, raw))
     iso = F.substring(v, 1, 10).try_cast("date")
     compact = F.concat_ws("-", F.substring(v, 1, 4), F.substring(v, 5, 2), F.substring(v, 7, 2)).try_cast("date")
     return F.when(v.rlike(_ISO_DATE), iso).when(v.rlike(_COMPACT_DATE), compact)

@@ -39,8 +39,21 @@ def distinct_dates(frames: Iterable[tuple[DataFrame, str | Column]]) -> DataFram
 
 
 def dates_from_keys(frames: Iterable[tuple[DataFrame, str]]) -> DataFrame:
-    """Distinct dates behind yyyyMMdd key columns of several tables."""
-    return distinct_dates((df, F.to_date(F.col(k).cast("string"), "yyyyMMdd")) for df, k in frames)
+    """Distinct dates behind yyyyMMdd key columns of several tables.
+
+    The keys are made distinct first, so that each is parsed once instead of
+    once per row that holds it.
+    """
+    keys = None
+    for df, k in frames:
+        held = df.select(F.col(k).alias("DateKey"))
+        keys = held if keys is None else keys.unionByName(held)
+    if keys is None:
+        raise ValueError("no date columns given")
+    # A filter on the grouping column itself would be moved below the grouping,
+    # and parse every row after all; one on an aggregate stays above it.
+    distinct = keys.groupBy("DateKey").agg(F.max("DateKey").alias("Held"))
+    return distinct_dates([(distinct, F.to_date(F.col("Held").cast("string"), "yyyyMMdd"))])
 
 
 def warehouse_calendar(dates: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def continue_keys(
     joined = joined.join(known_keys, nk, "left")
     max_row = stored.agg(F.max(key).alias("m")).first()
     top = int(max_row["m"]) if max_row and max_row["m"] is not None else 0
-    known = joined.filter(F.col(key).isNotNull())
-    fresh = assign_keys(joined.filter(F.col(key).isNull()).drop(key), key, order, start=top)
+    rows = in_order(joined, order)  # stored once: both parts below read it
+    known = rows.filter(F.col(key).isNotNull())
+    fresh = number_rows(rows.filter(F.col(key).isNull()).drop(key), key, start=top)
     cols = [key] + [c for c in new_rows.columns if c != key]
     return known.select(*cols).unionByName(fresh.select(*cols))

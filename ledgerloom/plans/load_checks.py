@@ -3,6 +3,9 @@ an account of every source row after it."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +59,8 @@ def violating_rows(table: str, rows: DataFrame, constraints: TableConstraints) -
     parts = []
     if failed:
         found = F.array(*[F.when(condition, named(column, check)) for column, check, condition in failed])
-        parts.append(rows.select(json, F.explode(F.array_compact(found)).alias("f")))
+        violating = rows.where(reduce(or_, [condition for _, _, condition in failed]))
+        parts.append(violating.select(json, F.explode(F.array_compact(found)).alias("f")))
     for key in constraints.primary_key:
         repeated = rows.groupBy(F.col(key).alias("_key")).count().where("_key IS NULL OR count > 1")
         held = rows.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")

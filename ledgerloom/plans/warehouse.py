@@ -40,7 +40,7 @@ from ledgerloom.functions.text import (
 )
 from ledgerloom.operators.calendar import dates_from_keys, distinct_dates, warehouse_calendar
 from ledgerloom.operators.keys import continue_keys
-from ledgerloom.operators.lookups import lookup_key, lookup_or_drop
+from ledgerloom.operators.lookups import broadcast_if_bounded, lookup_key, lookup_or_drop
 from ledgerloom.operators.versions import distinct_by, first_per_key
 from ledgerloom.plans.exploration import latest_renters, payments_per_rental, stores
 
@@ -272,6 +272,14 @@ def _source_keys(dim: DataFrame, source: str, natural: str, key: str) -> DataFra
     return dim.filter(F.col("SourceSystem") == source).select(natural, key)
 
 
+def _source_ids(dim: DataFrame, source: str, natural: str, key: str, prefix: str = "") -> DataFrame:
+    """As ``_source_keys``, with the natural key ('<prefix><id>') read back as
+    the numeric source id, so that facts join on it without making text per row."""
+    number = F.substr(F.col(natural), F.lit(len(prefix) + 1)).try_cast("long")
+    ids = _source_keys(dim, source, natural, key).withColumn("_id", number)
+    return ids.filter(label(prefix, "_id") == F.col(natural)).select(F.col("_id").alias(natural), key)
+
+
 def rental_dates(rental: DataFrame) -> DataFrame:
     """The date keys of every distinct rental, before any key lookup."""
     r = distinct_by(rental.select("rental_id", "rental_date", "return_date"), "rental_id")
@@ -297,22 +305,23 @@ def fact_rental(
     r = distinct_by(rental, "rental_id")
     amounts = payments_per_rental(payment)
     r = r.join(amounts, "rental_id", "left")
-    copies = distinct_by(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-    r = r.join(copies.withColumnRenamed("store_id", "copy_store_id"), "inventory_id", "left")
+
+    def with_store_and_film(rows: DataFrame, film_id: str) -> DataFrame:
+        rows = lookup_key(rows, _source_ids(dim_store_dept, SAKILA, "SourceOrgId", "StoreDeptKey"),
+                          "store_id", "SourceOrgId", "StoreDeptKey")
+        return lookup_key(rows, _source_ids(dim_product, SAKILA, "SourceProductId", "ProductKey"),
+                          film_id, "SourceProductId", "ProductKey")
+
     if literal_keys:
-        r = r.withColumn("copy_store_id", F.col("store_id")).withColumn("film_id", F.col("inventory_id"))
-    r = lookup_key(r.withColumn("_c", label("CUST:", "customer_id")),
-                   _source_keys(dim_customer, SAKILA, "SourceCustomerId", "CustomerKey"),
-                   "_c", "SourceCustomerId", "CustomerKey")
-    r = lookup_key(r.withColumn("_e", label("STAFF:", "staff_id")),
-                   _source_keys(dim_employee, SAKILA, "SourceEmployeeId", "EmployeeKey"),
-                   "_e", "SourceEmployeeId", "EmployeeKey")
-    r = lookup_key(r.withColumn("_s", F.col("copy_store_id").cast("string")),
-                   _source_keys(dim_store_dept, SAKILA, "SourceOrgId", "StoreDeptKey"),
-                   "_s", "SourceOrgId", "StoreDeptKey")
-    r = lookup_key(r.withColumn("_p", F.col("film_id").cast("string")),
-                   _source_keys(dim_product, SAKILA, "SourceProductId", "ProductKey"),
-                   "_p", "SourceProductId", "ProductKey")
+        r = with_store_and_film(r, "inventory_id")
+    else:  # looked up once per copy, not once per rental
+        copies = distinct_by(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        keyed = with_store_and_film(copies, "film_id").select("inventory_id", "StoreDeptKey", "ProductKey")
+        r = r.join(broadcast_if_bounded(keyed), "inventory_id", "left")
+    r = lookup_key(r, _source_ids(dim_customer, SAKILA, "SourceCustomerId", "CustomerKey", "CUST:"),
+                   "customer_id", "SourceCustomerId", "CustomerKey")
+    r = lookup_key(r, _source_ids(dim_employee, SAKILA, "SourceEmployeeId", "EmployeeKey", "STAFF:"),
+                   "staff_id", "SourceEmployeeId", "EmployeeKey")
     return conform(
         r.select(
             F.col("rental_id").alias("SourceRentalId"),
@@ -458,9 +467,8 @@ def sales_lines(order_line: DataFrame) -> DataFrame:
 
 
 def with_product_key(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return lookup_key(lines.withColumn("_p", F.col("product_id").cast("string")),
-                      _source_keys(dim_product, NORTHWIND, "SourceProductId", "ProductKey"),
-                      "_p", "SourceProductId", "ProductKey")
+    return lookup_key(lines, _source_ids(dim_product, NORTHWIND, "SourceProductId", "ProductKey"),
+                      "product_id", "SourceProductId", "ProductKey")
 
 
 def salary_lines(hr_history: DataFrame, hr_employee: DataFrame) -> DataFrame:
@@ -482,9 +490,8 @@ def fact_sales(
     """One row per distinct order line whose order header exists."""
     r = lookup_key(sales_lines(order_line), _source_keys(dim_customer, NORTHWIND, "SourceCustomerId", "CustomerKey"),
                    "customer_id", "SourceCustomerId", "CustomerKey")
-    r = lookup_key(r.withColumn("_e", F.col("employee_id").cast("string")),
-                   _source_keys(dim_employee, NORTHWIND, "SourceEmployeeId", "EmployeeKey"),
-                   "_e", "SourceEmployeeId", "EmployeeKey")
+    r = lookup_key(r, _source_ids(dim_employee, NORTHWIND, "SourceEmployeeId", "EmployeeKey"),
+                   "employee_id", "SourceEmployeeId", "EmployeeKey")
     r = with_product_key(r, dim_product)
     columns = ("CustomerKey", "EmployeeKey", "ProductKey", "OrderDateKey", "UnitPrice", "Quantity", "Discount")
     return conform(r.select(*columns), FACT_SALES)
@@ -537,9 +544,8 @@ def hr_employees(hr_employee: DataFrame) -> DataFrame:
 
 def _hr_records(hr_history: DataFrame, record_type: str, dim_employee: DataFrame) -> DataFrame:
     rows = hr_history.filter(F.col("record_type") == record_type).distinct()
-    emp = _source_keys(dim_employee, EMPLOYEES, "SourceEmployeeId", "EmployeeKey")
-    rows = lookup_or_drop(rows.withColumn("_e", F.col("emp_no").cast("string")), emp, "_e",
-                          "SourceEmployeeId", "EmployeeKey")
+    emp = _source_ids(dim_employee, EMPLOYEES, "SourceEmployeeId", "EmployeeKey")
+    rows = lookup_or_drop(rows, emp, "emp_no", "SourceEmployeeId", "EmployeeKey")
     return rows.withColumn("ValidFromDateKey", date_key("from_date")).withColumn(
         "ValidToDateKey", date_key("to_date")
     ).withColumn("SourceSystem", F.lit(EMPLOYEES)).withColumn("SourceEmpNo", F.col("emp_no").cast("string"))

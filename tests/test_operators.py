@@ -14,6 +14,7 @@ from ledgerloom.operators import (
     lookup_or_drop,
     require_found,
 )
+from ledgerloom.operators.calendar import dates_from_keys
 from ledgerloom.operators.keys import in_order, number_rows
 
 from .conftest import rows
@@ -40,6 +41,30 @@ def test_assign_keys_empty(spark):
     assert assign_keys(df, "k", "id").count() == 0
 
 
+def test_continue_keys_derives_the_new_rows_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def seen(name):
+        derived.add(1)
+        return name
+
+    stored = spark.createDataFrame([(1, 10), (2, 11)], "id long, k long")
+    ids = spark.createDataFrame([(i,) for i in range(1, 6)], "id long")
+    new = ids.select("id", F.udf(seen)(F.col("id").cast("string")).alias("name"))
+    got = sorted(tuple(r) for r in continue_keys(new, stored, "id", "k").collect())
+    assert got == [(10, 1, "1"), (11, 2, "2"), (12, 3, "3"), (13, 4, "4"), (14, 5, "5")]
+    assert derived.value == 5
+
+
+def test_dates_are_parsed_once_per_key(spark):
+    facts = spark.createDataFrame([(20200101, 20200102), (20200101, None), (20200101, 20191231)], "a int, b int")
+    dates = dates_from_keys([(facts, "a"), (facts, "b")])
+    assert sorted(str(r[0]) for r in dates.collect()) == ["2019-12-31", "2020-01-01", "2020-01-02"]
+    plan = dates._jdf.queryExecution().optimizedPlan().toString()
+    assert "yyyyMMdd" in plan
+    assert "yyyyMMdd" not in plan[plan.index("Aggregate [DateKey"):]
+
+
 def test_continue_keys_keeps_stored_keys(spark):
     stored = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k long, id long")
     new = spark.createDataFrame([(20,), (5,), (40,), (30,)], "id long")
